@@ -28,7 +28,7 @@ DEFAULT_ITEM = 50
 # DuckDB forms of the export tokenizers: comma fields after one trailing CR, and whitespace tokens.
 _CSV_TEXT = r"regexp_replace(line, '\r$', '')"
 _CSV_FIELDS = f"string_split({_CSV_TEXT}, ',')"
-_DATA_FIELDS = r"list_filter(regexp_split_to_array(line, '[\t-\r\x1c-\x1f\x85\p{Z}]+'), x -> x <> '')"
+_DATA_FIELDS = r"list_filter(regexp_split_to_array(line, '[\t-\r\x1c-\x1f\x85\p{Z}]+'), lambda x: x <> '')"
 _IS_CSV = r"regexp_matches(path, '(^|/)ratings-[^/]*\.csv$')"
 _IS_DATA = r"regexp_matches(path, '(^|/)u-[^/]*\.data$')"
 _INT = "'^[+-]?[0-9]+$'"

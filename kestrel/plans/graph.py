@@ -18,7 +18,7 @@ DEFAULT_TARGET = 70
 DEFAULT_PAIRS = ((1, 70), (1, 2), (5, 5), (2, 400), (3, 1), (7, 123456789))
 
 # Whitespace-token split of a line in DuckDB, empty pieces removed.
-_TOKENS = r"list_filter(regexp_split_to_array(line, '[\t-\r\x1c-\x1f\x85\p{Z}]+'), x -> x <> '')"
+_TOKENS = r"list_filter(regexp_split_to_array(line, '[\t-\r\x1c-\x1f\x85\p{Z}]+'), lambda x: x <> '')"
 
 
 def adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:

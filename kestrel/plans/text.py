@@ -11,7 +11,7 @@ from kestrel.sources import read_table
 # Word-token split in DuckDB: runs of characters other than letters, digits and underscore.
 _WORDS = r"regexp_split_to_array(line, '[^\p{L}\p{N}_]+')"
 # Whitespace-token split in DuckDB, empty pieces removed.
-_WS_TOKENS = r"list_filter(regexp_split_to_array(line, '[\t-\r\x1c-\x1f\x85\p{Z}]+'), x -> x <> '')"
+_WS_TOKENS = r"list_filter(regexp_split_to_array(line, '[\t-\r\x1c-\x1f\x85\p{Z}]+'), lambda x: x <> '')"
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
