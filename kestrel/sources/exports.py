@@ -123,16 +123,17 @@ def _read_export(spark: SparkSession, path: str, layout: str, on_error: str) ->
     # File readers accept any file name, so tag every line with the layout's canonical name.
     name = "ratings-file.csv" if layout == "csv" else "u-file.data"
     parsed = parse_rating_exports(lines.withColumn("path", F.lit(name)), layouts=(layout,))
+    columns = ["user_id", "item_id", "rating", "rated_at"]
     if on_error == "fail":
-        parsed = parsed.withColumn(
-            "user_id",
-            F.when(F.col("reason").isNull(), F.col("user_id")).otherwise(
-                F.raise_error(F.concat(F.lit("malformed rating line ("), F.col("reason"), F.lit("): "), F.col("line")))
-            ),
+        # No filter here: a filter on the reason would be pushed below the check and skip it.
+        failure = F.raise_error(F.concat(F.lit("malformed rating line ("), F.col("reason"), F.lit("): "), F.col("line")))
+        return parsed.select(
+            F.when(F.col("reason").isNull(), F.col("user_id")).otherwise(failure).alias("user_id"),
+            *columns[1:],
         )
-    elif on_error != "drop":
+    if on_error != "drop":
         raise ValueError("on_error must be 'fail' or 'drop'")
-    return parsed.where(F.col("reason").isNull()).select("user_id", "item_id", "rating", "rated_at")
+    return parsed.where(F.col("reason").isNull()).select(*columns)
 
 
 def read_ratings_csv(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:

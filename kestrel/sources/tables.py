@@ -40,7 +40,8 @@ def stream_table(
 def read_lines(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """One row ``line`` per line of the text file(s) at ``path`` (any Hadoop filesystem URI).
 
-    ``min_partitions`` raises the number of partitions when the file splits into fewer.
+    ``min_partitions`` raises the number of partitions when the file splits into fewer; that
+    redistributes the lines, so apply order-dependent steps such as :func:`drop_header` first.
     """
     lines = spark.read.text(path).withColumnRenamed("value", "line")
     if min_partitions and lines.rdd.getNumPartitions() < min_partitions:
