@@ -1,7 +1,7 @@
 """Graph operators over adjacency rows (``vertex_id, neighbors``) and edge rows (``src, dst``).
 
-Searches are level-synchronous and distributed: the edge table is hash-partitioned by ``src`` once
-and kept, and each level joins only the current frontier to it. A level's new vertices are the
+Searches are level-synchronous and distributed: the edge table is parsed once and kept, and each
+level joins only the current frontier to it. A level's new vertices are the
 frontier's targets minus everything visited, found with an anti-join; the frontier and the visited
 set are checkpointed into the shared checkpoint folder at every level so lineage stays short and
 the search survives lost executors. The Spark driver only sees row counts, never vertex lists.
@@ -56,9 +56,14 @@ def most_connected_vertex(adjacency: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def _prepared_edges(edges: DataFrame) -> DataFrame:
-    spark = edges.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return edges.select("src", "dst").repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    """The edge table, parsed once and kept for every level of a search.
+
+    It is deliberately not hash-partitioned by ``src`` ahead of time: each level's join is planned
+    at run time instead, so a small frontier is broadcast against the edges where they lie, and a
+    large one is joined by a shuffle whose skewed partitions (a hub holding a large share of the
+    edges) adaptive execution can split.
+    """
+    return edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _expand(frontier: DataFrame, edges: DataFrame, key: list[str]) -> DataFrame:
@@ -79,41 +84,52 @@ def _search(
     ``sources`` has one column ``source``. Returns ``source, v, distance, hits`` for every vertex
     reached within ``max_depth`` (sources at distance 0 with 0 hits), where ``hits`` counts edge
     entries from vertices at ``distance - 1`` into ``v``. With ``targets`` (``source, target``)
-    the search stops once every pair's target has been reached.
+    the search stops at the first level after which every pair's target has been reached.
+
+    Each level is one join of the frontier with the edges, one anti-join with the vertices seen so
+    far and one checkpoint; the visited set is the union of the checkpointed levels, so it is never
+    rewritten. One small aggregate per level tells the loop whether to go on.
     """
     prepared = _prepared_edges(edges)
     try:
         start = sources.select("source").distinct().select(
             "source", F.col("source").alias("v"), F.lit(0).alias("distance"), F.lit(0).cast("bigint").alias("hits")
         )
-        visited = reliable_checkpoint(start)
-        frontier = visited
-        open_pairs = None
+        frontier = reliable_checkpoint(start)
+        visited = frontier
+        columns = frontier.columns
+        marks = None
+        wanted = 0
         if targets is not None:
-            open_pairs = reliable_checkpoint(
-                targets.join(visited, (targets["source"] == visited["source"]) & (targets["target"] == visited["v"]),
-                             "left_anti")
-            )
+            marks = targets.select("source", F.col("target").alias("v"), F.lit(1).alias("is_target")).distinct()
+            wanted = marks.count()
+        size, found = _level_size(frontier, marks)
         for depth in range(1, max_depth + 1):
-            if open_pairs is not None and open_pairs.isEmpty():
+            if marks is not None and found >= wanted:
                 break
             reached = _expand(frontier.select("source", "v"), prepared, ["source"])
             fresh = reached.join(visited.select("source", "v"), ["source", "v"], "left_anti")
-            frontier = reliable_checkpoint(fresh.withColumn("distance", F.lit(depth)))
-            if frontier.isEmpty():
+            frontier = reliable_checkpoint(fresh.withColumn("distance", F.lit(depth)).select(*columns))
+            size, newly_found = _level_size(frontier, marks)
+            if size == 0:
                 break
-            visited = reliable_checkpoint(visited.unionByName(frontier.select(*visited.columns)))
-            if open_pairs is not None:
-                open_pairs = reliable_checkpoint(
-                    open_pairs.join(
-                        frontier.select("source", F.col("v").alias("target")), ["source", "target"], "left_anti"
-                    )
-                )
+            found += newly_found
+            visited = visited.unionByName(frontier)
         return visited
     finally:
         prepared.unpersist()
 
 
+def _level_size(frontier: DataFrame, marks: DataFrame | None) -> tuple[int, int]:
+    """Vertices in a level and, with ``marks``, how many of them are wanted targets (one job)."""
+    if marks is None:
+        return frontier.count(), 0
+    row = frontier.join(marks, ["source", "v"], "left").agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("is_target"), F.lit(0)).alias("t")
+    ).first()
+    return int(row["n"]), int(row["t"])
+
+
 def bfs_distances(edges: DataFrame, source: int, max_depth: int = 10) -> DataFrame:
     """``vertex_id, distance``: fewest directed hops from ``source`` within ``max_depth``."""
     spark = edges.sparkSession

@@ -80,15 +80,20 @@ def filter_similar_pairs(
     )
 
 
-def similarity_to_items(ratings: DataFrame, anchors: DataFrame) -> DataFrame:
+def similarity_to_items(ratings: DataFrame, anchors: DataFrame | list[int]) -> DataFrame:
     """``anchor_id, item_id, score, strength`` between each anchor item and every other item.
 
-    ``anchors`` has one column ``item_id``. Only the anchors' ratings are joined to the rest on the
-    user, so the cost is the co-ratings that touch an anchor, not the whole pair space. Pairs are
-    unordered, so the score equals the all-pairs score of (min, max).
+    ``anchors`` is a list of item ids (filtered at the scan) or a DataFrame with a column
+    ``item_id`` (semi-joined). Only the anchors' ratings are joined to the rest on the user, so the
+    cost is the co-ratings that touch an anchor, not the whole pair space. Pairs are unordered, so
+    the score equals the all-pairs score of (min, max).
     """
     r = _slim(ratings)
-    anchor_rows = r.join(anchors.select("item_id").distinct(), "item_id", "left_semi").select(
+    if isinstance(anchors, DataFrame):
+        anchored = r.join(anchors.select("item_id").distinct(), "item_id", "left_semi")
+    else:
+        anchored = r.where(F.col("item_id").isin([int(a) for a in anchors]))
+    anchor_rows = anchored.select(
         "user_id", F.col("item_id").alias("anchor_id"), F.col("rating").alias("x")
     )
     other_rows = r.select("user_id", "item_id", F.col("rating").alias("y"))
@@ -108,8 +113,7 @@ def similar_items_above_threshold(
     ratings: DataFrame, item_id: int, min_score: float, min_strength: int
 ) -> DataFrame:
     """``item_id, score, strength``: every other item passing both strict thresholds. Unordered."""
-    anchors = ratings.sparkSession.range(1).select(F.lit(item_id).cast("bigint").alias("item_id"))
-    sims = similarity_to_items(ratings, anchors)
+    sims = similarity_to_items(ratings, [item_id])
     return sims.where(
         (F.col("score") > F.lit(min_score)) & (F.col("strength") > F.lit(min_strength))
     ).select("item_id", "score", "strength")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.kestrel.output.dir"
@@ -33,10 +34,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
 
-    Unlike a local checkpoint, the data survives the loss of the executors that computed it.
+    Unlike a local checkpoint, the data survives the loss of the executors that computed it. The
+    rows are persisted while the checkpoint is written, because writing a reliable checkpoint
+    otherwise computes its input a second time.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def output_root(spark: SparkSession) -> str:
