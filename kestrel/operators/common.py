@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.session import reliable_checkpoint
+
 
 def attach_names(
     df: DataFrame,
@@ -17,13 +19,15 @@ def attach_names(
 ) -> DataFrame:
     """Left-join name columns of a dimension onto ``df`` by ``key``; missing names are NULL.
 
-    When ``df`` is known to be small (``bounded=True``, e.g. the output of a top-k), its keys are
-    broadcast to cut the dimension down with a semi-join first, so the large dimension is never
-    shuffled. Otherwise Spark chooses the join strategy from measured sizes at run time.
+    When ``df`` is known to be small (``bounded=True``, e.g. the output of a top-k), it is
+    materialised once and its keys are broadcast to cut the dimension down with a semi-join, so
+    the large dimension is never shuffled and ``df`` is not computed twice. Otherwise Spark
+    chooses the join strategy from measured sizes at run time.
     """
     cols = list(name_cols) if name_cols else [c for c in names.columns if c != key]
     dim = names.select(key, *cols)
     if bounded:
+        df = reliable_checkpoint(df)
         dim = dim.join(F.broadcast(df.select(key).distinct()), key, "left_semi")
     return df.join(dim, key, "left")
 

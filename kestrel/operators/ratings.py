@@ -44,9 +44,9 @@ def top_items(ratings: DataFrame, titles: DataFrame, k: int = 50) -> DataFrame:
 
     The larger id wins ties at the cut; titles are NULL for items missing from the catalogue.
     """
-    top = item_rating_counts(ratings).orderBy(F.col("n").desc(), F.col("item_id").desc()).limit(k)
-    named = attach_names(top, titles, "item_id", ["title"], bounded=True)
-    return named.select("item_id", "title", "n").orderBy("n", "item_id")
+    named = attach_names(item_rating_counts(ratings), titles, "item_id", ["title"])
+    top = named.orderBy(F.col("n").desc(), F.col("item_id").desc()).limit(k)
+    return top.select("item_id", "title", "n").orderBy("n", "item_id")
 
 
 def _per_key_then_total(ratings: DataFrame, key: str, other: str) -> DataFrame:
@@ -92,14 +92,22 @@ def user_rating_stats(ratings: DataFrame) -> DataFrame:
 
 
 def monthly_rating_volume(ratings: DataFrame) -> DataFrame:
-    """``month, n, users, items, mean_rating`` per UTC calendar month of ``rated_at``."""
+    """``month, n, users, items, mean_rating`` per UTC calendar month of ``rated_at``.
+
+    One scan: Spark rewrites the two distinct counts into a single expanded aggregation that
+    combines map-side per (month, user) and (month, item).
+    """
     r = rated(ratings).withColumn("month", month_start(ratings, "rated_at"))
-    by_user = r.groupBy("month", "user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
-    volume = by_user.groupBy("month").agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("users"), (F.sum("s") / F.sum("n")).alias("mean_rating")
+    return (
+        r.groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.countDistinct("user_id").alias("users"),
+            F.countDistinct("item_id").alias("items"),
+            F.avg("rating").alias("mean_rating"),
+        )
+        .orderBy("month")
     )
-    items = r.select("month", "item_id").distinct().groupBy("month").agg(F.count(F.lit(1)).alias("items"))
-    return volume.join(items, "month").select("month", "n", "users", "items", "mean_rating").orderBy("month")
 
 
 def item_genres(titles: DataFrame) -> DataFrame:

@@ -140,12 +140,15 @@ def similar_items(
 def rank_and_name(passing: DataFrame, titles: DataFrame | None, k: int) -> DataFrame:
     """Top k of ``item_id, score, strength`` rows with titles, in ranking order."""
     order = [F.col("score").desc(), F.col("strength").desc(), F.col("item_id").asc()]
-    top = passing.orderBy(*order).limit(k)
+    named = _with_titles(passing, titles)
+    return named.orderBy(*order).limit(k).select("item_id", "title", "score", "strength").orderBy(*order)
+
+
+def _with_titles(items: DataFrame, titles: DataFrame | None) -> DataFrame:
+    """Titles joined onto item-level rows before any cut, so the rows are computed only once."""
     if titles is None:
-        named = top.withColumn("title", F.lit(None).cast("string"))
-    else:
-        named = attach_names(top, titles, "item_id", ["title"], bounded=True)
-    return named.select("item_id", "title", "score", "strength").orderBy(*order)
+        return items.withColumn("title", F.lit(None).cast("string"))
+    return attach_names(items, titles, "item_id", ["title"])
 
 
 def similar_items_for_every_item(
@@ -212,12 +215,8 @@ def recommend_items_for_user(
         "item_id", "b.score", "b.strength", (-F.col("b.neg_anchor")).alias("because_item_id")
     )
     order = [F.col("score").desc(), F.col("strength").desc(), F.col("item_id").asc()]
-    top = passing.orderBy(*order).limit(k)
-    if titles is None:
-        named = top.withColumn("title", F.lit(None).cast("string"))
-    else:
-        named = attach_names(top, titles, "item_id", ["title"], bounded=True)
-    return named.select("item_id", "title", "score", "strength", "because_item_id").orderBy(*order)
+    top = _with_titles(passing, titles).orderBy(*order).limit(k)
+    return top.select("item_id", "title", "score", "strength", "because_item_id").orderBy(*order)
 
 
 def predict_user_ratings(ratings: DataFrame, user_id: int, min_strength: int = 20) -> DataFrame:

@@ -16,7 +16,7 @@ from kestrel.functions import is_decimal_text, is_integer_text
 from kestrel.operators import ratings as rating_ops
 from kestrel.operators import similarity as sim_ops
 from kestrel.operators.common import attach_names
-from kestrel.session import output_path
+from kestrel.session import derived_path
 from kestrel.sources import read_table
 from kestrel.sources.catalogue import catalogue_lines, parse_item_pipe_lines, parse_movies_csv_lines
 from kestrel.sources.exports import parse_rating_exports, rating_export_fields
@@ -67,11 +67,11 @@ def load_rating_exports(
     Writes the typed table and the rejected lines (with path and raw text), logs accepted and
     rejected counts per path, and returns the typed table read back.
     """
-    ratings_target = ratings_path or output_path(spark, "export_ratings")
-    rejects_target = rejects_path or output_path(spark, "export_rejects")
+    ratings_target = ratings_path or derived_path(spark, "export_ratings", tables_dir)
+    rejects_target = rejects_path or derived_path(spark, "export_rejects", tables_dir)
     parsed = parse_rating_exports(_files(spark, tables_dir))
     parsed = parsed.withColumn("accepted", F.col("reason").isNull())
-    stage_path = output_path(spark, "export_lines_parsed")
+    stage_path = derived_path(spark, "export_lines_parsed", tables_dir)
     parsed.write.mode("overwrite").parquet(stage_path)
     stage = spark.read.parquet(stage_path)
     _valid_rows(stage.where(F.col("accepted"))).write.mode("overwrite").parquet(ratings_target)
@@ -184,10 +184,9 @@ SELECT top.item_id, m.title, top.n FROM top LEFT JOIN m ON m.item_id = top.item_
 def top_items_with_titles_job(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
     """The k items with the most comma-export lines, titled from the movie file, least rated first."""
     counts = _csv_item_counts(spark, tables_dir)
-    top = counts.orderBy(F.col("n").desc(), F.col("item_id").desc()).limit(k)
     movies = parse_movies_csv_lines(catalogue_lines(_files(spark, tables_dir), "csv")).select("item_id", "title")
-    named = attach_names(top, movies, "item_id", ["title"], bounded=True)
-    return named.select("item_id", "title", "n").orderBy("n", "item_id")
+    top = attach_names(counts, movies, "item_id", ["title"]).orderBy(F.col("n").desc(), F.col("item_id").desc()).limit(k)
+    return top.select("item_id", "title", "n").orderBy("n", "item_id")
 
 
 def _export_ratings(files: DataFrame, layout: str) -> DataFrame:
@@ -213,6 +212,7 @@ def _export_ratings(files: DataFrame, layout: str) -> DataFrame:
 
 def _similar_movies(
     spark: SparkSession,
+    tables_dir: str,
     files: DataFrame,
     layout: str,
     titles: DataFrame,
@@ -223,14 +223,14 @@ def _similar_movies(
     name: str,
 ) -> DataFrame:
     parsed = _export_ratings(files, layout)
-    stage_path = output_path(spark, name, "parsed")
+    stage_path = derived_path(spark, name, tables_dir, "parsed")
     parsed.write.mode("overwrite").parquet(stage_path)
     stage = spark.read.parquet(stage_path)
     stage.where(F.col("reason").isNotNull()).select("path", "line", "reason").write.mode("overwrite").parquet(
-        output_path(spark, name, "rejects")
+        derived_path(spark, name, tables_dir, "rejects")
     )
     ratings = stage.where(F.col("reason").isNull()).select("user_id", "item_id", "rating")
-    similarity_path = output_path(spark, name, "similarity")
+    similarity_path = derived_path(spark, name, tables_dir, "similarity")
     sim_ops.item_similarity(ratings).sortWithinPartitions("item_a", "item_b").write.mode("overwrite").parquet(
         similarity_path
     )
@@ -282,7 +282,7 @@ def similar_items_export_job(
     files = _files(spark, tables_dir)
     movies = parse_movies_csv_lines(catalogue_lines(files, "csv")).select("item_id", "title")
     return _similar_movies(
-        spark, files, "csv", movies, item_id, min_score, min_strength, k, "similar_items_export"
+        spark, tables_dir, files, "csv", movies, item_id, min_score, min_strength, k, "similar_items_export"
     )
 
 
@@ -306,7 +306,7 @@ def similar_items_udata_job(
     files = _files(spark, tables_dir)
     items = parse_item_pipe_lines(catalogue_lines(files, "pipe")).select("item_id", "title")
     return _similar_movies(
-        spark, files, "data", items, item_id, min_score, min_strength, k, "similar_items_udata"
+        spark, tables_dir, files, "data", items, item_id, min_score, min_strength, k, "similar_items_udata"
     )
 
 

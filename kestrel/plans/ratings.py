@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import approx, common
 from kestrel.operators import ratings as ops
-from kestrel.session import output_path, path_exists, reliable_checkpoint
+from kestrel.session import derived_path, path_exists, reliable_checkpoint
 from kestrel.sources import read_table
 
 log = logging.getLogger(__name__)
@@ -203,7 +203,7 @@ def merge_latest_ratings(
 
 def upsert_latest_ratings(spark: SparkSession, tables_dir: str, target_path: str | None = None) -> DataFrame:
     """Merge the delivered ratings into the keyed table of each user's current rating per item."""
-    target = target_path or output_path(spark, "latest_ratings")
+    target = target_path or derived_path(spark, "latest_ratings", tables_dir)
     return merge_latest_ratings(spark, _ratings(spark, tables_dir), target)
 
 
@@ -219,7 +219,7 @@ def archive_ratings_by_month(spark: SparkSession, tables_dir: str, archive_path:
     overwrite), so a rerun leaves identical content. Rows are sorted by month inside each task
     before writing, so a task keeps one open file at a time.
     """
-    target = archive_path or output_path(spark, "ratings_by_month")
+    target = archive_path or derived_path(spark, "ratings_by_month", tables_dir)
     months = ops.ratings_by_month(_ratings(spark, tables_dir))
     (
         months.sortWithinPartitions("month")

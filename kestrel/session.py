@@ -8,6 +8,7 @@ write tables put them under ``spark.kestrel.output.dir`` when set, else under th
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark import StorageLevel
@@ -59,6 +60,16 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
+def source_tag(source: str) -> str:
+    """A short stable tag of a source folder, so outputs derived from different sources never mix."""
+    return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+
+
+def derived_path(spark: SparkSession, name: str, source: str, *parts: str) -> str:
+    """Default folder of output ``name`` computed from the tables in ``source``."""
+    return output_path(spark, name, source_tag(source), *parts)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the checkpoint folder for one run's staging data."""
     return f"{checkpoint_dir(spark).rstrip('/')}/kestrel-{name}-{uuid.uuid4().hex}"
