@@ -35,11 +35,16 @@ def _slim(ratings: DataFrame) -> DataFrame:
 
 
 def co_rating_pairs(ratings: DataFrame) -> DataFrame:
-    """``user_id, item_a, item_b, rating_a, rating_b`` for every co-rating with item_a < item_b."""
+    """``user_id, item_a, item_b, rating_a, rating_b`` for every co-rating with item_a < item_b.
+
+    Both sides are the whole fact table, so the join is always a shuffled sort-merge join on the
+    user: it spreads the pairs over all tasks whatever the input file layout, and adaptive
+    execution can split the partition of a user with very many ratings.
+    """
     r = _slim(ratings)
     a = r.select("user_id", F.col("item_id").alias("item_a"), F.col("rating").alias("rating_a"))
     b = r.select("user_id", F.col("item_id").alias("item_b"), F.col("rating").alias("rating_b"))
-    return a.join(b, "user_id").where(F.col("item_a") < F.col("item_b")).select(
+    return a.join(b.hint("merge"), "user_id").where(F.col("item_a") < F.col("item_b")).select(
         "user_id", "item_a", "item_b", "rating_a", "rating_b"
     )
 
