@@ -17,9 +17,14 @@ from kestrel.operators import ratings as rating_ops
 from kestrel.operators import similarity as sim_ops
 from kestrel.operators.common import attach_names
 from kestrel.session import derived_path
-from kestrel.sources import read_table
+from kestrel.sources import drop_header, read_table
 from kestrel.sources.catalogue import catalogue_lines, parse_item_pipe_lines, parse_movies_csv_lines
-from kestrel.sources.exports import parse_rating_exports, rating_export_fields
+from kestrel.sources.exports import (
+    CSV_EXPORT_PATH,
+    RATING_CSV_HEADER,
+    parse_rating_exports,
+    rating_export_fields,
+)
 
 log = logging.getLogger(__name__)
 
@@ -313,3 +318,69 @@ def similar_items_udata_job(
 def export_ratings_for_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid export rows as a ``ratings``-shaped frame, for the statistics operators."""
     return rating_ops.rated(_valid_rows(parse_rating_exports(_files(spark, tables_dir))))
+
+
+def _export_layout_ratings(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame:
+    parsed = parse_rating_exports(_files(spark, tables_dir), layouts=(layout,))
+    return parsed.where(F.col("reason").isNull()).select("user_id", "item_id", "rating", "rated_at")
+
+
+CSV_EXPORT_RATINGS_SQL = f"""
+WITH l AS (SELECT {_CSV_FIELDS} AS f FROM rating_files
+           WHERE {_IS_CSV} AND {_CSV_TEXT} <> 'userId,movieId,rating,timestamp')
+SELECT CAST(f[1] AS BIGINT) AS user_id, CAST(f[2] AS BIGINT) AS item_id, CAST(f[3] AS DOUBLE) AS rating,
+       make_timestamp(CAST(f[4] AS BIGINT) * 1000000) AS rated_at
+FROM l WHERE len(f) >= 4 AND regexp_matches(f[1], {_INT}) AND regexp_matches(f[2], {_INT})
+  AND regexp_matches(f[3], {_DEC}) AND regexp_matches(f[4], {_INT})
+"""
+
+
+def csv_export_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed ratings from the comma-separated exports: every header repeat dropped, bad lines skipped."""
+    return _export_layout_ratings(spark, tables_dir, "csv")
+
+
+DATA_EXPORT_RATINGS_SQL = f"""
+WITH l AS (SELECT {_DATA_FIELDS} AS f FROM rating_files WHERE {_IS_DATA})
+SELECT CAST(f[1] AS BIGINT) AS user_id, CAST(f[2] AS BIGINT) AS item_id, CAST(f[3] AS DOUBLE) AS rating,
+       make_timestamp(CAST(f[4] AS BIGINT) * 1000000) AS rated_at
+FROM l WHERE len(f) >= 4 AND regexp_matches(f[1], {_INT}) AND regexp_matches(f[2], {_INT})
+  AND regexp_matches(f[3], {_DEC}) AND regexp_matches(f[4], {_INT})
+"""
+
+
+def data_export_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed ratings from the whitespace-separated exports, bad lines skipped."""
+    return _export_layout_ratings(spark, tables_dir, "data")
+
+
+MOVIE_TITLES_SQL = f"""
+SELECT item_id, title FROM ({LOAD_CATALOGUE_FILES_SQL}) WHERE regexp_matches(path, '(^|/)movies\\.csv$')
+"""
+
+
+def movie_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``item_id, title`` from the comma-quoted movie file."""
+    return parse_movies_csv_lines(catalogue_lines(_files(spark, tables_dir), "csv")).select("item_id", "title")
+
+
+ITEM_TITLES_SQL = f"""
+SELECT item_id, title FROM ({LOAD_CATALOGUE_FILES_SQL}) WHERE regexp_matches(path, '(^|/)u\\.item$')
+"""
+
+
+def item_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``item_id, title`` from the pipe-separated item file."""
+    return parse_item_pipe_lines(catalogue_lines(_files(spark, tables_dir), "pipe")).select("item_id", "title")
+
+
+CSV_EXPORT_LINES_SQL = f"""
+SELECT path, line FROM rating_files WHERE {_IS_CSV} AND line <> 'userId,movieId,rating,timestamp'
+"""
+
+
+def csv_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the comma-separated exports without the header line and all of its repeats."""
+    lines = _files(spark, tables_dir).where(F.col("path").rlike(CSV_EXPORT_PATH)).select("path", "line")
+    return drop_header(lines, RATING_CSV_HEADER)
+

@@ -147,3 +147,15 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lines_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``line`` rows of every book, for the operators that only need text."""
     return _lines(spark, tables_dir).select(F.col("line"))
+
+
+SPLIT_LINES_SQL = "SELECT book_id, line_no, string_split(line, ' ') AS fields FROM book_lines"
+
+
+def split_lines(spark: SparkSession, tables_dir: str, sep: str = " ") -> DataFrame:
+    """Every line of every book split on the literal ``sep``, empty fields kept."""
+    return ops.split_fields(_lines(spark, tables_dir), sep, ["book_id", "line_no"])
+
+
+READ_LINES_SQL = "SELECT line FROM book_lines"
+
