@@ -11,6 +11,7 @@ from kestrel.functions.text import (
 )
 from kestrel.functions.values import (
     checked_bigint,
+    epoch_seconds_to_utc,
     is_decimal_text,
     is_integer_text,
     month_start,
@@ -24,6 +25,7 @@ __all__ = [
     "WHITESPACE_RUN",
     "ascii_only",
     "checked_bigint",
+    "epoch_seconds_to_utc",
     "is_decimal_text",
     "is_integer_text",
     "month_start",

@@ -66,3 +66,10 @@ def yyyymmdd_to_date(text: Column | str) -> Column:
     return F.when(t.rlike(r"^[0-9]{8}$"), F.to_date(t, "yyyyMMdd")).otherwise(
         F.raise_error(F.concat(F.lit("not a YYYYMMDD date: "), F.coalesce(t, F.lit("NULL"))))
     )
+
+
+def epoch_seconds_to_utc(seconds: Column | str) -> Column:
+    """Epoch seconds as a ``TIMESTAMP_NTZ`` holding the UTC wall-clock time (no session zone)."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(secs=_col(seconds).cast("decimal(20,0)"))
+

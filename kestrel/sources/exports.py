@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions import (
+    epoch_seconds_to_utc,
     is_decimal_text,
     is_integer_text,
     split_literal,
@@ -102,7 +103,7 @@ def parse_rating_exports(lines: DataFrame, layouts: tuple[str, ...] = LAYOUTS) -
                 F.when(valid, _field(F.col("fields"), 0).try_cast("bigint")).alias("user_id"),
                 F.when(valid, _field(F.col("fields"), 1).try_cast("bigint")).alias("item_id"),
                 F.when(valid, _field(F.col("fields"), 2).try_cast("double")).alias("rating"),
-                F.when(valid, F.timestamp_seconds(_field(F.col("fields"), 3).try_cast("bigint"))).alias(
+                F.when(valid, epoch_seconds_to_utc(_field(F.col("fields"), 3).try_cast("bigint"))).alias(
                     "rated_at"
                 ),
                 reason.alias("reason"),
