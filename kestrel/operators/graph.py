@@ -222,11 +222,14 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, ma
     (given in ``vertices``, column ``vertex_id``) are their own component.
     """
     e = reliable_checkpoint(_undirected(edges))
+    size = e.count()
     for _ in range(max_rounds):
         nxt = reliable_checkpoint(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        nxt_size = nxt.count()
+        # Both edge sets are duplicate-free, so equal sizes and no new edge mean equal sets.
+        unchanged = nxt_size == size and nxt.join(e, ["u", "v"], "left_anti").isEmpty()
+        e, size = nxt, nxt_size
+        if unchanged:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

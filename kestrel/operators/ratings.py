@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions import month_start
+from kestrel.functions import month_start, utc_date
 from kestrel.operators.common import attach_names, top_k_per_group
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "rated_at", "received_at"]
@@ -179,3 +179,21 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
 def ratings_by_month(ratings: DataFrame) -> DataFrame:
     """All rows with a ``month`` column: the first day of the UTC month of ``rated_at``."""
     return ratings.withColumn("month", month_start(ratings, "rated_at"))
+
+
+def top_items_by_genre_per_year(ratings: DataFrame, titles: DataFrame, k: int = 10) -> DataFrame:
+    """``genre, year, rank, item_id, title, n``: per genre and UTC year of rating, the k most-rated
+    items (rows counted, NULL ratings ignored, ties by item id)."""
+    per_year = (
+        rated(ratings)
+        .withColumn("year", F.year(utc_date(ratings, "rated_at")))
+        .groupBy("item_id", "year")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    genre_items = item_genres(titles).join(per_year, "item_id")
+    ranked = top_k_per_group(
+        genre_items, ["genre", "year"], [F.col("n").desc(), F.col("item_id").asc()], k
+    )
+    named = ranked.join(titles.select("item_id", "title"), "item_id", "left")
+    return named.select("genre", "year", F.col("rank").cast("int"), "item_id", "title", "n")
+

@@ -241,3 +241,29 @@ def predict_user_ratings(ratings: DataFrame, user_id: int, min_strength: int = 2
         (F.sum(F.col("score") * F.col("r")) / F.sum("score")).alias("predicted"),
         F.count(F.lit(1)).alias("support"),
     )
+
+
+def similar_items_batch(
+    ratings: DataFrame,
+    titles: DataFrame | None,
+    item_ids: list[int],
+    min_score: float = 0.97,
+    min_strength: int = 20,
+    k: int = 10,
+) -> DataFrame:
+    """``query_item_id, rank, item_id, title, score, strength``: top-k similar items for many
+    query items in one anchored join, sharing a single pass over the ratings."""
+    sims = similarity_to_items(ratings, item_ids).where(
+        (F.col("score") > F.lit(min_score)) & (F.col("strength") > F.lit(min_strength))
+    )
+    ranked = top_k_per_group(
+        sims.withColumnRenamed("anchor_id", "query_item_id"),
+        ["query_item_id"],
+        [F.col("score").desc(), F.col("strength").desc(), F.col("item_id").asc()],
+        k,
+    )
+    named = _with_titles(ranked, titles)
+    return named.select(
+        "query_item_id", F.col("rank").cast("int"), "item_id", "title", "score", "strength"
+    )
+

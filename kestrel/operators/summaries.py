@@ -222,3 +222,18 @@ def missing_observations(observations: DataFrame) -> DataFrame:
     """The quarantined records: those whose reading is NULL or the missing-value code."""
     r = F.col("reading")
     return observations.where(r.isNull() | (r == F.lit(MISSING_READING)))
+
+
+def station_monthly_normals(observations: DataFrame) -> DataFrame:
+    """``station_id, month, n_tmin, mean_tmin, n_tmax, mean_tmax``: per station and calendar month
+    (1-12) the mean TMIN and TMAX readings over all years."""
+    r = _readings(observations).where(F.col("element").isin("TMAX", "TMIN"))
+    tmin = F.when(F.col("element") == "TMIN", F.col("reading"))
+    tmax = F.when(F.col("element") == "TMAX", F.col("reading"))
+    return r.groupBy("station_id", F.substring("obs_date", 5, 2).cast("int").alias("month")).agg(
+        F.count(tmin).alias("n_tmin"),
+        F.avg(tmin).alias("mean_tmin"),
+        F.count(tmax).alias("n_tmax"),
+        F.avg(tmax).alias("mean_tmax"),
+    )
+

@@ -240,3 +240,23 @@ def approx_distinct_raters_per_item(spark: SparkSession, tables_dir: str) -> Dat
 def approx_rating_quantiles_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated median and 90th-percentile rating per item, with the exact row count."""
     return approx.approx_rating_quantiles_per_item(_ratings(spark, tables_dir))
+
+
+TOP_ITEMS_BY_GENRE_PER_YEAR_SQL = """
+WITH c AS (SELECT item_id, CAST(year(rated_at) AS INTEGER) AS year, count(*) AS n FROM ratings
+           WHERE rating IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT DISTINCT item_id, genre FROM
+        (SELECT item_id, unnest(string_split(genres, '|')) AS genre FROM titles WHERE genres IS NOT NULL)
+      WHERE genre <> '' AND genre <> '(no genres listed)'),
+r AS (SELECT g.genre, c.year, c.item_id, c.n,
+             row_number() OVER (PARTITION BY g.genre, c.year ORDER BY c.n DESC, c.item_id) AS rank
+      FROM g JOIN c ON c.item_id = g.item_id)
+SELECT r.genre, r.year, CAST(r.rank AS INTEGER) AS rank, r.item_id, t.title, r.n
+FROM r LEFT JOIN titles t ON t.item_id = r.item_id WHERE r.rank <= 10
+"""
+
+
+def top_items_by_genre_per_year(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k most-rated items of each genre in each year of rating, with titles."""
+    return ops.top_items_by_genre_per_year(_ratings(spark, tables_dir), _titles(spark, tables_dir), k)
+

@@ -201,3 +201,19 @@ def clean_observations(
     ops.missing_observations(obs).write.mode("overwrite").parquet(quarantine_target)
     ops.clean_observations(obs).write.mode("overwrite").parquet(clean_target)
     return spark.read.parquet(clean_target)
+
+
+STATION_MONTHLY_NORMALS_SQL = f"""
+WITH o AS (SELECT station_id, CAST(substr(obs_date, 5, 2) AS INTEGER) AS month, {_ELEMENT} AS element, reading
+           FROM observations WHERE {_READING_OK})
+SELECT station_id, month,
+       count(*) FILTER (WHERE element = 'TMIN') AS n_tmin, avg(reading) FILTER (WHERE element = 'TMIN') AS mean_tmin,
+       count(*) FILTER (WHERE element = 'TMAX') AS n_tmax, avg(reading) FILTER (WHERE element = 'TMAX') AS mean_tmax
+FROM o WHERE element IN ('TMIN', 'TMAX') GROUP BY 1, 2
+"""
+
+
+def station_monthly_normals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean TMIN and TMAX per station and calendar month over all years."""
+    return ops.station_monthly_normals(_observations(spark, tables_dir))
+
