@@ -69,11 +69,12 @@ def load_rating_exports(
 ) -> DataFrame:
     """Ingest both export layouts into one typed ratings table; quarantine malformed lines.
 
-    Writes the typed table and the rejected lines (with path and raw text), logs accepted and
-    rejected counts per path, and returns the typed table read back.
+    Writes the typed table, the rejected lines (with path and raw text) and the accepted and
+    rejected line counts per path, logs the totals, and returns the typed table read back.
     """
     ratings_target = ratings_path or derived_path(spark, "export_ratings", tables_dir)
     rejects_target = rejects_path or derived_path(spark, "export_rejects", tables_dir)
+    counts_target = derived_path(spark, "export_counts", tables_dir)
     parsed = parse_rating_exports(_files(spark, tables_dir))
     parsed = parsed.withColumn("accepted", F.col("reason").isNull())
     stage_path = derived_path(spark, "export_lines_parsed", tables_dir)
@@ -81,8 +82,10 @@ def load_rating_exports(
     stage = spark.read.parquet(stage_path)
     _valid_rows(stage.where(F.col("accepted"))).write.mode("overwrite").parquet(ratings_target)
     _rejects(stage.where(~F.col("accepted"))).write.mode("overwrite").parquet(rejects_target)
-    for row in export_counts(stage).collect():
-        log.info("%s: %d accepted, %d rejected", row["path"], row["accepted"], row["rejected"])
+    export_counts(stage).write.mode("overwrite").parquet(counts_target)
+    totals = spark.read.parquet(counts_target).agg(F.sum("accepted"), F.sum("rejected"), F.count(F.lit(1))).first()
+    log.info("rating exports: %s accepted, %s rejected lines in %s files (per file: %s)",
+             totals[0], totals[1], totals[2], counts_target)
     return spark.read.parquet(ratings_target)
 
 
