@@ -86,3 +86,9 @@ def test_table_round_trip(spark, tables_small, scratch_dir):
     df.write.parquet(os.path.join(scratch_dir, "titles.parquet"))
     back = sources.read_table(spark, scratch_dir, "titles")
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_reader_accepts_filesystem_uri(spark, scratch_dir):
+    path = _write(scratch_dir, "u.data", RATINGS_DATA)
+    assert sources.read_ratings_text(spark, "file://" + path).count() == 4
+
