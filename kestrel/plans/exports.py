@@ -184,7 +184,8 @@ def most_rated_item_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 TOP_ITEMS_WITH_TITLES_JOB_SQL = _CSV_ITEM_COUNTS_SQL + f"""
 , top AS (SELECT * FROM c ORDER BY n DESC, item_id DESC LIMIT 50),
-m AS (SELECT item_id, title FROM ({LOAD_CATALOGUE_FILES_SQL}) WHERE regexp_matches(path, '(^|/)movies\\.csv$'))
+m AS (SELECT DISTINCT item_id, title FROM ({LOAD_CATALOGUE_FILES_SQL})
+      WHERE regexp_matches(path, '(^|/)movies\\.csv$'))
 SELECT top.item_id, m.title, top.n FROM top LEFT JOIN m ON m.item_id = top.item_id ORDER BY n, item_id
 """
 
@@ -192,7 +193,7 @@ SELECT top.item_id, m.title, top.n FROM top LEFT JOIN m ON m.item_id = top.item_
 def top_items_with_titles_job(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
     """The k items with the most comma-export lines, titled from the movie file, least rated first."""
     counts = _csv_item_counts(spark, tables_dir)
-    movies = parse_movies_csv_lines(catalogue_lines(_files(spark, tables_dir), "csv")).select("item_id", "title")
+    movies = movie_titles(spark, tables_dir).distinct()
     top = attach_names(counts, movies, "item_id", ["title"]).orderBy(F.col("n").desc(), F.col("item_id").desc()).limit(k)
     return top.select("item_id", "title", "n").orderBy("n", "item_id")
 
@@ -269,7 +270,7 @@ LEFT JOIN m ON m.item_id = h.item_id ORDER BY score DESC, strength DESC, item_id
 SIMILAR_ITEMS_EXPORT_JOB_SQL = _export_similar_sql(
     _CSV_FIELDS,
     f"{_IS_CSV} AND {_CSV_TEXT} <> 'userId,movieId,rating,timestamp'",
-    f"SELECT item_id, title FROM ({LOAD_CATALOGUE_FILES_SQL}) WHERE regexp_matches(path, '(^|/)movies\\.csv$')",
+    f"SELECT DISTINCT item_id, title FROM ({LOAD_CATALOGUE_FILES_SQL}) WHERE regexp_matches(path, '(^|/)movies\\.csv$')",
     DEFAULT_ITEM, 0.98, 100, 20,
 )
 
@@ -288,7 +289,7 @@ def similar_items_export_job(
     then lists the top k titles most similar to ``item_id``.
     """
     files = _files(spark, tables_dir)
-    movies = parse_movies_csv_lines(catalogue_lines(files, "csv")).select("item_id", "title")
+    movies = movie_titles(spark, tables_dir).distinct()
     return _similar_movies(
         spark, tables_dir, files, "csv", movies, item_id, min_score, min_strength, k, "similar_items_export"
     )
@@ -297,7 +298,7 @@ def similar_items_export_job(
 SIMILAR_ITEMS_UDATA_JOB_SQL = _export_similar_sql(
     _DATA_FIELDS,
     _IS_DATA,
-    f"SELECT item_id, title FROM ({LOAD_CATALOGUE_FILES_SQL}) WHERE regexp_matches(path, '(^|/)u\\.item$')",
+    f"SELECT DISTINCT item_id, title FROM ({LOAD_CATALOGUE_FILES_SQL}) WHERE regexp_matches(path, '(^|/)u\\.item$')",
     DEFAULT_ITEM, 0.97, 20, 10,
 )
 
@@ -312,7 +313,7 @@ def similar_items_udata_job(
 ) -> DataFrame:
     """The small similar-movies job over whitespace-separated exports and the pipe item file."""
     files = _files(spark, tables_dir)
-    items = parse_item_pipe_lines(catalogue_lines(files, "pipe")).select("item_id", "title")
+    items = item_titles(spark, tables_dir).distinct()
     return _similar_movies(
         spark, tables_dir, files, "data", items, item_id, min_score, min_strength, k, "similar_items_udata"
     )
