@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -231,18 +232,18 @@ def _similar_movies(
     k: int,
     name: str,
 ) -> DataFrame:
-    parsed = _export_ratings(files, layout)
-    stage_path = derived_path(spark, name, tables_dir, "parsed")
-    parsed.write.mode("overwrite").parquet(stage_path)
-    stage = spark.read.parquet(stage_path)
-    stage.where(F.col("reason").isNotNull()).select("path", "line", "reason").write.mode("overwrite").parquet(
-        derived_path(spark, name, tables_dir, "rejects")
-    )
-    ratings = stage.where(F.col("reason").isNull()).select("user_id", "item_id", "rating")
-    similarity_path = derived_path(spark, name, tables_dir, "similarity")
-    sim_ops.item_similarity(ratings).sortWithinPartitions("item_a", "item_b").write.mode("overwrite").parquet(
-        similarity_path
-    )
+    parsed = _export_ratings(files, layout).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed.where(F.col("reason").isNotNull()).select("path", "line", "reason").write.mode("overwrite").parquet(
+            derived_path(spark, name, tables_dir, "rejects")
+        )
+        ratings = parsed.where(F.col("reason").isNull()).select("user_id", "item_id", "rating")
+        similarity_path = derived_path(spark, name, tables_dir, "similarity")
+        sim_ops.item_similarity(ratings).sortWithinPartitions("item_a", "item_b").write.mode("overwrite").parquet(
+            similarity_path
+        )
+    finally:
+        parsed.unpersist()
     similarity = spark.read.parquet(similarity_path)
     passing = sim_ops.filter_similar_pairs(similarity, item_id, min_score, min_strength)
     return sim_ops.rank_and_name(passing, titles, k)
