@@ -49,18 +49,53 @@ def co_rating_pairs(ratings: DataFrame) -> DataFrame:
     )
 
 
-def item_similarity(ratings: DataFrame) -> DataFrame:
-    """``item_a, item_b, score, strength`` for every pair of items with a common rater."""
-    pairs = co_rating_pairs(ratings)
-    sums = pairs.groupBy("item_a", "item_b").agg(
-        F.sum(F.col("rating_a") * F.col("rating_b")).alias("xy"),
-        F.sum(F.col("rating_a") * F.col("rating_a")).alias("xx"),
-        F.sum(F.col("rating_b") * F.col("rating_b")).alias("yy"),
-        F.count(F.lit(1)).alias("strength"),
+def rating_moments(ratings: DataFrame) -> DataFrame:
+    """``user_id, item_id, c, s, q``: per user and item the row count, rating sum and sum of squares.
+
+    m copies of a user's row for item a and n for item b form m x n co-ratings, whose sums are
+    ``sum(xy) = s_a * s_b``, ``sum(x^2) = q_a * c_b``, ``sum(y^2) = q_b * c_a`` and ``count = c_a * c_b``.
+    Joining these moments instead of raw rows gives the same scores while a heavily repeated row is
+    combined map-side before any shuffle.
+    """
+    return _slim(ratings).groupBy("user_id", "item_id").agg(
+        F.count(F.lit(1)).alias("c"),
+        F.sum("rating").alias("s"),
+        F.sum(F.col("rating") * F.col("rating")).alias("q"),
     )
-    return sums.select(
-        "item_a", "item_b", _cosine(F.col("xy"), F.col("xx"), F.col("yy")).alias("score"), "strength"
+
+
+def _pair_sums(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    sums = pairs.groupBy(*keys).agg(
+        F.sum(F.col("s_a") * F.col("s_b")).alias("xy"),
+        F.sum(F.col("q_a") * F.col("c_b")).alias("xx"),
+        F.sum(F.col("q_b") * F.col("c_a")).alias("yy"),
+        F.sum(F.col("c_a") * F.col("c_b")).alias("strength"),
     )
+    return sums.select(*keys, _cosine(F.col("xy"), F.col("xx"), F.col("yy")).alias("score"), "strength")
+
+
+def _side(moments: DataFrame, item: str, tag: str) -> DataFrame:
+    return moments.select(
+        "user_id",
+        F.col("item_id").alias(item),
+        F.col("c").alias(f"c_{tag}"),
+        F.col("s").alias(f"s_{tag}"),
+        F.col("q").alias(f"q_{tag}"),
+    )
+
+
+def item_similarity(ratings: DataFrame) -> DataFrame:
+    """``item_a, item_b, score, strength`` for every pair of items with a common rater.
+
+    The self-join on the user is always shuffled (sort-merge), so adaptive execution can split the
+    partition of a user with very many items; it joins per-(user, item) moments, see
+    :func:`rating_moments`.
+    """
+    moments = rating_moments(ratings)
+    a = _side(moments, "item_a", "a")
+    b = _side(moments, "item_b", "b")
+    pairs = a.join(b.hint("merge"), "user_id").where(F.col("item_a") < F.col("item_b"))
+    return _pair_sums(pairs, ["item_a", "item_b"])
 
 
 def persist_similarity(similarity: DataFrame) -> DataFrame:
@@ -93,25 +128,15 @@ def similarity_to_items(ratings: DataFrame, anchors: DataFrame | list[int]) -> D
     cost is the co-ratings that touch an anchor, not the whole pair space. Pairs are unordered, so
     the score equals the all-pairs score of (min, max).
     """
-    r = _slim(ratings)
+    moments = rating_moments(ratings)
     if isinstance(anchors, DataFrame):
-        anchored = r.join(anchors.select("item_id").distinct(), "item_id", "left_semi")
+        anchored = moments.join(anchors.select("item_id").distinct(), "item_id", "left_semi")
     else:
-        anchored = r.where(F.col("item_id").isin([int(a) for a in anchors]))
-    anchor_rows = anchored.select(
-        "user_id", F.col("item_id").alias("anchor_id"), F.col("rating").alias("x")
-    )
-    other_rows = r.select("user_id", "item_id", F.col("rating").alias("y"))
-    pairs = anchor_rows.join(other_rows, "user_id").where(F.col("anchor_id") != F.col("item_id"))
-    sums = pairs.groupBy("anchor_id", "item_id").agg(
-        F.sum(F.col("x") * F.col("y")).alias("xy"),
-        F.sum(F.col("x") * F.col("x")).alias("xx"),
-        F.sum(F.col("y") * F.col("y")).alias("yy"),
-        F.count(F.lit(1)).alias("strength"),
-    )
-    return sums.select(
-        "anchor_id", "item_id", _cosine(F.col("xy"), F.col("xx"), F.col("yy")).alias("score"), "strength"
-    )
+        anchored = moments.where(F.col("item_id").isin([int(a) for a in anchors]))
+    a = _side(anchored, "anchor_id", "a")
+    b = _side(moments, "item_id", "b")
+    pairs = a.join(b, "user_id").where(F.col("anchor_id") != F.col("item_id"))
+    return _pair_sums(pairs, ["anchor_id", "item_id"])
 
 
 def similar_items_above_threshold(
