@@ -5,6 +5,6 @@ needs from ``tables_dir`` (``<tables_dir>/<name>.parquet``), runs the operators
 result lazily, except where the job's purpose is to write a table: those write first (under
 :func:`kestrel.session.output_root`) and return the written data read back.
 
-Reference SQL for the jobs whose result can be stated exactly sits beside them as ``*_SQL``
+Expected-result SQL for the jobs whose result can be stated exactly sits beside them as ``*_SQL``
 constants, written for DuckDB over the same tables registered as views under their names.
 """
