@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.common import attach_names, rank_bounded
-from kestrel.session import reliable_checkpoint
+from kestrel.session import materialize
 
 
 def adjacency_to_edges(adjacency: DataFrame) -> DataFrame:
@@ -78,24 +78,27 @@ def _search(
     sources: DataFrame,
     max_depth: int,
     targets: DataFrame | None = None,
+    targets_bounded: bool = False,
 ) -> DataFrame:
     """Multi-source breadth-first search.
 
     ``sources`` has one column ``source``. Returns ``source, v, distance, hits`` for every vertex
     reached within ``max_depth`` (sources at distance 0 with 0 hits), where ``hits`` counts edge
     entries from vertices at ``distance - 1`` into ``v``. With ``targets`` (``source, target``)
-    the search stops at the first level after which every pair's target has been reached.
+    the search stops at the first level after which every pair's target has been reached
+    (``targets_bounded`` says the pairs are a small given list, which may then be broadcast).
 
     Each level is one join of the frontier with the edges, one anti-join with the vertices seen so
-    far and one checkpoint; the visited set is the union of the checkpointed levels, so it is never
-    rewritten. One small aggregate per level tells the loop whether to go on.
+    far and one write of the new level under the checkpoint folder; the visited set is the union of
+    the written levels, so it is never rewritten. One small aggregate per level tells the loop
+    whether to go on.
     """
     prepared = _prepared_edges(edges)
     try:
         start = sources.select("source").distinct().select(
             "source", F.col("source").alias("v"), F.lit(0).alias("distance"), F.lit(0).cast("bigint").alias("hits")
         )
-        frontier = reliable_checkpoint(start)
+        frontier = materialize(start, "bfs-level")
         visited = frontier
         columns = frontier.columns
         marks = None
@@ -103,13 +106,15 @@ def _search(
         if targets is not None:
             marks = targets.select("source", F.col("target").alias("v"), F.lit(1).alias("is_target")).distinct()
             wanted = marks.count()
+            if targets_bounded:
+                marks = F.broadcast(marks)
         size, found = _level_size(frontier, marks)
         for depth in range(1, max_depth + 1):
             if marks is not None and found >= wanted:
                 break
             reached = _expand(frontier.select("source", "v"), prepared, ["source"])
             fresh = reached.join(visited.select("source", "v"), ["source", "v"], "left_anti")
-            frontier = reliable_checkpoint(fresh.withColumn("distance", F.lit(depth)).select(*columns))
+            frontier = materialize(fresh.withColumn("distance", F.lit(depth)).select(*columns), "bfs-level")
             size, newly_found = _level_size(frontier, marks)
             if size == 0:
                 break
@@ -166,11 +171,12 @@ def degrees_of_separation_batch(
     level, and the search stops once every target has been reached.
     """
     spark = edges.sparkSession
-    if isinstance(pairs, DataFrame):
-        wanted = pairs.select(F.col("source").cast("bigint"), F.col("target").cast("bigint")).distinct()
-    else:
+    bounded = not isinstance(pairs, DataFrame)
+    if bounded:
         wanted = spark.createDataFrame(list(pairs), "source bigint, target bigint").distinct()
-    visited = _search(spark, edges, wanted.select("source"), max_depth, targets=wanted)
+    else:
+        wanted = pairs.select(F.col("source").cast("bigint"), F.col("target").cast("bigint")).distinct()
+    visited = _search(spark, edges, wanted.select("source"), max_depth, targets=wanted, targets_bounded=bounded)
     found = visited.select("source", F.col("v").alias("target"), "distance", "hits")
     return wanted.join(found, ["source", "target"], "left").select(
         "source",
@@ -217,14 +223,15 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, ma
     """``vertex_id, component_id``: the smallest vertex id of each vertex's undirected component.
 
     Alternates the large-star and small-star operations (Kiveris et al., 2014) until the edge set
-    stops changing; each step is a group-by and a join, and every round is checkpointed. At the
+    stops changing; each step is a group-by and a join, and every round is written under the
+    checkpoint folder, which cuts the lineage and gives the next round exact sizes. At the
     fixed point every component is a star around its smallest vertex. Vertices without edges
     (given in ``vertices``, column ``vertex_id``) are their own component.
     """
-    e = reliable_checkpoint(_undirected(edges))
+    e = materialize(_undirected(edges), "components")
     size = e.count()
     for _ in range(max_rounds):
-        nxt = reliable_checkpoint(_small_star(_large_star(e)))
+        nxt = materialize(_small_star(_large_star(e)), "components")
         nxt_size = nxt.count()
         # Both edge sets are duplicate-free, so equal sizes and no new edge mean equal sets.
         unchanged = nxt_size == size and nxt.join(e, ["u", "v"], "left_anti").isEmpty()

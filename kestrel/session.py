@@ -47,6 +47,15 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh folder under the shared checkpoint folder and
+    return it read back: lineage is cut, the rows survive executor loss, the work runs once, and
+    the planner sees the exact size of the result."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder for tables written by the jobs."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
