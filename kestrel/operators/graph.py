@@ -1,10 +1,10 @@
 """Graph operators over adjacency rows (``vertex_id, neighbors``) and edge rows (``src, dst``).
 
 Searches are level-synchronous and distributed: the edge table is parsed once and kept, and each
-level joins only the current frontier to it. A level's new vertices are the
-frontier's targets minus everything visited, found with an anti-join; the frontier and the visited
-set are checkpointed into the shared checkpoint folder at every level so lineage stays short and
-the search survives lost executors. The Spark driver only sees row counts, never vertex lists.
+level joins only the current frontier to it. A level's new vertices are the frontier's targets
+minus everything visited, found with an anti-join. Every new level is written as a table under the
+shared checkpoint folder, so lineage stays short, the search survives lost executors and the
+planner knows each level's exact size. The Spark driver only sees row counts, never vertex lists.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.common import attach_names, rank_bounded
@@ -73,7 +73,6 @@ def _expand(frontier: DataFrame, edges: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _search(
-    spark: SparkSession,
     edges: DataFrame,
     sources: DataFrame,
     max_depth: int,
@@ -139,7 +138,7 @@ def bfs_distances(edges: DataFrame, source: int, max_depth: int = 10) -> DataFra
     """``vertex_id, distance``: fewest directed hops from ``source`` within ``max_depth``."""
     spark = edges.sparkSession
     sources = spark.range(1).select(F.lit(source).cast("bigint").alias("source"))
-    visited = _search(spark, edges, sources, max_depth)
+    visited = _search(edges, sources, max_depth)
     return visited.select(F.col("v").alias("vertex_id"), F.col("distance").cast("int").alias("distance"))
 
 
@@ -176,7 +175,7 @@ def degrees_of_separation_batch(
         wanted = spark.createDataFrame(list(pairs), "source bigint, target bigint").distinct()
     else:
         wanted = pairs.select(F.col("source").cast("bigint"), F.col("target").cast("bigint")).distinct()
-    visited = _search(spark, edges, wanted.select("source"), max_depth, targets=wanted, targets_bounded=bounded)
+    visited = _search(edges, wanted.select("source"), max_depth, targets=wanted, targets_bounded=bounded)
     found = visited.select("source", F.col("v").alias("target"), "distance", "hits")
     return wanted.join(found, ["source", "target"], "left").select(
         "source",
