@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.session import reliable_checkpoint
+from kestrel.session import materialize
 
 
 def attach_names(
@@ -27,7 +27,7 @@ def attach_names(
     cols = list(name_cols) if name_cols else [c for c in names.columns if c != key]
     dim = names.select(key, *cols)
     if bounded:
-        df = reliable_checkpoint(df)
+        df = materialize(df, "bounded")
         dim = dim.join(F.broadcast(df.select(key).distinct()), key, "left_semi")
     return df.join(dim, key, "left")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import approx, common
 from kestrel.operators import ratings as ops
-from kestrel.session import derived_path, path_exists, reliable_checkpoint
+from kestrel.session import derived_path, path_exists, staged
 from kestrel.sources import read_table
 
 log = logging.getLogger(__name__)
@@ -174,7 +174,7 @@ def merge_latest_ratings(
 
     The table holds each (user, item)'s current row and is partitioned by a hash bucket of the
     user, so a merge rewrites only the buckets its updates touch (dynamic partition overwrite).
-    The merged buckets are checkpointed before being written so the job never reads and
+    The merged buckets are written under the checkpoint folder first, so the job never reads and
     overwrites the same files in one plan. Merging is idempotent: re-running it, or merging the
     same rows split into ordered batches, gives the same table.
     """
@@ -190,14 +190,14 @@ def merge_latest_ratings(
         )
     else:
         merged = fresh
-    merged = reliable_checkpoint(merged)
-    (
-        merged.sortWithinPartitions("bucket", "user_id", "item_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(target_path)
-    )
+    with staged(merged, "latest-merge") as ready:
+        (
+            ready.sortWithinPartitions("bucket", "user_id", "item_id")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(target_path)
+        )
     return spark.read.parquet(target_path).select("user_id", "item_id", "rating", "rated_at", "received_at")
 
 

@@ -1,17 +1,19 @@
 """Where jobs keep intermediate and output data.
 
-The library never invents machine-local folders. Iterative jobs cut their lineage with reliable
-``checkpoint()`` calls into the folder the cluster names in ``spark.checkpoint.dir``; jobs that
-write tables put them under ``spark.kestrel.output.dir`` when set, else under the session's
-``spark.sql.warehouse.dir``. Both are expected to be shared storage on a cluster.
+The library never invents machine-local folders. Iterative jobs and merges cut their lineage by
+writing intermediate tables into fresh folders under the folder the cluster names in
+``spark.checkpoint.dir`` (see :func:`materialize`); jobs that write results put them under
+``spark.kestrel.output.dir`` when set, else under the session's ``spark.sql.warehouse.dir``. Both
+are expected to be shared storage on a cluster.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.kestrel.output.dir"
@@ -32,21 +34,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
-
-    Unlike a local checkpoint, the data survives the loss of the executors that computed it. The
-    rows are persisted while the checkpoint is written, because writing a reliable checkpoint
-    otherwise computes its input a second time.
-    """
-    checkpoint_dir(df.sparkSession)
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in a fresh folder under the shared checkpoint folder and
     return it read back: lineage is cut, the rows survive executor loss, the work runs once, and
@@ -56,6 +43,21 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for data needed only inside the ``with`` block: the folder this
+    call created is removed when the block ends."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder for tables written by the jobs."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
