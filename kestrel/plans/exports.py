@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions import is_decimal_text, is_integer_text
-from kestrel.operators import ratings as rating_ops
 from kestrel.operators import similarity as sim_ops
 from kestrel.operators.common import attach_names
 from kestrel.session import derived_path
@@ -320,11 +319,6 @@ def similar_items_udata_job(
     )
 
 
-def export_ratings_for_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid export rows as a ``ratings``-shaped frame, for the statistics operators."""
-    return rating_ops.rated(_valid_rows(parse_rating_exports(_files(spark, tables_dir))))
-
-
 def _export_layout_ratings(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame:
     parsed = parse_rating_exports(_files(spark, tables_dir), layouts=(layout,))
     return parsed.where(F.col("reason").isNull()).select("user_id", "item_id", "rating", "rated_at")

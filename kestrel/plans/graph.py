@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kestrel.operators import graph as ops
 from kestrel.operators.common import lookup_names
@@ -173,11 +172,3 @@ def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.connected_components(
         ops.adjacency_to_edges(adj), vertices=adj.select("vertex_id").distinct()
     )
-
-
-def vertex_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every vertex id seen in the graph, as first token or neighbour."""
-    adj = adjacency(spark, tables_dir)
-    return adj.select("vertex_id").unionByName(
-        adj.select(F.explode("neighbors").alias("vertex_id"))
-    ).distinct()
