@@ -145,17 +145,24 @@ WHERE len(f) >= 3 AND regexp_matches(f[3], {_DEC}) GROUP BY 1 ORDER BY 1
 """
 
 
-def rating_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ratings per rating value in the whitespace-separated exports; logs the skipped lines."""
+def rating_histogram_job(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """Ratings per rating value in the whitespace-separated exports.
+
+    The numbers of counted and skipped lines are written as a one-row report table and logged.
+    """
     tokens = rating_export_fields(_files(spark, tables_dir), "data")
     rating = F.get(F.col("fields"), 2)
     counted = (F.size("fields") >= 3) & is_decimal_text(rating)
     marked = tokens.select(F.when(counted, rating.try_cast("double")).alias("rating"), counted.alias("counted"))
-    histogram = (
-        marked.groupBy("counted", "rating").agg(F.count(F.lit(1)).alias("n")).persist()
+    histogram = marked.groupBy("counted", "rating").agg(F.count(F.lit(1)).alias("n")).persist()
+    report = histogram.agg(
+        F.coalesce(F.sum(F.when(F.col("counted"), F.col("n"))), F.lit(0)).alias("counted_lines"),
+        F.coalesce(F.sum(F.when(~F.col("counted"), F.col("n"))), F.lit(0)).alias("skipped_lines"),
     )
-    skipped = histogram.where(~F.col("counted")).agg(F.sum("n")).first()[0] or 0
-    log.info("rating histogram: %d lines skipped", skipped)
+    target = report_path or derived_path(spark, "rating_histogram_job", tables_dir, "report")
+    report.write.mode("overwrite").parquet(target)
+    row = spark.read.parquet(target).first()
+    log.info("rating histogram: %d lines counted, %d skipped", row["counted_lines"], row["skipped_lines"])
     return histogram.where(F.col("counted")).select("rating", "n").orderBy("rating")
 
 

@@ -92,3 +92,13 @@ def test_reader_accepts_filesystem_uri(spark, scratch_dir):
     path = _write(scratch_dir, "u.data", RATINGS_DATA)
     assert sources.read_ratings_text(spark, "file://" + path).count() == 4
 
+
+def test_histogram_job_reports_skipped_lines(spark, tables_mid, scratch_dir):
+    from kestrel.plans import exports
+
+    hist = exports.rating_histogram_job(spark, tables_mid, report_path=f"{scratch_dir}/report")
+    report = spark.read.parquet(f"{scratch_dir}/report").first()
+    assert report.counted_lines == hist.agg({"n": "sum"}).first()[0]
+    files = spark.read.parquet(f"{tables_mid}/rating_files.parquet")
+    assert report.counted_lines + report.skipped_lines == files.where(files.path.rlike(r"u-[^/]*\.data$")).count()
+
