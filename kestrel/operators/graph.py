@@ -78,6 +78,7 @@ def _search(
     max_depth: int,
     targets: DataFrame | None = None,
     targets_bounded: bool = False,
+    wanted_pairs: int | None = None,
 ) -> DataFrame:
     """Multi-source breadth-first search.
 
@@ -97,14 +98,15 @@ def _search(
         start = sources.select("source").distinct().select(
             "source", F.col("source").alias("v"), F.lit(0).alias("distance"), F.lit(0).cast("bigint").alias("hits")
         )
-        frontier = materialize(start, "bfs-level")
+        # The sources are a small given set with a short lineage, so level 0 is not written out.
+        frontier = start
         visited = frontier
         columns = frontier.columns
         marks = None
         wanted = 0
         if targets is not None:
             marks = targets.select("source", F.col("target").alias("v"), F.lit(1).alias("is_target")).distinct()
-            wanted = marks.count()
+            wanted = wanted_pairs if wanted_pairs is not None else marks.count()
             if targets_bounded:
                 marks = F.broadcast(marks)
         size, found = _level_size(frontier, marks)
@@ -171,11 +173,16 @@ def degrees_of_separation_batch(
     """
     spark = edges.sparkSession
     bounded = not isinstance(pairs, DataFrame)
+    count = None
     if bounded:
-        wanted = spark.createDataFrame(list(pairs), "source bigint, target bigint").distinct()
+        distinct_pairs = sorted({(int(s), int(t)) for s, t in pairs})
+        count = len(distinct_pairs)
+        wanted = spark.createDataFrame(distinct_pairs, "source bigint, target bigint")
     else:
         wanted = pairs.select(F.col("source").cast("bigint"), F.col("target").cast("bigint")).distinct()
-    visited = _search(edges, wanted.select("source"), max_depth, targets=wanted, targets_bounded=bounded)
+    visited = _search(
+        edges, wanted.select("source"), max_depth, targets=wanted, targets_bounded=bounded, wanted_pairs=count
+    )
     found = visited.select("source", F.col("v").alias("target"), "distance", "hits")
     return wanted.join(found, ["source", "target"], "left").select(
         "source",
