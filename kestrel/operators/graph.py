@@ -254,3 +254,53 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, ma
     return all_vertices.join(labels, "vertex_id", "left").select(
         "vertex_id", F.coalesce(F.col("component_id"), F.col("vertex_id")).alias("component_id")
     )
+
+
+GRAPH_QUALITY_METRICS = [
+    "lines", "vertices", "bare_lines", "self_loop_entries", "repeated_entries", "one_way_edges",
+    "unnamed_vertices", "multi_named_vertices",
+]
+
+
+def graph_quality_report(adjacency: DataFrame, names: DataFrame) -> DataFrame:
+    """One row of counts describing the raw graph and name files.
+
+    ``lines`` adjacency rows; ``vertices`` distinct first tokens; ``bare_lines`` lines listing no
+    neighbour; ``self_loop_entries`` neighbour entries equal to their own vertex;
+    ``repeated_entries`` entries beyond the first of each (src, dst); ``one_way_edges`` distinct
+    edges between two different vertices whose reverse is never listed; ``unnamed_vertices``
+    vertices (first token or neighbour) without a name line; ``multi_named_vertices`` vertices with
+    more than one distinct name. Each count is its own aggregate; they are combined as labelled
+    rows and folded into one row by a single aggregation.
+    """
+    edges = adjacency_to_edges(adjacency)
+    distinct_edges = edges.distinct()
+    proper = distinct_edges.where(F.col("src") != F.col("dst"))
+    reverse = proper.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    all_vertices = adjacency.select("vertex_id").unionByName(
+        edges.select(F.col("dst").alias("vertex_id"))
+    ).distinct()
+    named = names.select("vertex_id").distinct()
+    many_names = names.groupBy("vertex_id").agg(F.countDistinct("name").alias("k")).where(F.col("k") > 1)
+
+    def metric(name: str, df: DataFrame, value=None) -> DataFrame:
+        v = F.count(F.lit(1)) if value is None else value
+        return df.agg(v.cast("bigint").alias("value")).select(F.lit(name).alias("metric"), "value")
+
+    parts = [
+        metric("lines", adjacency),
+        metric("vertices", adjacency.select("vertex_id").distinct()),
+        metric("bare_lines", adjacency.where(F.size("neighbors") == 0)),
+        metric("self_loop_entries", edges.where(F.col("src") == F.col("dst"))),
+        metric("repeated_entries", edges.groupBy("src", "dst").count(), F.coalesce(F.sum(F.col("count") - 1), F.lit(0))),
+        metric("one_way_edges", proper.join(reverse, ["src", "dst"], "left_anti")),
+        metric("unnamed_vertices", all_vertices.join(named, "vertex_id", "left_anti")),
+        metric("multi_named_vertices", many_names),
+    ]
+    labelled = parts[0]
+    for part in parts[1:]:
+        labelled = labelled.unionByName(part)
+    return labelled.agg(
+        *[F.sum(F.when(F.col("metric") == m, F.col("value"))).cast("bigint").alias(m) for m in GRAPH_QUALITY_METRICS]
+    )
+

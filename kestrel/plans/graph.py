@@ -172,3 +172,30 @@ def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.connected_components(
         ops.adjacency_to_edges(adj), vertices=adj.select("vertex_id").distinct()
     )
+
+
+GRAPH_QUALITY_REPORT_SQL = f"""
+WITH a AS (SELECT CAST(t[1] AS BIGINT) AS v, CAST(t[2:] AS BIGINT[]) AS nb
+           FROM (SELECT {_TOKENS} AS t FROM graph_lines) WHERE len(t) > 0),
+e AS (SELECT v AS src, unnest(nb) AS dst FROM a),
+d AS (SELECT DISTINCT src, dst FROM e WHERE src <> dst),
+n AS ({LOAD_CHARACTER_NAMES_SQL}),
+allv AS (SELECT v FROM a UNION SELECT dst FROM e)
+SELECT (SELECT count(*) FROM a) AS lines,
+       (SELECT count(DISTINCT v) FROM a) AS vertices,
+       (SELECT count(*) FROM a WHERE len(nb) = 0) AS bare_lines,
+       (SELECT count(*) FROM e WHERE src = dst) AS self_loop_entries,
+       (SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT src, dst FROM e)) FROM e) AS repeated_entries,
+       (SELECT count(*) FROM d WHERE NOT EXISTS (SELECT 1 FROM d r WHERE r.src = d.dst AND r.dst = d.src))
+           AS one_way_edges,
+       (SELECT count(*) FROM allv WHERE v NOT IN (SELECT vertex_id FROM n)) AS unnamed_vertices,
+       (SELECT count(*) FROM (SELECT vertex_id FROM n GROUP BY 1 HAVING count(DISTINCT name) > 1))
+           AS multi_named_vertices
+"""
+
+
+def graph_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of the oddities in the raw graph and name files: bare lines, self-loops, repeated and
+    one-way entries, unnamed and multi-named vertices."""
+    return ops.graph_quality_report(adjacency(spark, tables_dir), names(spark, tables_dir))
+

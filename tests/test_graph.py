@@ -119,3 +119,10 @@ def test_search_matches_queue_search_on_random_graphs(spark, seed):
     vdf = spark.createDataFrame([(v,) for v in vertices], "vertex_id long")
     comps = dict(G.connected_components(df, vdf).collect())
     assert comps == _components(edges, vertices)
+
+
+def test_graph_quality_report(adjacency, names):
+    r = G.graph_quality_report(adjacency, names).first().asDict()
+    assert r == {"lines": 7, "vertices": 6, "bare_lines": 1, "self_loop_entries": 0, "repeated_entries": 0,
+                 "one_way_edges": 0, "unnamed_vertices": 4, "multi_named_vertices": 0}
+
