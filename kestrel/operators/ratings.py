@@ -111,8 +111,9 @@ def monthly_rating_volume(ratings: DataFrame) -> DataFrame:
 
 
 def item_genres(titles: DataFrame) -> DataFrame:
-    """``item_id, genre``: one row per pipe-separated genre; none for NULL or unlisted genres."""
-    g = titles.select("item_id", F.explode(F.split(F.col("genres"), r"\|", -1)).alias("genre"))
+    """``item_id, title, genre``: one row per distinct pipe-separated genre of an item; none for
+    NULL or unlisted genres."""
+    g = titles.select("item_id", "title", F.explode(F.split(F.col("genres"), r"\|", -1)).alias("genre"))
     return g.where((F.col("genre") != "") & (F.col("genre") != "(no genres listed)")).distinct()
 
 
@@ -121,8 +122,7 @@ def top_items_by_genre(ratings: DataFrame, titles: DataFrame, k: int = 10) -> Da
     counts = item_rating_counts(ratings)
     genre_items = item_genres(titles).join(counts, "item_id")
     ranked = top_k_per_group(genre_items, ["genre"], [F.col("n").desc(), F.col("item_id").asc()], k)
-    named = ranked.join(titles.select("item_id", "title"), "item_id", "left")
-    return named.select("genre", F.col("rank").cast("int"), "item_id", "title", "n")
+    return ranked.select("genre", F.col("rank").cast("int"), "item_id", "title", "n")
 
 
 def duplicate_rating_rows(ratings: DataFrame) -> DataFrame:
@@ -194,6 +194,5 @@ def top_items_by_genre_per_year(ratings: DataFrame, titles: DataFrame, k: int =
     ranked = top_k_per_group(
         genre_items, ["genre", "year"], [F.col("n").desc(), F.col("item_id").asc()], k
     )
-    named = ranked.join(titles.select("item_id", "title"), "item_id", "left")
-    return named.select("genre", "year", F.col("rank").cast("int"), "item_id", "title", "n")
+    return ranked.select("genre", "year", F.col("rank").cast("int"), "item_id", "title", "n")
 
