@@ -1,6 +1,6 @@
 """Shared fixtures: one local Spark session and the folder of test tables.
 
-The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the ``TEST_DATA_DIR``
+The folder holding ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` comes from the ``TEST_DATA_DIR``
 environment variable; there is no default.
 """
 
@@ -51,7 +51,8 @@ def tables_mid() -> str:
 
 @pytest.fixture(scope="session")
 def tables_odd() -> str:
-    return os.path.join(data_root(), "..", "odd") if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    """A small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
 
 
 @pytest.fixture()
