@@ -78,3 +78,32 @@ def test_anchored_top_k_equals_all_pairs_route(spark, tables_mid):
     expected = stored.orderBy(F.col("score").desc(), F.col("strength").desc(), "item_id").limit(10)
     got = S.similar_items(r, None, 50, 0.97, 20, 10).select("item_id", "score", "strength")
     assert [tuple(x) for x in got.collect()] == [tuple(x) for x in expected.collect()]
+
+
+def test_partition_of_a_dominant_user_is_split(spark):
+    """A user holding a third of all rows: the shuffled self-join is split by adaptive execution."""
+    keys = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {k: spark.conf.get(k, None) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    try:
+        hot = spark.range(2000).select(
+            F.lit(0).cast("long").alias("user_id"), F.col("id").alias("item_id"), F.lit(4.0).alias("rating")
+        )
+        cold = spark.range(4000).select(
+            (F.col("id") % 2000 + 1).alias("user_id"), (F.col("id") % 97).alias("item_id"), F.lit(3.0).alias("rating")
+        )
+        df = S.item_similarity(hot.unionByName(cold)).groupBy().count()
+        assert df.collect()[0][0] == 2000 * 1999 // 2
+        assert "SortMergeJoin(skew=true)" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
