@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.common import attach_names, top_k_per_group
 from kestrel.operators.ratings import rated
+from kestrel.session import materialize
 
 
 def _cosine(xy: Column, xx: Column, yy: Column) -> Column:
@@ -34,19 +35,63 @@ def _slim(ratings: DataFrame) -> DataFrame:
     return rated(ratings).select("user_id", "item_id", "rating")
 
 
-def co_rating_pairs(ratings: DataFrame) -> DataFrame:
-    """``user_id, item_a, item_b, rating_a, rating_b`` for every co-rating with item_a < item_b.
+# A user with more rated rows than this has their items split into blocks for the self-join.
+HEAVY_USER_ROWS = 2000
+# The list of heavy users is broadcast only up to this many users, else joined by a shuffle.
+MAX_BROADCAST_USERS = 100_000
+
+
+def _side_columns(rows: DataFrame, tag: str) -> list[Column]:
+    payload = [c for c in rows.columns if c not in ("user_id", "item_id", "blocks", "block")]
+    return [F.col("item_id").alias(f"item_{tag}"), *[F.col(c).alias(f"{c}_{tag}") for c in payload]]
 
-    Both sides are the whole fact table, so the join is always a shuffled sort-merge join on the
-    user: it spreads the pairs over all tasks whatever the input file layout, and adaptive
-    execution can split the partition of a user with very many ratings.
+
+def pairs_within_users(ratings: DataFrame, rows: DataFrame, block_rows: int = HEAVY_USER_ROWS) -> DataFrame:
+    """Self-join of ``rows`` (``user_id, item_id, *payload``) on the user, keeping item_a < item_b.
+
+    Output: ``user_id, item_a, *payload_a, item_b, *payload_b``. A user's pairs are quadratic in
+    their number of rows, so users with more than ``block_rows`` rated rows in ``ratings`` are
+    split: their items are hashed into B blocks, every row is sent to the B block pairs it can
+    take part in, and the join key becomes (user, block i, block j), so one task forms at most
+    about ``block_rows`` squared pairs however heavy the user. Other users join on the user alone.
     """
-    r = _slim(ratings)
-    a = r.select("user_id", F.col("item_id").alias("item_a"), F.col("rating").alias("rating_a"))
-    b = r.select("user_id", F.col("item_id").alias("item_b"), F.col("rating").alias("rating_b"))
-    return a.join(b.hint("merge"), "user_id").where(F.col("item_a") < F.col("item_b")).select(
-        "user_id", "item_a", "item_b", "rating_a", "rating_b"
+    counts = rated(ratings).groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    heavy = counts.where(F.col("n") > F.lit(block_rows)).select(
+        "user_id", F.ceil(F.col("n") / F.lit(block_rows)).cast("int").alias("blocks")
+    )
+    heavy_users = heavy.count()
+
+    def self_join(light: DataFrame) -> DataFrame:
+        a = light.select("user_id", *_side_columns(light, "a"))
+        b = light.select("user_id", *_side_columns(light, "b"))
+        return a.join(b.hint("merge"), "user_id").where(F.col("item_a") < F.col("item_b"))
+
+    if heavy_users == 0:
+        return self_join(rows)
+    heavy = materialize(heavy, "heavy-users")
+    tag = F.broadcast(heavy) if heavy_users <= MAX_BROADCAST_USERS else heavy
+    tagged = rows.join(tag, "user_id", "left")
+    light_pairs = self_join(tagged.where(F.col("blocks").isNull()).drop("blocks"))
+    split = tagged.where(F.col("blocks").isNotNull()).withColumn(
+        "block", F.pmod(F.xxhash64("item_id"), F.col("blocks")).cast("int")
     )
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = split.select("user_id", *_side_columns(split, "a"), F.col("block").alias("i"), every_block.alias("j"))
+    right = split.select("user_id", *_side_columns(split, "b"), every_block.alias("i"), F.col("block").alias("j"))
+    heavy_pairs = (
+        left.join(right, ["user_id", "i", "j"]).where(F.col("item_a") < F.col("item_b")).drop("i", "j")
+    )
+    return light_pairs.unionByName(heavy_pairs)
+
+
+def co_rating_pairs(ratings: DataFrame, block_rows: int = HEAVY_USER_ROWS) -> DataFrame:
+    """``user_id, item_a, item_b, rating_a, rating_b`` for every co-rating with item_a < item_b.
+
+    The join is always shuffled on the user (never a broadcast of the fact table), and heavy
+    users are split into item blocks, see :func:`pairs_within_users`.
+    """
+    pairs = pairs_within_users(ratings, _slim(ratings), block_rows)
+    return pairs.select("user_id", "item_a", "item_b", "rating_a", "rating_b")
 
 
 def rating_moments(ratings: DataFrame) -> DataFrame:
@@ -84,17 +129,14 @@ def _side(moments: DataFrame, item: str, tag: str) -> DataFrame:
     )
 
 
-def item_similarity(ratings: DataFrame) -> DataFrame:
+def item_similarity(ratings: DataFrame, block_rows: int = HEAVY_USER_ROWS) -> DataFrame:
     """``item_a, item_b, score, strength`` for every pair of items with a common rater.
 
-    The self-join on the user is always shuffled (sort-merge), so adaptive execution can split the
-    partition of a user with very many items; it joins per-(user, item) moments, see
-    :func:`rating_moments`.
+    Joins per-(user, item) moments (:func:`rating_moments`) with :func:`pairs_within_users`: a
+    shuffled self-join on the user, with heavy users split into item blocks.
     """
     moments = rating_moments(ratings)
-    a = _side(moments, "item_a", "a")
-    b = _side(moments, "item_b", "b")
-    pairs = a.join(b.hint("merge"), "user_id").where(F.col("item_a") < F.col("item_b"))
+    pairs = pairs_within_users(ratings, moments, block_rows)
     return _pair_sums(pairs, ["item_a", "item_b"])
 
 

@@ -121,3 +121,19 @@ def test_quality_report_counts_dirt(spark):
     assert (r.rows, r.null_rating, r.out_of_range, r.repeat_rows, r.rerated_pairs, r.late_rows) == (6, 1, 2, 1, 1, 1)
     latest = sorted(tuple(x)[:3] for x in R.latest_ratings(df).collect())
     assert latest == [(1, 1, 3.0), (2, 2, 0.0), (3, 3, 4.25)]
+
+
+def test_heavy_users_split_into_blocks_give_the_same_pairs(spark, tables_mid):
+    from kestrel.sources import read_table
+
+    r = read_table(spark, tables_mid, "ratings")
+    plain = S.item_similarity(r)
+    blocked = S.item_similarity(r, block_rows=40)
+    assert blocked.exceptAll(plain).count() == 0 and plain.exceptAll(blocked).count() == 0
+    assert S.co_rating_pairs(r, block_rows=40).count() == S.co_rating_pairs(r).count()
+
+
+def test_blocked_pairs_match_on_repeated_rows(ratings):
+    rows = {(r.item_a, r.item_b): (r.score, r.strength) for r in S.item_similarity(ratings, block_rows=1).collect()}
+    assert rows[(10, 20)][1] == 3 and math.isclose(rows[(10, 20)][0], 0.872461, abs_tol=1e-6)
+    assert S.co_rating_pairs(ratings, block_rows=1).count() == 8
