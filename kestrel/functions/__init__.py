@@ -17,6 +17,7 @@ from kestrel.functions.values import (
     month_start,
     to_cents,
     utc_date,
+    utc_timestamp_literal,
     yyyymmdd_to_date,
 )
 
@@ -33,6 +34,7 @@ __all__ = [
     "strip_whitespace",
     "to_cents",
     "utc_date",
+    "utc_timestamp_literal",
     "whitespace_tokens",
     "word_tokens",
     "yyyymmdd_to_date",

@@ -73,3 +73,17 @@ def epoch_seconds_to_utc(seconds: Column | str) -> Column:
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return epoch + F.make_dt_interval(secs=_col(seconds).cast("decimal(20,0)"))
 
+
+def utc_timestamp_literal(df: DataFrame, name: str, text: str) -> Column:
+    """The UTC time ``text`` (``YYYY-MM-DD[ HH:MM:SS]``) as a literal of the type of column ``name``.
+
+    A ``TIMESTAMP_NTZ`` column gets the same wall-clock value; an instant ``TIMESTAMP`` gets the
+    instant at that UTC time, so comparisons never depend on the session time zone.
+    """
+    iso = text.strip().replace(" ", "T")
+    if "T" not in iso:
+        iso += "T00:00:00"
+    if isinstance(df.schema[name].dataType, TimestampNTZType):
+        return F.lit(iso.replace("T", " ")).cast("timestamp_ntz")
+    return F.lit(iso + "Z").cast("timestamp")
+

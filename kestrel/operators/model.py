@@ -17,6 +17,8 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.functions import utc_timestamp_literal
+
 log = logging.getLogger(__name__)
 
 MIN_RATING, MAX_RATING = 0.5, 5.0
@@ -126,10 +128,12 @@ def known_pairs(rows: DataFrame, train: DataFrame) -> DataFrame:
     )
 
 
-def fit_rating_model(train: DataFrame, validation_cutoff) -> RatingModel:
-    """Choose the model kind on rows before/after ``validation_cutoff``, then refit on all of ``train``."""
-    early = train.where(F.col("rated_at") < F.lit(validation_cutoff))
-    held = known_pairs(train.where(F.col("rated_at") >= F.lit(validation_cutoff)), early)
+def fit_rating_model(train: DataFrame, validation_cutoff: str) -> RatingModel:
+    """Choose the model kind on rows before/after the UTC time ``validation_cutoff``, then refit
+    on all of ``train``."""
+    boundary = utc_timestamp_literal(train, "rated_at", validation_cutoff)
+    early = train.where(F.col("rated_at") < boundary)
+    held = known_pairs(train.where(F.col("rated_at") >= boundary), early)
     scores = {}
     for kind in ("item_mean", "biases", "factors"):
         model = fit(early, kind)

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.operators import graph as G
 from kestrel.operators import summaries as S
@@ -65,3 +66,23 @@ def test_tiny_and_negative_half_cent_amounts(spark):
     df = spark.createDataFrame(rows, "customer_id long, product_id long, amount double, purchased_at timestamp")
     got = dict(S.spend_by_customer(df).collect())
     assert got == {1: Decimal("-0.02"), 2: Decimal("2.68"), 3: Decimal("1234567.89")}
+
+
+def test_utc_helpers_ignore_the_session_time_zone(spark):
+    from kestrel.functions import month_start, utc_date, utc_timestamp_literal
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        ntz = spark.sql("SELECT TIMESTAMP_NTZ'2019-01-01 02:00:00' AS t")
+        ltz = spark.sql("SELECT CAST('2019-01-01T02:00:00Z' AS TIMESTAMP) AS t")
+        for df in (ntz, ltz):
+            row = df.select(
+                utc_date(df, "t").alias("d"),
+                month_start(df, "t").alias("m"),
+                (F.col("t") >= utc_timestamp_literal(df, "t", "2019-01-01")).alias("after"),
+                (F.col("t") < utc_timestamp_literal(df, "t", "2019-01-01 03:00:00")).alias("before"),
+            ).first()
+            assert (row.d, row.m, row.after, row.before) == (dt.date(2019, 1, 1), dt.date(2019, 1, 1), True, True)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
