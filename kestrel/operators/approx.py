@@ -46,46 +46,72 @@ def minhash_signatures(ratings: DataFrame, num_hashes: int = 64, seed: int = 17)
     return rows.groupBy("item_id", "h").agg(F.min("value").alias("value"))
 
 
-def approx_similar_items_minhash(
-    ratings: DataFrame,
-    item_id: int,
-    num_hashes: int = 64,
-    bands: int = 16,
-    min_jaccard: float = 0.0,
-    seed: int = 17,
-) -> DataFrame:
-    """``item_id, jaccard_estimate, shared_bands``: candidate neighbours of one item.
+def minhash_index(ratings: DataFrame, num_hashes: int = 64, bands: int = 16, seed: int = 17) -> DataFrame:
+    """``item_id, signature, band_keys``: one row per item, written once and queried many times.
 
-    Signatures are cut into ``bands`` bands; an item is a candidate when at least one band equals
-    the query item's band. ``jaccard_estimate`` is the share of equal MinHash values, an unbiased
-    estimate of the Jaccard similarity of the two rater sets. Only the query item's bands are
-    matched against the others, so no pair of unrelated items is ever formed.
+    ``signature`` holds the item's ``num_hashes`` minimum hashes in hash order; ``band_keys`` holds
+    one key per band of ``num_hashes / bands`` consecutive values. Both arrays have a fixed length,
+    so no row grows with the number of raters.
     """
     if num_hashes % bands:
         raise ValueError("num_hashes must be a multiple of bands")
     rows_per_band = num_hashes // bands
     sig = minhash_signatures(ratings, num_hashes, seed)
-    banded = sig.withColumn("band", (F.col("h") / F.lit(rows_per_band)).cast("int"))
-    band_keys = banded.groupBy("item_id", "band").agg(
-        F.xxhash64(F.sort_array(F.collect_list(F.struct("h", "value")))).alias("band_key")
+    packed = sig.groupBy("item_id").agg(F.sort_array(F.collect_list(F.struct("h", "value"))).alias("s"))
+    values = F.transform(F.col("s"), lambda x: x["value"])
+    keys = F.array(
+        *[F.xxhash64(F.slice(F.col("signature"), b * rows_per_band + 1, rows_per_band)) for b in range(bands)]
     )
-    me = F.lit(item_id).cast("bigint")
-    mine = band_keys.where(F.col("item_id") == me).select("band", "band_key")
-    candidates = (
-        band_keys.where(F.col("item_id") != me)
-        .join(mine, ["band", "band_key"])
-        .groupBy("item_id")
+    return packed.select("item_id", values.alias("signature")).withColumn("band_keys", keys)
+
+
+def minhash_candidates(index: DataFrame, item_ids: list[int], min_jaccard: float = 0.0) -> DataFrame:
+    """``query_item_id, item_id, jaccard_estimate, shared_bands`` from a :func:`minhash_index`.
+
+    An item is a candidate when one of its band keys equals the query item's key for the same
+    band. Only the query items' bands are matched against the index, so no pair of two unrelated
+    items is ever formed. ``jaccard_estimate`` is the share of equal signature positions.
+    """
+    def bands_of(df: DataFrame) -> DataFrame:
+        return df.select("item_id", F.posexplode("band_keys").alias("band", "band_key"))
+
+    queries = index.where(F.col("item_id").isin([int(i) for i in item_ids]))
+    query_bands = bands_of(queries).withColumnRenamed("item_id", "query_item_id")
+    matches = (
+        bands_of(index)
+        .join(query_bands, ["band", "band_key"])
+        .where(F.col("item_id") != F.col("query_item_id"))
+        .groupBy("query_item_id", "item_id")
         .agg(F.count(F.lit(1)).alias("shared_bands"))
     )
-    my_sig = sig.where(F.col("item_id") == me).select("h", F.col("value").alias("mine"))
-    agree = (
-        sig.join(candidates.select("item_id"), "item_id", "left_semi")
-        .join(my_sig, "h")
-        .groupBy("item_id")
-        .agg((F.sum((F.col("value") == F.col("mine")).cast("int")) / F.lit(num_hashes)).alias("jaccard_estimate"))
+    query_sigs = queries.select(F.col("item_id").alias("query_item_id"), F.col("signature").alias("q"))
+    scored = (
+        matches.join(query_sigs, "query_item_id")
+        .join(index.select("item_id", "signature"), "item_id")
+        .withColumn(
+            "jaccard_estimate",
+            F.aggregate(F.zip_with("q", "signature", lambda a, b: (a == b).cast("int")), F.lit(0), lambda acc, x: acc + x)
+            / F.size("q"),
+        )
     )
-    return (
-        candidates.join(agree, "item_id")
-        .where(F.col("jaccard_estimate") >= F.lit(min_jaccard))
-        .select("item_id", "jaccard_estimate", "shared_bands")
+    return scored.where(F.col("jaccard_estimate") >= F.lit(min_jaccard)).select(
+        "query_item_id", "item_id", "jaccard_estimate", "shared_bands"
     )
+
+
+def approx_similar_items_minhash(
+    ratings: DataFrame,
+    item_id: int,
+    num_hashes: int = 64,
+    bands: int = 16,
+    min_jaccard: float = 0.0,
+    seed: int = 17,
+) -> DataFrame:
+    """``item_id, jaccard_estimate, shared_bands``: candidate neighbours of one item.
+
+    Builds the index on the fly; for repeated lookups build it once with :func:`minhash_index`,
+    store it, and call :func:`minhash_candidates`.
+    """
+    index = minhash_index(ratings, num_hashes, bands, seed)
+    found = minhash_candidates(index, [item_id], min_jaccard)
+    return found.select("item_id", "jaccard_estimate", "shared_bands")

@@ -79,3 +79,14 @@ def test_minhash_candidates_estimate_jaccard(ratings):
     for r in got:
         true_j = len(me & raters[r.item_id]) / len(me | raters[r.item_id])
         assert abs(r.jaccard_estimate - true_j) <= 0.2
+
+
+def test_minhash_index_is_reusable_for_many_items(ratings):
+    index = A.minhash_index(ratings, num_hashes=64, bands=16).cache()
+    row = index.first()
+    assert len(row.signature) == 64 and len(row.band_keys) == 16
+    found = A.minhash_candidates(index, [50, 7]).collect()
+    assert {r.query_item_id for r in found} <= {50, 7}
+    single = {(r.item_id, r.jaccard_estimate) for r in A.approx_similar_items_minhash(ratings, 50).collect()}
+    assert single == {(r.item_id, r.jaccard_estimate) for r in found if r.query_item_id == 50}
+    index.unpersist()
