@@ -176,7 +176,13 @@ def similarity_to_items(ratings: DataFrame, anchors: DataFrame | list[int]) -> D
     else:
         anchored = moments.where(F.col("item_id").isin([int(a) for a in anchors]))
     a = _side(anchored, "anchor_id", "a")
-    b = _side(moments, "item_id", "b")
+    # The other side enters row by row (count 1, sum r, sum of squares r^2): only the small anchor
+    # side is pre-aggregated, which already keeps each user's pairs linear in their other rows.
+    rows = _slim(ratings).select(
+        "user_id", "item_id", F.lit(1).cast("bigint").alias("c"), F.col("rating").alias("s"),
+        (F.col("rating") * F.col("rating")).alias("q"),
+    )
+    b = _side(rows, "item_id", "b")
     pairs = a.join(b, "user_id").where(F.col("anchor_id") != F.col("item_id"))
     return _pair_sums(pairs, ["anchor_id", "item_id"])
 
