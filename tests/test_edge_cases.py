@@ -35,6 +35,7 @@ def test_zero_depth_finds_only_the_source(edges):
     assert dict(G.bfs_distances(edges, 1, max_depth=0).collect()) == {1: 0}
 
 
+# Made-up lines with deliberately malformed ids.
 @pytest.mark.parametrize(
     "parse,line",
     [

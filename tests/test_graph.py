@@ -38,6 +38,7 @@ def test_most_connected_with_name(adjacency, names):
 
 
 def test_bad_token_fails(spark):
+    # A made-up adjacency line with a deliberately non-numeric neighbour.
     bad = spark.createDataFrame([("1 2 x",)], "line string")
     with pytest.raises(Exception):
         parse_adjacency_lines(bad).collect()

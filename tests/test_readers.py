@@ -36,6 +36,7 @@ def test_ratings_text_matches_csv(spark, scratch_dir):
 
 
 def test_malformed_rating_line_fails_or_is_dropped(spark, scratch_dir):
+    # Made-up export with a deliberately corrupted rating field.
     path = _write(scratch_dir, "bad.csv", "1,10,n/a,1\n1,20,4.0,2\n")
     with pytest.raises(Exception):
         sources.read_ratings_csv(spark, path).collect()
@@ -62,6 +63,7 @@ def test_record_files(spark, scratch_dir):
     assert [tuple(r) for r in obs.collect()] == [("A", "TMIN", -75)]
 
 
+# Made-up purchase lines, deliberately malformed.
 @pytest.mark.parametrize("bad", ["1,7,abc\n", "1,7\n", "1,7,\n"])
 def test_malformed_purchase_fails(spark, scratch_dir, bad):
     with pytest.raises(Exception):
