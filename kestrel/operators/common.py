@@ -32,9 +32,9 @@ def attach_names(
     return df.join(dim, key, "left")
 
 
-def lookup_names(names: DataFrame, key: str, value, name_col: str = "name") -> DataFrame:
-    """Every ``name_col`` stored under one key: zero, one or many rows."""
-    return names.where(F.col(key) == F.lit(value)).select(name_col)
+def lookup_names(names: DataFrame, vertex_id, key: str = "vertex_id", name_col: str = "name") -> DataFrame:
+    """Every ``name_col`` stored under one id: zero, one or many rows."""
+    return names.where(F.col(key) == F.lit(vertex_id)).select(name_col)
 
 
 def preview(df: DataFrame, n: int = 20, order_by: Sequence[str | Column] | None = None) -> DataFrame:

@@ -100,7 +100,7 @@ SELECT name FROM ({LOAD_CHARACTER_NAMES_SQL}) WHERE vertex_id = {DEFAULT_SOURCE}
 
 def lookup_character_names(spark: SparkSession, tables_dir: str, vertex_id: int = DEFAULT_SOURCE) -> DataFrame:
     """All names stored under one vertex id."""
-    return lookup_names(names(spark, tables_dir), "vertex_id", vertex_id)
+    return lookup_names(names(spark, tables_dir), vertex_id)
 
 
 TOP_CONNECTED_CHARACTERS_SQL = f"""

@@ -127,3 +127,12 @@ def test_graph_quality_report(adjacency, names):
     assert r == {"lines": 7, "vertices": 6, "bare_lines": 1, "self_loop_entries": 0, "repeated_entries": 0,
                  "one_way_edges": 0, "unnamed_vertices": 4, "multi_named_vertices": 0}
 
+
+
+def test_lookup_names_returns_every_stored_name(spark, names):
+    from kestrel.operators.common import lookup_names
+
+    assert [r.name for r in lookup_names(names, 1).collect()] == ["ONE"]
+    assert lookup_names(names, 2).collect() == []
+    two = parse_name_lines(spark.createDataFrame([('7 "A"',), ('7 "B"',)], "line string"))
+    assert sorted(r.name for r in lookup_names(two, 7).collect()) == ["A", "B"]
