@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kestrel.operators.common import attach_names, rank_bounded
@@ -115,8 +115,21 @@ def _search(
                 break
             reached = _expand(frontier.select("source", "v"), prepared, ["source"])
             fresh = reached.join(visited.select("source", "v"), ["source", "v"], "left_anti")
-            frontier = materialize(fresh.withColumn("distance", F.lit(depth)).select(*columns), "bfs-level")
-            size, newly_found = _level_size(frontier, marks)
+            level = fresh.withColumn("distance", F.lit(depth))
+            if marks is not None:
+                level = level.join(marks, ["source", "v"], "left")
+            else:
+                level = level.withColumn("is_target", F.lit(None).cast("int"))
+            # The level's size and the targets it reaches are observed while it is written.
+            observed = Observation()
+            level = level.observe(
+                observed,
+                F.count(F.lit(1)).alias("n"),
+                F.coalesce(F.sum("is_target"), F.lit(0)).alias("t"),
+            )
+            frontier = materialize(level.select(*columns), "bfs-level")
+            metrics = observed.get
+            size, newly_found = int(metrics["n"]), int(metrics["t"])
             if size == 0:
                 break
             found += newly_found
