@@ -90,8 +90,8 @@ def _search(
 
     Each level is one join of the frontier with the edges, one anti-join with the vertices seen so
     far and one write of the new level under the checkpoint folder; the visited set is the union of
-    the written levels, so it is never rewritten. One small aggregate per level tells the loop
-    whether to go on.
+    the written levels, so it is never rewritten. The level's size and the targets it reaches are
+    observed as metrics of that write, so deciding whether to go on costs no extra job.
     """
     prepared = _prepared_edges(edges)
     try:
@@ -250,8 +250,9 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, ma
     e = materialize(_undirected(edges), "components")
     size = e.count()
     for _ in range(max_rounds):
-        nxt = materialize(_small_star(_large_star(e)), "components")
-        nxt_size = nxt.count()
+        observed = Observation()
+        nxt = materialize(_small_star(_large_star(e)).observe(observed, F.count(F.lit(1)).alias("n")), "components")
+        nxt_size = int(observed.get["n"])
         # Both edge sets are duplicate-free, so equal sizes and no new edge mean equal sets.
         unchanged = nxt_size == size and nxt.join(e, ["u", "v"], "left_anti").isEmpty()
         e, size = nxt, nxt_size
