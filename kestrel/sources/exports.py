@@ -48,29 +48,31 @@ def _field(fields: Column, i: int) -> Column:
     return F.get(fields, i)
 
 
-def rating_export_fields(lines: DataFrame, layout: str, keep_headers: bool = False) -> DataFrame:
+def rating_export_fields(
+    lines: DataFrame, layout: str, keep_headers: bool = False, match_paths: bool = True
+) -> DataFrame:
     """Tokenize export lines of one layout into ``path, line, fields``.
 
-    ``lines`` has columns ``path`` and ``line`` (the raw-line table layout). Only lines whose path
-    matches the layout's file-name pattern are kept. For ``csv`` one trailing carriage return is
-    dropped, header lines are removed unless ``keep_headers``, and the text is split on every
-    comma; for ``data`` the line is split on whitespace runs, ignoring leading and trailing blanks.
+    ``lines`` has columns ``path`` and ``line`` (the raw-line table layout). With ``match_paths``
+    only lines whose path matches the layout's file-name pattern are kept; readers of explicit
+    files turn it off. For ``csv`` one trailing carriage return is dropped, header lines are
+    removed unless ``keep_headers``, and the text is split on every comma; for ``data`` the line is
+    split on whitespace runs, ignoring leading and trailing blanks.
     """
+    if layout not in LAYOUTS:
+        raise ValueError(f"unknown export layout {layout!r}; expected one of {LAYOUTS}")
+    if match_paths:
+        pattern = CSV_EXPORT_PATH if layout == "csv" else DATA_EXPORT_PATH
+        lines = lines.where(F.col("path").rlike(pattern))
     if layout == "csv":
         text = F.regexp_replace("line", "\r$", "")
-        out = lines.where(F.col("path").rlike(CSV_EXPORT_PATH)).select(
-            "path", "line", (text == F.lit(RATING_CSV_HEADER)).alias("is_header"),
-            split_literal(text, ",").alias("fields"),
-        )
-        if not keep_headers:
-            out = out.where(~F.col("is_header"))
-        return out.drop("is_header") if not keep_headers else out
-    if layout == "data":
-        out = lines.where(F.col("path").rlike(DATA_EXPORT_PATH)).select(
-            "path", "line", F.lit(False).alias("is_header"), whitespace_tokens("line").alias("fields")
-        )
-        return out if keep_headers else out.drop("is_header")
-    raise ValueError(f"unknown export layout {layout!r}; expected one of {LAYOUTS}")
+        is_header = text == F.lit(RATING_CSV_HEADER)
+        fields = split_literal(text, ",")
+    else:
+        is_header = F.lit(False)
+        fields = whitespace_tokens("line")
+    out = lines.select("path", "line", is_header.alias("is_header"), fields.alias("fields"))
+    return out if keep_headers else out.where(~F.col("is_header")).drop("is_header")
 
 
 def reject_reason(fields: Column, line: Column) -> Column:
@@ -85,7 +87,9 @@ def reject_reason(fields: Column, line: Column) -> Column:
     )
 
 
-def parse_rating_exports(lines: DataFrame, layouts: tuple[str, ...] = LAYOUTS) -> DataFrame:
+def parse_rating_exports(
+    lines: DataFrame, layouts: tuple[str, ...] = LAYOUTS, match_paths: bool = True
+) -> DataFrame:
     """Every non-header export line with its parsed values and a reject ``reason``.
 
     Columns: ``path, line, user_id, item_id, rating, rated_at, reason``. ``reason`` is NULL for a
@@ -93,7 +97,7 @@ def parse_rating_exports(lines: DataFrame, layouts: tuple[str, ...] = LAYOUTS) -
     """
     parts = []
     for layout in layouts:
-        tokens = rating_export_fields(lines, layout)
+        tokens = rating_export_fields(lines, layout, match_paths=match_paths)
         reason = reject_reason(F.col("fields"), F.col("line"))
         valid = reason.isNull()
         parts.append(
@@ -120,10 +124,7 @@ def _lines_with_path(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_export(spark: SparkSession, path: str, layout: str, on_error: str) -> DataFrame:
-    lines = _lines_with_path(spark, path)
-    # File readers accept any file name, so tag every line with the layout's canonical name.
-    name = "ratings-file.csv" if layout == "csv" else "u-file.data"
-    parsed = parse_rating_exports(lines.withColumn("path", F.lit(name)), layouts=(layout,))
+    parsed = parse_rating_exports(_lines_with_path(spark, path), layouts=(layout,), match_paths=False)
     columns = ["user_id", "item_id", "rating", "rated_at"]
     if on_error == "fail":
         # No filter here: a filter on the reason would be pushed below the check and skip it.
