@@ -57,6 +57,12 @@ class RatingModel:
         clipped = F.least(F.greatest(F.col("raw"), F.lit(MIN_RATING)), F.lit(MAX_RATING))
         return scored.select("user_id", "item_id", clipped.alias("predicted"))
 
+    def release(self) -> None:
+        """Drop the cached bias tables of a model that is no longer needed."""
+        for table in (self.item_bias, self.user_bias):
+            if table is not None:
+                table.unpersist()
+
     def save(self, path: str) -> None:
         self.item_bias.write.mode("overwrite").parquet(f"{path}/item_bias")
         if self.user_bias is not None:
@@ -138,6 +144,7 @@ def fit_rating_model(train: DataFrame, validation_cutoff: str) -> RatingModel:
     for kind in ("item_mean", "biases", "factors"):
         model = fit(early, kind)
         scores[kind] = rmse(model.predict(held.select("user_id", "item_id")), held)
+        model.release()
     best = min(scores, key=lambda k: (scores[k], k != "item_mean"))
     log.info("validation RMSE by model kind: %s; chosen: %s", scores, best)
     return fit(train, best)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kestrel.functions import is_decimal_text, is_integer_text
 from kestrel.operators import similarity as sim_ops
 from kestrel.operators.common import attach_names
-from kestrel.session import derived_path
+from kestrel.session import derived_path, materialize
 from kestrel.sources import drop_header, read_table
 from kestrel.sources.catalogue import catalogue_lines, parse_item_pipe_lines, parse_movies_csv_lines
 from kestrel.sources.exports import (
@@ -154,7 +154,7 @@ def rating_histogram_job(spark: SparkSession, tables_dir: str, report_path: str
     rating = F.get(F.col("fields"), 2)
     counted = (F.size("fields") >= 3) & is_decimal_text(rating)
     marked = tokens.select(F.when(counted, rating.try_cast("double")).alias("rating"), counted.alias("counted"))
-    histogram = marked.groupBy("counted", "rating").agg(F.count(F.lit(1)).alias("n")).persist()
+    histogram = materialize(marked.groupBy("counted", "rating").agg(F.count(F.lit(1)).alias("n")), "histogram")
     report = histogram.agg(
         F.coalesce(F.sum(F.when(F.col("counted"), F.col("n"))), F.lit(0)).alias("counted_lines"),
         F.coalesce(F.sum(F.when(~F.col("counted"), F.col("n"))), F.lit(0)).alias("skipped_lines"),
