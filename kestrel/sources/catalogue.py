@@ -45,9 +45,14 @@ def parse_item_pipe_lines(lines: DataFrame) -> DataFrame:
 
 
 def catalogue_lines(rating_files: DataFrame, which: str) -> DataFrame:
-    """Lines of the movie file (``which='csv'``) or the item file (``'pipe'``) in a raw-line table."""
-    pattern = {"csv": MOVIES_CSV_PATH, "pipe": ITEM_PIPE_PATH}[which]
-    return rating_files.where(F.col("path").rlike(pattern)).select("path", "line")
+    """Lines of the movie file (``which='csv'``) or the item file (``'pipe'``) in a raw-line table.
+
+    The ``endswith`` conjunct is pushed into the Parquet scan, so a small catalogue is found
+    without reading the export lines' row groups; the regular expression checks the exact name.
+    """
+    suffix, pattern = {"csv": ("movies.csv", MOVIES_CSV_PATH), "pipe": ("u.item", ITEM_PIPE_PATH)}[which]
+    path = F.col("path")
+    return rating_files.where(path.endswith(suffix) & path.rlike(pattern)).select("path", "line")
 
 
 def read_titles_csv(spark: SparkSession, path: str) -> DataFrame:

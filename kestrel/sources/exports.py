@@ -31,6 +31,18 @@ DATA_EXPORT_PATH = r"(^|/)u-[^/]*\.data$"
 LAYOUTS = ("csv", "data")
 
 
+def export_path_filter(layout: str) -> Column:
+    """Lines of one export layout, by file name.
+
+    The ``endswith``/``contains`` conjuncts are pushed into the Parquet scan (so row groups of
+    other files can be skipped); the regular expression then checks the exact name.
+    """
+    path = F.col("path")
+    if layout == "csv":
+        return path.endswith(".csv") & path.contains("ratings-") & path.rlike(CSV_EXPORT_PATH)
+    return path.endswith(".data") & path.contains("u-") & path.rlike(DATA_EXPORT_PATH)
+
+
 def drop_header(lines: DataFrame, header: str | None = None, column: str = "line") -> DataFrame:
     """Remove every line equal to ``header``; by default the header is the first line.
 
@@ -62,8 +74,7 @@ def rating_export_fields(
     if layout not in LAYOUTS:
         raise ValueError(f"unknown export layout {layout!r}; expected one of {LAYOUTS}")
     if match_paths:
-        pattern = CSV_EXPORT_PATH if layout == "csv" else DATA_EXPORT_PATH
-        lines = lines.where(F.col("path").rlike(pattern))
+        lines = lines.where(export_path_filter(layout))
     if layout == "csv":
         text = F.regexp_replace("line", "\r$", "")
         is_header = text == F.lit(RATING_CSV_HEADER)
