@@ -20,16 +20,12 @@ OUTPUT_DIR_CONF = "spark.kestrel.output.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder; raises when the session names none."""
+    """The session's checkpoint folder, or one under :func:`output_root` when the session names none."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "iterative jobs need a shared checkpoint folder: set spark.checkpoint.dir"
-        )
+    configured = spark.conf.get("spark.checkpoint.dir", None) or f"{output_root(spark)}/checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
