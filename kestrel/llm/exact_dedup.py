@@ -30,15 +30,15 @@ def _named(distinct: DataFrame, order: list[str]) -> DataFrame:
 def _block_names(blocks: DataFrame) -> DataFrame:
     """``key1, key2, name`` for every distinct block.
 
-    Blocks are compared whole. Their 128-bit keys only carry the names back to the places where
-    the blocks occur; should two different blocks ever share a key, the job fails instead of
-    merging them.
+    Distinct blocks are found by comparing their contents. From there on a block's 128-bit key
+    stands for it, in sorting as well; should two different blocks ever share a key, the job fails
+    instead of merging them. So the contents are shuffled once.
     """
-    distinct = _named(blocks.select("key1", "key2", "block").distinct(), ["key1", "key2", "block"])
-    same_key = Window.partitionBy("key1").orderBy("key2", "block")
-    clash = (F.lag("key2").over(same_key) == F.col("key2")) & (F.lag("block").over(same_key) != F.col("block"))
-    checked = F.when(clash, F.raise_error(F.lit("two different blocks share a 128-bit key"))).otherwise(F.col("name"))
-    return distinct.select("key1", "key2", checked.cast("long").alias("name"))
+    distinct = blocks.select("key1", "key2", "block").distinct()
+    keys = distinct.groupBy("key1", "key2").agg(F.count(F.lit(1)).alias("contents"))
+    named = _named(keys, ["key1", "key2"])
+    clash = F.raise_error(F.lit("two different blocks share a 128-bit key"))
+    return named.select("key1", "key2", F.when(F.col("contents") > 1, clash).otherwise(F.col("name")).cast("long").alias("name"))
 
 
 def name_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 4096) -> DataFrame:
