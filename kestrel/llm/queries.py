@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import bpe, chat, decontamination, exact_dedup, packing, sharding, toxicity
+from kestrel.llm import bpe, chat, decontamination, exact_dedup, jaccard_join, packing, sharding, toxicity
 from kestrel.sources import read_table
 
 
@@ -72,3 +72,8 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str, ranks_path: str | None
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the smallest id in its group of near duplicates."""
+    return jaccard_join.near_duplicates(_documents(spark, tables_dir))
