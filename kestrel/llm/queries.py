@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import bpe, chat, decontamination, exact_dedup, jaccard_join, packing, sharding, toxicity
+from kestrel.llm import bpe, chat, decontamination, exact_dedup, jaccard_join, packing, repeated_spans, sharding, toxicity
 from kestrel.sources import read_table
 
 
@@ -77,3 +77,14 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str, ranks_path: str | None
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the smallest id in its group of near duplicates."""
     return jaccard_join.near_duplicates(_documents(spark, tables_dir))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier documents have."""
+    return repeated_spans.remove_repeats(_documents(spark, tables_dir)).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("spans", F.lit(0).cast("long"), lambda s, r: s + r["end"] - r["start"]).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
