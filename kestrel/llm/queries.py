@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import bpe, chat, decontamination, exact_dedup, jaccard_join, packing, repeated_spans, sharding, toxicity
+from kestrel.llm import bpe, chat, decontamination, exact_dedup, jaccard_join, packing, ppm, repeated_spans, sharding, toxicity
 from kestrel.sources import read_table
 
 
@@ -88,3 +88,10 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability; a seventh of the ids is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = ppm.score_corpus(_documents(spark, tables_dir).withColumn("training", ~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
