@@ -30,6 +30,10 @@ CHOICES = LENGTH - ANCHOR + 1
 #: Filters of anchors are 2**27 bits, 16 MB, whatever the corpus.
 FILTER_BITS = 27
 ANCHORS_PER_BUCKET = 1 << 19
+#: Bytes worked on at once, so that the arrays stay in a core's cache.
+CHUNK = 1 << 17
+#: Stretches whose windows are sorted at once.
+SORTED = 1 << 14
 INVERSE = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
 
 STRETCH = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("at", "<i8"), ("size", "<i4"), ("back", "<i4")])
@@ -63,7 +67,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     if len(data) < LENGTH:
         return none, none, none, none, none.astype(np.uint64), none.astype(np.uint64)
     hashes = PrefixHashes(data)
-    grams = mix((hashes.sums[ANCHOR:] - hashes.sums[:-ANCHOR]) * hashes.down[: len(data) - ANCHOR + 1])
+    grams = (hashes.sums[ANCHOR:] - hashes.sums[:-ANCHOR]) * hashes.down[: len(data) - ANCHOR + 1]
     least = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
     span = 1
     while 2 * span <= CHOICES:
@@ -80,7 +84,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     new = np.flatnonzero(np.concatenate([[True], (np.diff(chosen) != 0) | (np.diff(row) != 0)]))
     first, last, at = window[new], window[np.append(new[1:], len(window)) - 1], chosen[new]
     content = mix(hashes(first, last + LENGTH) + (last - first).astype(np.uint64) * MULTIPLIER + (at - first).astype(np.uint64))
-    return row[new], first, last, at, grams[at], content
+    return row[new], first, last, at, mix(grams[at]), content
 
 
 def _documents_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -88,7 +92,7 @@ def _documents_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np
     for batch in batches:
         data, offsets = text_buffers(batch.column("text"))
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-        for begin, end in row_chunks(offsets, 1 << 19):
+        for begin, end in row_chunks(offsets, CHUNK):
             part, borders = data[offsets[begin] : offsets[end]], offsets[begin : end + 1] - offsets[begin]
             row, first, last, at, anchor, content = stretches(part, borders)
             out = np.zeros(len(row), STRETCH)
@@ -126,7 +130,7 @@ def _filter(parts: DataFrame, buckets_log2: int) -> np.ndarray:
 
 
 def _shared_anchors(documents: DataFrame, buckets_log2: int) -> np.ndarray:
-    """A filter of the anchors that several documents have."""
+    """A filter of the anchors that occur more than once; those of a single document do no harm."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -137,8 +141,7 @@ def _shared_anchors(documents: DataFrame, buckets_log2: int) -> np.ndarray:
             return pa.RecordBatch.from_arrays(_by_bucket(short, anchors, buckets_log2), names=["bucket", "packed"])
 
         for _, found, _ in _documents_stretches(batches):
-            pairs = np.unique(found[["doc", "anchor"]])
-            held.append(np.ascontiguousarray(pairs["anchor"]))
+            held.append(found["anchor"].copy())
             if sum(map(len, held)) > 1 << 22:
                 yield packed()
                 held = []
@@ -288,7 +291,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
                 if "text" in kind.names:
                     some["text"] = data[np.minimum(first[chosen, None] + np.arange(LONGEST), len(data) - 1)]
                 held.append(some)
-                if sum(map(len, held)) * kind.itemsize > 1 << 26:
+                if sum(map(len, held)) * kind.itemsize > 1 << 24:
                     yield from settle()
                     held = []
             if held:
@@ -306,7 +309,15 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 
     def partly(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, gone = _earlier(_records(batches, WRITTEN))
-        yield _repeated_windows(found[~gone])
+        found = found[~gone]
+        if not len(found):
+            return
+        # Cut between anchors, so that no more than a few thousand stretches are sorted at once.
+        borders = np.flatnonzero(np.concatenate([[True], np.diff(found["anchor"]) != 0, [True]]))
+        goals = np.minimum(np.arange(0, len(found) + SORTED, SORTED), len(found))
+        cuts = np.unique(borders[np.searchsorted(borders, goals)])
+        for first, end in zip(cuts[:-1], cuts[1:], strict=True):
+            yield _repeated_windows(found[first:end])
 
     packed = f"bucket bigint, packed binary, {SPAN}"
     first = materialize(documents.mapInArrow(sender(shared, STRETCH, True), packed), "stretches")
