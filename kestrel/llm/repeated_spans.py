@@ -32,8 +32,8 @@ FILTER_BITS = 27
 ANCHORS_PER_BUCKET = 1 << 19
 #: Bytes worked on at once, so that the arrays stay in a core's cache.
 CHUNK = 1 << 17
-#: Stretches whose windows are sorted at once.
-SORTED = 1 << 14
+#: Stretches whose windows are sorted at once, or all of one anchor.
+SORTED = 1 << 16
 INVERSE = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
 
 STRETCH = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("at", "<i8"), ("size", "<i4"), ("back", "<i4")])
@@ -224,24 +224,25 @@ def suffix_order(data: np.ndarray, starts: np.ndarray, groups: np.ndarray) -> tu
     return order, again
 
 
-def _repeated_windows(found: np.ndarray) -> pa.RecordBatch:
-    """Spans of the windows in written stretches that a stretch of an earlier document has as well."""
-    sizes = found["size"].astype(np.int64)
+def _repeated_windows(found: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Spans of the windows in written stretches that a stretch of an earlier document has as well.
+
+    Equal windows have equal anchors at the same distance from their start, so the windows of each
+    distance are sorted on their own, in one group for each anchor.
+    """
     data = found["text"].reshape(-1)
-    counts = sizes - LENGTH + 1
-    owner = np.repeat(np.arange(len(found)), counts)
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    # Equal windows have equal anchors at the same distance, so they meet in one group.
-    distance = found["back"][owner] - place
-    by_group = np.lexsort((distance, found["anchor"][owner]))
-    anchor, distance = found["anchor"][owner][by_group], distance[by_group]
-    groups = np.concatenate([[0], np.cumsum((np.diff(anchor) != 0) | (np.diff(distance) != 0))])
-    order, again = suffix_order(data, (owner * LONGEST + place)[by_group], groups)
-    owner, place = order // LONGEST, order % LONGEST
-    doc = found["doc"][owner]
-    gone = doc > np.minimum.reduceat(doc, np.flatnonzero(~again))[np.cumsum(~again) - 1]
-    start = (found["at"][owner] + place)[gone]
-    return _spans(doc[gone], start, start + LENGTH)
+    anchor = np.cumsum(np.concatenate([[0], np.diff(found["anchor"]) != 0]))
+    for distance in range(CHOICES):
+        place = found["back"].astype(np.int64) - distance
+        owner = np.flatnonzero((place >= 0) & (place + LENGTH <= found["size"]))
+        if len(owner) < 2:
+            continue
+        order, again = suffix_order(data, owner * LONGEST + place[owner], anchor[owner])
+        owner, place = order // LONGEST, order % LONGEST
+        doc = found["doc"][owner]
+        gone = doc > np.minimum.reduceat(doc, np.flatnonzero(~again))[np.cumsum(~again) - 1]
+        start = (found["at"][owner] + place)[gone]
+        yield _spans(doc[gone], start, start + LENGTH)
 
 
 def _records(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> np.ndarray:
@@ -312,12 +313,12 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         found = found[~gone]
         if not len(found):
             return
-        # Cut between anchors, so that no more than a few thousand stretches are sorted at once.
+        # Cut between anchors, so that few stretches are sorted at once.
         borders = np.flatnonzero(np.concatenate([[True], np.diff(found["anchor"]) != 0, [True]]))
         goals = np.minimum(np.arange(0, len(found) + SORTED, SORTED), len(found))
         cuts = np.unique(borders[np.searchsorted(borders, goals)])
         for first, end in zip(cuts[:-1], cuts[1:], strict=True):
-            yield _repeated_windows(found[first:end])
+            yield from _repeated_windows(found[first:end])
 
     packed = f"bucket bigint, packed binary, {SPAN}"
     first = materialize(documents.mapInArrow(sender(shared, STRETCH, True), packed), "stretches")
@@ -353,19 +354,19 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(first, 256) for whole in batches for first in range(0, whole.num_rows, 256)):
             joined, kept = [], []
             for text, ranges in zip(batch.column("text").to_pylist(), batch.column("spans"), strict=True):
-                whole: list[list[int]] = []
+                merged: list[list[int]] = []
                 for r in ranges.as_py() or ():
                     start, end = r["start"], min(r["end"], len(text))
-                    if whole and start <= whole[-1][1]:
-                        whole[-1][1] = max(end, whole[-1][1])
+                    if merged and start <= merged[-1][1]:
+                        merged[-1][1] = max(end, merged[-1][1])
                     elif start < end:
-                        whole.append([start, end])
-                borders = [0, *[b for span in whole for b in span], len(text)]
+                        merged.append([start, end])
+                borders = [0, *[b for span in merged for b in span], len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(borders[::2], borders[1::2], strict=True)))
-                joined.append([{"start": a, "end": b} for a, b in whole])
+                joined.append([{"start": a, "end": b} for a, b in merged])
             sizes = pa.array([len(t) for t in batch.column("text").to_pylist()], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), sizes, pa.array(joined, span_type), pa.array(kept, pa.binary())],
