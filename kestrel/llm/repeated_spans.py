@@ -6,10 +6,11 @@ hash. Equal windows have equal anchors, so only documents that share an anchor n
 
 * Windows of one anchor overlap and form a stretch. A stretch that an earlier document has as a
   whole is removed as a whole.
-* Where an anchor stands in different stretches, their windows are sorted as suffixes. Two suffixes
-  are compared by the hash of their beginnings: prefix polynomial hashes and a binary search give
-  the length of their common beginning, and the next byte decides. Neighbours with 50 bytes in
-  common, checked byte by byte, are repeats.
+* Where an anchor stands in different stretches, these are sorted as suffixes from the anchor on,
+  and once more read backwards. Two suffixes are compared by the hash of their beginnings: prefix
+  polynomial hashes and a binary search give the length of their common beginning, and the next byte
+  decides. What neighbours have in common, checked byte by byte, tells on both sides of the anchor
+  which stretches share how much, and so which windows are repeats.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ FILTER_BITS = 27
 ANCHORS_PER_BUCKET = 1 << 19
 #: Bytes worked on at once, so that the arrays stay in a core's cache.
 CHUNK = 1 << 17
-#: Stretches whose windows are sorted at once, or all of one anchor.
+#: Stretches sorted at once, or all of one anchor.
 SORTED = 1 << 16
 INVERSE = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
 
@@ -170,7 +171,7 @@ def _spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatc
     """Overlapping or touching spans of each document joined into one, as rows."""
     order = np.lexsort((start, doc))
     doc, start, end = doc[order], start[order], end[order]
-    # Ends grow with starts here: both belong to windows of one length or to whole stretches.
+    # Ends grow with starts here, as the windows of a stretch all start before those of the next.
     new = np.concatenate([[True], (doc[1:] != doc[:-1]) | (start[1:] > end[:-1])]) if len(doc) else np.zeros(0, bool)
     firsts = np.flatnonzero(new)
     ends = np.maximum.reduceat(end, firsts) if len(firsts) else end
@@ -178,12 +179,12 @@ def _spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatc
 
 
 def suffix_order(data: np.ndarray, starts: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes at ``starts`` sorted by their first 50 bytes within each of ``groups`` (ascending),
-    and whether each has the same 50 bytes as the one before it.
+    """Places of ``starts`` that sort their suffixes by the first 50 bytes within each of ``groups``
+    (ascending), and how many of these bytes each has in common with the one before it.
 
     A bottom-up mergesort of all groups at once. Merging finds each suffix's place in the
     neighbouring run by binary search; comparing two suffixes is a binary search as well, for the
-    length of their common beginning.
+    length of their common beginning. The first of a group has nothing in common.
     """
     hashes = PrefixHashes(data)
 
@@ -197,7 +198,7 @@ def suffix_order(data: np.ndarray, starts: np.ndarray, groups: np.ndarray) -> tu
     first = np.searchsorted(groups, groups, "left")
     end = np.searchsorted(groups, groups, "right")
     rank = np.arange(len(starts)) - first
-    order, width, largest = starts.copy(), 1, int((end - first).max(initial=0))
+    order, width, largest = np.arange(len(starts)), 1, int((end - first).max(initial=0))
     while width < largest:
         run = rank // width
         low = np.minimum(first + (run ^ 1) * width, end)
@@ -205,7 +206,7 @@ def suffix_order(data: np.ndarray, starts: np.ndarray, groups: np.ndarray) -> tu
         left, right = low.copy(), high.copy()
         while (open_ := np.flatnonzero(left < right)).size:
             middle = (left[open_] + right[open_]) // 2
-            mine, other = order[open_], order[middle]
+            mine, other = starts[order[open_]], starts[order[middle]]
             same = common(mine, other)
             at = np.minimum(same, LENGTH - 1)
             before = np.where(same == LENGTH, run[open_] & 1 == 1, data[other + at] < data[mine + at])
@@ -214,35 +215,47 @@ def suffix_order(data: np.ndarray, starts: np.ndarray, groups: np.ndarray) -> tu
         merged = np.empty_like(order)
         merged[first + run // 2 * 2 * width + rank % width + left - low] = order
         order, width = merged, 2 * width
-    again = np.zeros(len(order), bool)
+    shared = np.zeros(len(order), np.int64)
     near = np.flatnonzero(groups[1:] == groups[:-1]) + 1
-    near = near[common(order[near], order[near - 1]) == LENGTH]
-    for begin in range(0, len(near), 1 << 16):
-        some = near[begin : begin + (1 << 16)]
-        reach = np.arange(LENGTH)
-        again[some] = (data[order[some, None] + reach] == data[order[some - 1, None] + reach]).all(axis=1)
-    return order, again
+    for begin in range(0, len(near), 1 << 14):
+        some = near[begin : begin + (1 << 14)]
+        mine, other = (data[starts[order[k], None] + np.arange(LENGTH)] for k in (some, some - 1))
+        differ = mine != other
+        shared[some] = np.where(differ.any(axis=1), differ.argmax(axis=1), LENGTH)
+    return order, shared
 
 
-def _repeated_windows(found: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _repeated_windows(found: np.ndarray) -> pa.RecordBatch:
     """Spans of the windows in written stretches that a stretch of an earlier document has as well.
 
-    Equal windows have equal anchors at the same distance from their start, so the windows of each
-    distance are sorted on their own, in one group for each anchor.
+    A window reaches from some bytes before its anchor to some bytes after it. Two stretches share
+    it when they agree that far on both sides.
     """
-    data = found["text"].reshape(-1)
-    anchor = np.cumsum(np.concatenate([[0], np.diff(found["anchor"]) != 0]))
+    n, data = len(found), found["text"].reshape(-1)
+    found_anchor = np.cumsum(np.concatenate([[0], np.diff(found["anchor"]) != 0]))
+    back, size, doc = (found[name].astype(np.int64) for name in ("back", "size", "doc"))
+    at = np.arange(n) * LONGEST + back
+    backwards = np.concatenate([data[::-1], np.zeros(LENGTH, np.uint8)])
+    after, shared_after = suffix_order(data, at, found_anchor)
+    before, shared_before = suffix_order(backwards, len(data) - at - ANCHOR, found_anchor)
+
+    first, last = np.full(n, LENGTH), np.full(n, -1)
+    by_doc, alike = np.argsort(doc, kind="stable"), np.zeros((2, n), np.int64)
     for distance in range(CHOICES):
-        place = found["back"].astype(np.int64) - distance
-        owner = np.flatnonzero((place >= 0) & (place + LENGTH <= found["size"]))
-        if len(owner) < 2:
-            continue
-        order, again = suffix_order(data, owner * LONGEST + place[owner], anchor[owner])
-        owner, place = order // LONGEST, order % LONGEST
-        doc = found["doc"][owner]
-        gone = doc > np.minimum.reduceat(doc, np.flatnonzero(~again))[np.cumsum(~again) - 1]
-        start = (found["at"][owner] + place)[gone]
-        yield _spans(doc[gone], start, start + LENGTH)
+        alike[0, after] = np.cumsum(shared_after < LENGTH - distance)
+        alike[1, before] = np.cumsum(shared_before < ANCHOR + distance)
+        some = by_doc[(back >= distance)[by_doc] & (back - distance + LENGTH <= size)[by_doc]]
+        window = alike[0, some] * (n + 1) + alike[1, some]
+        order = np.argsort(window, kind="stable")
+        some, window = some[order], window[order]
+        new = np.diff(window, prepend=-1) != 0
+        gone = some[doc[some] > doc[some[new]][np.cumsum(new) - 1]]
+        first[gone] = np.minimum(first[gone], back[gone] - distance)
+        last[gone] = np.maximum(last[gone], back[gone] - distance)
+    # Windows of one stretch overlap, so those that go are one span.
+    gone = last >= 0
+    start = found["at"].astype(np.int64)
+    return _spans(doc[gone], (start + first)[gone], (start + last + LENGTH)[gone])
 
 
 def _records(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> np.ndarray:
@@ -318,7 +331,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         goals = np.minimum(np.arange(0, len(found) + SORTED, SORTED), len(found))
         cuts = np.unique(borders[np.searchsorted(borders, goals)])
         for first, end in zip(cuts[:-1], cuts[1:], strict=True):
-            yield from _repeated_windows(found[first:end])
+            yield _repeated_windows(found[first:end])
 
     packed = f"bucket bigint, packed binary, {SPAN}"
     first = materialize(documents.mapInArrow(sender(shared, STRETCH, True), packed), "stretches")

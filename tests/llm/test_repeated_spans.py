@@ -1,5 +1,6 @@
 """Removal of repeated passages against a direct search of all 50-byte strings."""
 
+import os
 import random
 
 import numpy as np
@@ -59,9 +60,11 @@ def test_suffix_order_sorts_within_groups():
     data = np.frombuffer(b"".join(rng.choice([b"ab", b"a", b"abc"], 600)), np.uint8)
     starts = rng.permutation(len(data) - 50)[:400]
     groups = np.sort(rng.integers(0, 5, len(starts)))
-    order, again = suffix_order(data, starts, groups)
-    texts = [data[s : s + 50].tobytes() for s in order]
+    order, shared = suffix_order(data, starts, groups)
+    texts = [data[s : s + 50].tobytes() for s in starts[order]]
     for g in range(5):
         inside = [t for t, k in zip(texts, groups, strict=True) if k == g]
         assert inside == sorted(data[s : s + 50].tobytes() for s, k in zip(starts, groups, strict=True) if k == g)
-    assert [bool(a) for a in again[1:]] == [texts[i] == texts[i - 1] and groups[i] == groups[i - 1] for i in range(1, len(texts))]
+    for i in range(1, len(texts)):
+        same = len(os.path.commonprefix(texts[i - 1 : i + 1]))
+        assert shared[i] == (same if groups[i] == groups[i - 1] else 0)
