@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.bytestrings import MULTIPLIER, row_chunks, text_buffers
+from kestrel.session import materialize
 
 ORDERS = (4, 5, 6)
 BITS = 20
@@ -73,37 +74,46 @@ def _association(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: in
     return 2 * out
 
 
-def fit(features: list[np.ndarray], toxic: np.ndarray, min_association: float = 16.0, l2: float = 1e-3, steps: int = 300) -> ToxicityModel:
-    """Keep the n-grams that go with one class beyond chance and fit a logistic regression.
+def choose_ngrams(counts: np.ndarray, n_clean: int, n_toxic: int, min_association: float = 16.0) -> tuple[np.ndarray, np.ndarray]:
+    """Which n-grams go with one class beyond chance, and the log-count ratio of each.
 
+    ``counts`` are the numbers of clean and of toxic documents that have each n-gram.
     ``min_association`` is the least log-likelihood ratio of an n-gram; 16 is reached by chance once
-    in 16,000. Both classes weigh the same. With one class only, every score is its smoothed share.
+    in 16,000. With one class only, no n-gram tells anything.
     """
-    size = 1 << BITS
-    counts = [np.zeros(size), np.zeros(size)]
-    for row, label in zip(features, toxic, strict=True):
-        counts[int(label)][row] += 1
-    n_clean, n_toxic = int((toxic == 0).sum()), int((toxic == 1).sum())
     if not n_clean or not n_toxic:
-        return ToxicityModel(np.zeros(size, bool), np.zeros(size), float(np.log((n_toxic + 1) / (n_clean + 1))))
+        return np.zeros(counts.shape[1], bool), np.zeros(counts.shape[1])
     ratio = np.log((counts[1] + 1) / (n_toxic + 2)) - np.log((counts[0] + 1) / (n_clean + 2))
-    selected = _association(counts[1], counts[0], n_toxic, n_clean) >= min_association
+    return _association(counts[1], counts[0], n_toxic, n_clean) >= min_association, ratio
+
+
+def fit(
+    features: list[np.ndarray], toxic: np.ndarray, selected: np.ndarray, ratio: np.ndarray, l2: float = 1e-3, steps: int = 300
+) -> ToxicityModel:
+    """A logistic regression on each document's ``selected`` n-grams, scaled by ``ratio``.
 
-    rows = [row[selected[row]] for row in features]
-    row_of = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    column = np.concatenate(rows)
-    value = ratio[column]
+    Both classes weigh the same. With one class only, every score is its smoothed share.
+    """
+    n_clean, n_toxic = int((toxic == 0).sum()), int((toxic == 1).sum())
+    if not n_clean or not n_toxic:
+        return ToxicityModel(selected, np.zeros(len(selected)), float(np.log((n_toxic + 1) / (n_clean + 1))))
+    places = np.flatnonzero(selected)
+    row_of = np.repeat(np.arange(len(features)), [len(f) for f in features])
+    column = np.searchsorted(places, np.concatenate(features))
+    value = ratio[places][column]
     share = np.where(toxic == 1, 0.5 / n_toxic, 0.5 / n_clean)
-    w, bias = np.zeros(size), 0.0
-    m1, m2 = np.zeros(size + 1), np.zeros(size + 1)
+    w, bias = np.zeros(len(places)), 0.0
+    m1, m2 = np.zeros(len(places) + 1), np.zeros(len(places) + 1)
     for step in range(1, steps + 1):
-        margin = bias + np.bincount(row_of, value * w[column], len(rows))
+        margin = bias + np.bincount(row_of, value * w[column], len(features))
         error = (1 / (1 + np.exp(-margin)) - toxic) * share
-        slope = np.append(np.bincount(column, value * error[row_of], size) + l2 * w, error.sum())
+        slope = np.append(np.bincount(column, value * error[row_of], len(places)) + l2 * w, error.sum())
         m1, m2 = 0.9 * m1 + 0.1 * slope, 0.999 * m2 + 0.001 * slope**2
         move = 0.02 * (m1 / (1 - 0.9**step)) / (np.sqrt(m2 / (1 - 0.999**step)) + 1e-8)
         w, bias = w - move[:-1], bias - move[-1]
-    return ToxicityModel(selected, np.where(selected, w * ratio, 0.0), float(bias))
+    weights = np.zeros(len(selected))
+    weights[places] = w * ratio[places]
+    return ToxicityModel(selected, weights, float(bias))
 
 
 def train(
@@ -113,7 +123,8 @@ def train(
     """Fit the classifier on at most ``max_per_class`` labelled documents of each class.
 
     The sample is the same for the same labels: those with the smallest hash of their id. Rows
-    whose label is null are not used.
+    whose label is null are not used. Spark counts the n-grams; only the telling ones of each
+    sampled document reach the driver.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
     order = F.xxhash64(F.lit(7), "id")
@@ -127,10 +138,34 @@ def train(
             found = [f.astype("<i4").tobytes() for f in ngram_features(*text_buffers(batch.column("text")))]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.binary())], names=["label", "features"])
 
-    rows = texts.select("label", "text").mapInArrow(features, "label int, features binary").toArrow()
-    return fit(
-        [np.frombuffer(f, "<i4") for f in rows.column("features").to_pylist()], rows.column("label").to_numpy().astype(np.float64)
-    )
+    rows = materialize(texts.select("label", "text").mapInArrow(features, "label int, features binary"), "ngram-features")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, 1 << BITS), np.int32)
+        for batch in batches:
+            for label, row in zip(batch.column("label").to_pylist(), batch.column("features"), strict=True):
+                counts[label][np.frombuffer(row.as_buffer(), "<i4")] += 1
+        found = np.flatnonzero(counts.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(a.astype(np.int32)) for a in (found, *counts[:, found])], names=["ngram", "clean", "toxic"])
+
+    summed = rows.mapInArrow(count, "ngram int, clean int, toxic int").groupBy("ngram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    table = summed.toArrow()
+    counts = np.zeros((2, 1 << BITS))
+    for label, name in enumerate(("clean", "toxic")):
+        counts[label, table.column("ngram").to_numpy()] = table.column(name).to_numpy()
+    sizes = dict(rows.groupBy("label").count().collect())
+    selected, ratio = choose_ngrams(counts, sizes.get(0, 0), sizes.get(1, 0))
+    telling = documents.sparkSession.sparkContext.broadcast(selected)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            whole = (np.frombuffer(row.as_buffer(), "<i4") for row in batch.column("features"))
+            kept = pa.array([row[telling.value[row]].tobytes() for row in whole], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("label"), kept], names=["label", "features"])
+
+    sampled = rows.mapInArrow(keep, "label int, features binary").toArrow()
+    found = [np.frombuffer(f, "<i4") for f in sampled.column("features").to_pylist()]
+    return fit(found, sampled.column("label").to_numpy().astype(np.float64), selected, ratio)
 
 
 def score_toxicity(df: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:

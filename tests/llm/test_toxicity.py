@@ -1,9 +1,8 @@
 """The toxicity classifier: accuracy on documents it has not seen, and odd texts."""
 
-import numpy as np
 from pyspark.sql import functions as F
 
-from kestrel.llm.toxicity import fit, score_toxicity, train
+from kestrel.llm.toxicity import score_toxicity, train
 from kestrel.sources import read_table
 
 
@@ -27,6 +26,8 @@ def test_odd_texts_and_columns(spark):
     assert scores[2] > 0.5 > scores[3] and all(0 <= s <= 1 for s in scores)
 
 
-def test_one_class_or_none():
-    assert fit([np.array([1, 2])], np.array([0.0])).score(np.array([1])) < 0.5
-    assert fit([], np.zeros(0)).score(np.zeros(0, np.int64)) == 0.5
+def test_one_class_or_none(spark):
+    documents = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id bigint, text string")
+    clean = spark.createDataFrame([(1, 0), (2, 0)], "doc_id bigint, toxic int")
+    assert all(r.toxicity < 0.5 for r in score_toxicity(documents, train(documents, clean)).collect())
+    assert [r.toxicity for r in score_toxicity(documents, train(documents, clean.limit(0))).collect()] == [0.5, 0.5]
