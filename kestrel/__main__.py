@@ -71,7 +71,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"kestrel {args.job}").getOrCreate()
     result = jobs[args.job](spark, args.tables_dir, **params)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     return 0

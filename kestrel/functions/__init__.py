@@ -12,6 +12,7 @@ from kestrel.functions.text import (
 from kestrel.functions.values import (
     checked_bigint,
     epoch_seconds_to_utc,
+    is_epoch_text,
     is_decimal_text,
     is_integer_text,
     month_start,
@@ -27,6 +28,7 @@ __all__ = [
     "ascii_only",
     "checked_bigint",
     "epoch_seconds_to_utc",
+    "is_epoch_text",
     "is_decimal_text",
     "is_integer_text",
     "month_start",

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 MICROS_PER_DAY = 86_400_000_000
+#: Timestamps count microseconds in 64 bits.
+MOST_SECONDS = (1 << 63) // 1_000_000 - 1
 
 
 def _col(c: Column | str) -> Column:
@@ -68,10 +70,17 @@ def yyyymmdd_to_date(text: Column | str) -> Column:
     )
 
 
+def is_epoch_text(text: Column | str) -> Column:
+    """True when ``text`` is an integer count of seconds that a timestamp can hold."""
+    return is_integer_text(text) & _col(text).try_cast("bigint").between(-MOST_SECONDS, MOST_SECONDS)
+
+
 def epoch_seconds_to_utc(seconds: Column | str) -> Column:
     """Epoch seconds as a ``TIMESTAMP_NTZ`` holding the UTC wall-clock time (no session zone)."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return epoch + F.make_dt_interval(secs=_col(seconds).cast("decimal(20,0)"))
+    s = _col(seconds)
+    days = F.floor(s / F.lit(86_400)).cast("int")
+    return epoch + F.make_dt_interval(days=days, secs=F.pmod(s, F.lit(86_400)).cast("decimal(18,6)"))
 
 
 def utc_timestamp_literal(df: DataFrame, name: str, text: str) -> Column:

@@ -64,13 +64,13 @@ class RatingModel:
                 table.unpersist()
 
     def save(self, path: str) -> None:
-        self.item_bias.write.mode("overwrite").parquet(f"{path}/item_bias")
+        self.item_bias.write.parquet(f"{path}/item_bias")
         if self.user_bias is not None:
-            self.user_bias.write.mode("overwrite").parquet(f"{path}/user_bias")
+            self.user_bias.write.parquet(f"{path}/user_bias")
         if self.factors is not None:
             self.factors.write().overwrite().save(f"{path}/factors")
         spark = self.item_bias.sparkSession
-        spark.createDataFrame([(self.kind, self.mu)], "kind string, mu double").write.mode("overwrite").parquet(
+        spark.createDataFrame([(self.kind, self.mu)], "kind string, mu double").write.parquet(
             f"{path}/meta"
         )
 

@@ -35,10 +35,8 @@ def _slim(ratings: DataFrame) -> DataFrame:
     return rated(ratings).select("user_id", "item_id", "rating")
 
 
-# A user with more rated rows than this has their items split into blocks for the self-join.
-HEAVY_USER_ROWS = 2000
-# The list of heavy users is broadcast only up to this many users, else joined by a shuffle.
-MAX_BROADCAST_USERS = 100_000
+# Items of a user are split into blocks of about so many rated rows for the self-join.
+BLOCK_ROWS = 2000
 
 
 def _side_columns(rows: DataFrame, tag: str) -> list[Column]:
@@ -46,49 +44,31 @@ def _side_columns(rows: DataFrame, tag: str) -> list[Column]:
     return [F.col("item_id").alias(f"item_{tag}"), *[F.col(c).alias(f"{c}_{tag}") for c in payload]]
 
 
-def pairs_within_users(ratings: DataFrame, rows: DataFrame, block_rows: int = HEAVY_USER_ROWS) -> DataFrame:
+def pairs_within_users(ratings: DataFrame, rows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Self-join of ``rows`` (``user_id, item_id, *payload``) on the user, keeping item_a < item_b.
 
     Output: ``user_id, item_a, *payload_a, item_b, *payload_b``. A user's pairs are quadratic in
-    their number of rows, so users with more than ``block_rows`` rated rows in ``ratings`` are
-    split: their items are hashed into B blocks, every row is sent to the B block pairs it can
-    take part in, and the join key becomes (user, block i, block j), so one task forms at most
-    about ``block_rows`` squared pairs however heavy the user. Other users join on the user alone.
+    their number of rows, so the items of each user are hashed into one block for every
+    ``block_rows`` rated rows in ``ratings``. Every row is sent to the block pairs it can take part
+    in and the join key is (user, block i, block j), so one task forms at most about ``block_rows``
+    squared pairs however heavy the user. Most users have a single block.
     """
-    counts = rated(ratings).groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    heavy = counts.where(F.col("n") > F.lit(block_rows)).select(
-        "user_id", F.ceil(F.col("n") / F.lit(block_rows)).cast("int").alias("blocks")
-    )
-    heavy_users = heavy.count()
-
-    def self_join(light: DataFrame) -> DataFrame:
-        a = light.select("user_id", *_side_columns(light, "a"))
-        b = light.select("user_id", *_side_columns(light, "b"))
-        return a.join(b.hint("merge"), "user_id").where(F.col("item_a") < F.col("item_b"))
-
-    if heavy_users == 0:
-        return self_join(rows)
-    heavy = materialize(heavy, "heavy-users")
-    tag = F.broadcast(heavy) if heavy_users <= MAX_BROADCAST_USERS else heavy
-    tagged = rows.join(tag, "user_id", "left")
-    light_pairs = self_join(tagged.where(F.col("blocks").isNull()).drop("blocks"))
-    split = tagged.where(F.col("blocks").isNotNull()).withColumn(
-        "block", F.pmod(F.xxhash64("item_id"), F.col("blocks")).cast("int")
+    blocks = materialize(
+        rated(ratings).groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("blocks")),
+        "user-blocks",
     )
+    split = rows.join(blocks, "user_id").withColumn("block", F.pmod(F.xxhash64("item_id"), F.col("blocks")).cast("int"))
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     left = split.select("user_id", *_side_columns(split, "a"), F.col("block").alias("i"), every_block.alias("j"))
     right = split.select("user_id", *_side_columns(split, "b"), every_block.alias("i"), F.col("block").alias("j"))
-    heavy_pairs = (
-        left.join(right, ["user_id", "i", "j"]).where(F.col("item_a") < F.col("item_b")).drop("i", "j")
-    )
-    return light_pairs.unionByName(heavy_pairs)
+    return left.join(right.hint("merge"), ["user_id", "i", "j"]).where(F.col("item_a") < F.col("item_b")).drop("i", "j")
 
 
-def co_rating_pairs(ratings: DataFrame, block_rows: int = HEAVY_USER_ROWS) -> DataFrame:
+def co_rating_pairs(ratings: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``user_id, item_a, item_b, rating_a, rating_b`` for every co-rating with item_a < item_b.
 
-    The join is always shuffled on the user (never a broadcast of the fact table), and heavy
-    users are split into item blocks, see :func:`pairs_within_users`.
+    The join is always shuffled (never a broadcast of the fact table) on the user and blocks of
+    their items, see :func:`pairs_within_users`.
     """
     pairs = pairs_within_users(ratings, _slim(ratings), block_rows)
     return pairs.select("user_id", "item_a", "item_b", "rating_a", "rating_b")
@@ -129,7 +109,7 @@ def _side(moments: DataFrame, item: str, tag: str) -> DataFrame:
     )
 
 
-def item_similarity(ratings: DataFrame, block_rows: int = HEAVY_USER_ROWS) -> DataFrame:
+def item_similarity(ratings: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``item_a, item_b, score, strength`` for every pair of items with a common rater.
 
     Joins per-(user, item) moments (:func:`rating_moments`) with :func:`pairs_within_users`: a

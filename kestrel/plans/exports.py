@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kestrel.functions import is_decimal_text, is_integer_text
 from kestrel.operators import similarity as sim_ops
 from kestrel.operators.common import attach_names
-from kestrel.session import derived_path, materialize
+from kestrel.session import result_path, materialize
 from kestrel.sources import drop_header, read_table
 from kestrel.sources.catalogue import catalogue_lines, parse_item_pipe_lines, parse_movies_csv_lines
 from kestrel.sources.exports import (
@@ -72,17 +72,17 @@ def load_rating_exports(
     Writes the typed table, the rejected lines (with path and raw text) and the accepted and
     rejected line counts per path, logs the totals, and returns the typed table read back.
     """
-    ratings_target = ratings_path or derived_path(spark, "export_ratings", tables_dir)
-    rejects_target = rejects_path or derived_path(spark, "export_rejects", tables_dir)
-    counts_target = derived_path(spark, "export_counts", tables_dir)
+    ratings_target = ratings_path or result_path(spark, "export_ratings", tables_dir)
+    rejects_target = rejects_path or result_path(spark, "export_rejects", tables_dir)
+    counts_target = result_path(spark, "export_counts", tables_dir)
     parsed = parse_rating_exports(_files(spark, tables_dir))
     parsed = parsed.withColumn("accepted", F.col("reason").isNull())
-    stage_path = derived_path(spark, "export_lines_parsed", tables_dir)
-    parsed.write.mode("overwrite").parquet(stage_path)
+    stage_path = result_path(spark, "export_lines_parsed", tables_dir)
+    parsed.write.parquet(stage_path)
     stage = spark.read.parquet(stage_path)
-    _valid_rows(stage.where(F.col("accepted"))).write.mode("overwrite").parquet(ratings_target)
-    _rejects(stage.where(~F.col("accepted"))).write.mode("overwrite").parquet(rejects_target)
-    export_counts(stage).write.mode("overwrite").parquet(counts_target)
+    _valid_rows(stage.where(F.col("accepted"))).write.parquet(ratings_target)
+    _rejects(stage.where(~F.col("accepted"))).write.parquet(rejects_target)
+    export_counts(stage).write.parquet(counts_target)
     totals = spark.read.parquet(counts_target).agg(F.sum("accepted"), F.sum("rejected"), F.count(F.lit(1))).first()
     log.info("rating exports: %s accepted, %s rejected lines in %s files (per file: %s)",
              totals[0], totals[1], totals[2], counts_target)
@@ -159,8 +159,8 @@ def rating_histogram_job(spark: SparkSession, tables_dir: str, report_path: str
         F.coalesce(F.sum(F.when(F.col("counted"), F.col("n"))), F.lit(0)).alias("counted_lines"),
         F.coalesce(F.sum(F.when(~F.col("counted"), F.col("n"))), F.lit(0)).alias("skipped_lines"),
     )
-    target = report_path or derived_path(spark, "rating_histogram_job", tables_dir, "report")
-    report.write.mode("overwrite").parquet(target)
+    target = report_path or result_path(spark, "rating_histogram_job", tables_dir, "report")
+    report.write.parquet(target)
     row = spark.read.parquet(target).first()
     log.info("rating histogram: %d lines counted, %d skipped", row["counted_lines"], row["skipped_lines"])
     return histogram.where(F.col("counted")).select("rating", "n").orderBy("rating")
@@ -240,12 +240,12 @@ def _similar_movies(
 ) -> DataFrame:
     parsed = _export_ratings(files, layout).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        parsed.where(F.col("reason").isNotNull()).select("path", "line", "reason").write.mode("overwrite").parquet(
-            derived_path(spark, name, tables_dir, "rejects")
+        parsed.where(F.col("reason").isNotNull()).select("path", "line", "reason").write.parquet(
+            result_path(spark, name, tables_dir, "rejects")
         )
         ratings = parsed.where(F.col("reason").isNull()).select("user_id", "item_id", "rating")
-        similarity_path = derived_path(spark, name, tables_dir, "similarity")
-        sim_ops.item_similarity(ratings).sortWithinPartitions("item_a", "item_b").write.mode("overwrite").parquet(
+        similarity_path = result_path(spark, name, tables_dir, "similarity")
+        sim_ops.item_similarity(ratings).sortWithinPartitions("item_a", "item_b").write.parquet(
             similarity_path
         )
     finally:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import graph as ops
 from kestrel.operators.common import lookup_names
-from kestrel.session import derived_path
+from kestrel.session import result_path
 from kestrel.sources import parse_adjacency_lines, parse_name_lines, read_table
 
 # Search endpoints used when a job is run without arguments.
@@ -42,8 +42,8 @@ FROM (SELECT {_TOKENS} AS t FROM graph_lines) WHERE len(t) > 0
 
 def load_adjacency(spark: SparkSession, tables_dir: str, adjacency_path: str | None = None) -> DataFrame:
     """Parse adjacency lines into typed rows (failing on a non-integer token) and write them."""
-    target = adjacency_path or derived_path(spark, "adjacency", tables_dir)
-    adjacency(spark, tables_dir).write.mode("overwrite").parquet(target)
+    target = adjacency_path or result_path(spark, "adjacency", tables_dir)
+    adjacency(spark, tables_dir).write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -56,8 +56,8 @@ FROM name_lines
 
 def load_character_names(spark: SparkSession, tables_dir: str, names_path: str | None = None) -> DataFrame:
     """Parse name lines into typed rows (failing on a malformed id) and write them."""
-    target = names_path or derived_path(spark, "vertex_names", tables_dir)
-    names(spark, tables_dir).write.mode("overwrite").parquet(target)
+    target = names_path or result_path(spark, "vertex_names", tables_dir)
+    names(spark, tables_dir).write.parquet(target)
     return spark.read.parquet(target)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import approx, common
 from kestrel.operators import ratings as ops
-from kestrel.session import derived_path, path_exists, staged
+from kestrel.session import derived_path, path_exists, result_path, staged
 from kestrel.sources import read_table
 
 log = logging.getLogger(__name__)
@@ -215,19 +215,13 @@ SELECT CAST(date_trunc('month', rated_at) AS DATE) AS month, count(*) AS n FROM
 def archive_ratings_by_month(spark: SparkSession, tables_dir: str, archive_path: str | None = None) -> DataFrame:
     """Write every delivered row under the UTC month of its rating; report rows per month.
 
-    Months present in the input replace the same months in the archive (dynamic partition
-    overwrite), so a rerun leaves identical content. Rows are sorted by month inside each task
-    before writing, so a task keeps one open file at a time.
+    Every run writes an archive of its own, which holds the given rows and no others. Rows are
+    gathered by month before writing, in parts of even size, so a month has few files and a large
+    month several.
     """
-    target = archive_path or derived_path(spark, "ratings_by_month", tables_dir)
+    target = archive_path or result_path(spark, "ratings_by_month", tables_dir)
     months = ops.ratings_by_month(_ratings(spark, tables_dir))
-    (
-        months.sortWithinPartitions("month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(target)
-    )
+    months.hint("rebalance", "month").write.partitionBy("month").parquet(target)
     written = spark.read.parquet(target)
     return written.groupBy(F.col("month").cast("date").alias("month")).agg(F.count(F.lit(1)).alias("n"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import summaries as ops
-from kestrel.session import derived_path
+from kestrel.session import result_path
 from kestrel.sources import read_table
 
 # Amount rounded to cents, half away from zero, from its shortest decimal text (DuckDB form).
@@ -196,10 +196,10 @@ def clean_observations(
     Returns the cleaned table read back from where it was written.
     """
     obs = _observations(spark, tables_dir)
-    clean_target = clean_path or derived_path(spark, "observations_clean", tables_dir)
-    quarantine_target = quarantine_path or derived_path(spark, "observations_missing", tables_dir)
-    ops.missing_observations(obs).write.mode("overwrite").parquet(quarantine_target)
-    ops.clean_observations(obs).write.mode("overwrite").parquet(clean_target)
+    clean_target = clean_path or result_path(spark, "observations_clean", tables_dir)
+    quarantine_target = quarantine_path or result_path(spark, "observations_missing", tables_dir)
+    ops.missing_observations(obs).write.parquet(quarantine_target)
+    ops.clean_observations(obs).write.parquet(clean_target)
     return spark.read.parquet(clean_target)
 
 

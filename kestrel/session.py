@@ -77,6 +77,11 @@ def derived_path(spark: SparkSession, name: str, source: str, *parts: str) -> st
     return output_path(spark, name, source_tag(source), *parts)
 
 
+def result_path(spark: SparkSession, name: str, source: str, *parts: str) -> str:
+    """A fresh folder for one run's results, so earlier results of the same job stay readable."""
+    return derived_path(spark, name, source, f"run-{uuid.uuid4().hex}", *parts)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the checkpoint folder for one run's staging data."""
     return f"{checkpoint_dir(spark).rstrip('/')}/kestrel-{name}-{uuid.uuid4().hex}"

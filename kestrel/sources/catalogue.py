@@ -30,7 +30,7 @@ def parse_movies_csv_lines(lines: DataFrame) -> DataFrame:
         "path", F.from_csv(F.col("line"), _CSV_FIELDS, _CSV_OPTIONS).alias("r")
     )
     return rows.select(
-        "path", checked_bigint(F.col("r.f1"), "movie id").alias("item_id"), F.col("r.f2").alias("title")
+        "path", checked_bigint(F.col("r.f1"), "movie id").alias("item_id"), F.coalesce("r.f2", F.lit("")).alias("title")
     )
 
 

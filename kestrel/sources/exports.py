@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kestrel.functions import (
     epoch_seconds_to_utc,
     is_decimal_text,
+    is_epoch_text,
     is_integer_text,
     split_literal,
     strip_whitespace,
@@ -76,7 +77,7 @@ def rating_export_fields(
     if match_paths:
         lines = lines.where(export_path_filter(layout))
     if layout == "csv":
-        text = F.regexp_replace("line", "\r$", "")
+        text = F.regexp_replace("line", r"\r\z", "")
         is_header = text == F.lit(RATING_CSV_HEADER)
         fields = split_literal(text, ",")
     else:
@@ -89,12 +90,13 @@ def rating_export_fields(
 def reject_reason(fields: Column, line: Column) -> Column:
     """Why an export line is rejected, or NULL when it is a valid rating line."""
     return (
-        F.when(strip_whitespace(F.regexp_replace(line, "\r$", "")) == F.lit(""), F.lit("empty line"))
+        F.when(strip_whitespace(F.regexp_replace(line, r"\r\z", "")) == F.lit(""), F.lit("empty line"))
         .when(F.size(fields) < 4, F.lit("fewer than four fields"))
         .when(~is_integer_text(_field(fields, 0)), F.lit("user id is not an integer"))
         .when(~is_integer_text(_field(fields, 1)), F.lit("item id is not an integer"))
         .when(~is_decimal_text(_field(fields, 2)), F.lit("rating is not a decimal number"))
         .when(~is_integer_text(_field(fields, 3)), F.lit("timestamp is not an integer"))
+        .when(~is_epoch_text(_field(fields, 3)), F.lit("timestamp is out of range"))
     )
 
 

@@ -42,7 +42,7 @@ def read_people(spark: SparkSession, path: str) -> DataFrame:
         checked_bigint(F.col("_c0"), "person id").alias("person_id"),
         F.col("_c1").alias("name"),
         _checked_int(F.col("_c2"), "age").alias("age"),
-        _checked_int(F.regexp_replace("_c3", "\r$", ""), "friend count").alias("num_friends"),
+        _checked_int(F.regexp_replace("_c3", r"\r\z", ""), "friend count").alias("num_friends"),
     )
 
 
@@ -51,7 +51,7 @@ def read_purchases(spark: SparkSession, path: str) -> DataFrame:
     raw = _require(_raw(spark, path), 3, "purchases")
     return raw.select(
         checked_bigint(F.col("_c0"), "customer id").alias("customer_id"),
-        _checked_decimal(F.regexp_replace("_c2", "\r$", ""), "amount").alias("amount"),
+        _checked_decimal(F.regexp_replace("_c2", r"\r\z", ""), "amount").alias("amount"),
     )
 
 
@@ -61,5 +61,5 @@ def read_observations(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(
         F.col("_c0").alias("station_id"),
         F.col("_c2").alias("element"),
-        _checked_int(F.regexp_replace("_c3", "\r$", ""), "reading").alias("reading"),
+        _checked_int(F.regexp_replace("_c3", r"\r\z", ""), "reading").alias("reading"),
     )
