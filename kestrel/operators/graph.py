@@ -211,6 +211,28 @@ def degrees_of_separation(edges: DataFrame, source: int, target: int, max_depth:
     return degrees_of_separation_batch(edges, [(source, target)], max_depth)
 
 
+def connection_chain(edges: DataFrame, names: DataFrame, source: int, target: int, max_depth: int = 10) -> DataFrame:
+    """``step, vertex_id, name``: the shortest directed path from ``source`` to ``target``.
+
+    Of several, the one with the smaller vertex id where they first differ; no rows when there is
+    none within ``max_depth``. The search runs backwards from the target. The distances it leaves
+    behind lead the way from the source, one vertex a step.
+    """
+    spark = edges.sparkSession
+    edges = materialize(edges.distinct(), "chain-edges")
+    backwards = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    pair = spark.range(1).select(F.lit(target).cast("bigint").alias("source"), F.lit(source).cast("bigint").alias("target"))
+    reached = _search(backwards, pair, max_depth, targets=pair, targets_bounded=True, wanted_pairs=1).select("v", "distance")
+    start = reached.where(F.col("v") == source).first()
+    chain = [source] if start else []
+    for left in range(start["distance"] - 1 if start else -1, -1, -1):
+        onward = edges.where(F.col("src") == chain[-1]).join(reached.where(F.col("distance") == left), F.col("dst") == F.col("v"))
+        chain.append(onward.agg(F.min("v")).first()[0])
+    steps = spark.createDataFrame(list(enumerate(chain)), "step int, vertex_id bigint")
+    named = names.where(F.col("vertex_id").isin(chain)).groupBy("vertex_id").agg(F.min("name").alias("name"))
+    return steps.join(named, "vertex_id", "left").select("step", "vertex_id", "name").orderBy("step")
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     e = edges.where(F.col("src") != F.col("dst"))
     both = e.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
@@ -221,7 +243,8 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 def _large_star(e: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the smallest vertex of u's closed neighbourhood."""
-    m = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    # Written first: only then can adaptive execution split the edges of a hub in the join.
+    m = materialize(e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "star-centres")
     joined = e.join(m, "u").where(F.col("v") > F.col("u"))
     out = joined.select(F.col("v").alias("u"), F.col("m").alias("v"))
     return out.unionByName(out.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions import utc_timestamp_literal
+from kestrel.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -82,8 +83,12 @@ def item_means(train: DataFrame) -> DataFrame:
 def fit_biases(train: DataFrame, item_reg: float = 25.0, user_reg: float = 10.0) -> tuple[float, DataFrame, DataFrame]:
     """Global mean with shrunken item and user offsets (two passes of grouped means)."""
     mu = train.agg(F.avg("rating")).first()[0] or 0.0
-    item_bias = train.groupBy("item_id").agg(
-        (F.sum(F.col("rating") - F.lit(mu)) / (F.count(F.lit(1)) + F.lit(item_reg))).alias("b_i")
+    # Written first: only then can adaptive execution split a popular item's ratings in the join.
+    item_bias = materialize(
+        train.groupBy("item_id").agg(
+            (F.sum(F.col("rating") - F.lit(mu)) / (F.count(F.lit(1)) + F.lit(item_reg))).alias("b_i")
+        ),
+        "item-biases",
     )
     user_bias = (
         train.join(item_bias, "item_id")

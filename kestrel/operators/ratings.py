@@ -7,7 +7,7 @@ other row counts, repeated deliveries and re-ratings included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import month_start, utc_date
@@ -196,3 +196,20 @@ def top_items_by_genre_per_year(ratings: DataFrame, titles: DataFrame, k: int =
     )
     return ranked.select("genre", "year", F.col("rank").cast("int"), "item_id", "title", "n")
 
+
+def rating_events(ratings: DataFrame) -> DataFrame:
+    """The rated rows that count: of one user, item and ``rated_at``, the row received last, then the
+    higher rating. Applying it again, or to parts first and then to their union, changes nothing."""
+    last = F.max(F.struct("received_at", "rating")).alias("last")
+    events = rated(ratings).groupBy("user_id", "item_id", "rated_at").agg(last)
+    return events.select("user_id", "item_id", "last.rating", "rated_at", "last.received_at")
+
+
+def rating_periods(events: DataFrame) -> DataFrame:
+    """``user_id, item_id, rating, valid_from, valid_to`` from :func:`rating_events`: a period starts
+    where the rating changes and lasts until the next one, the current one without an end."""
+    by_time = Window.partitionBy("user_id", "item_id").orderBy("rated_at")
+    changed = events.withColumn("before", F.lag("rating").over(by_time)).where(~F.col("before").eqNullSafe(F.col("rating")))
+    return changed.select(
+        "user_id", "item_id", "rating", F.col("rated_at").alias("valid_from"), F.lead("rated_at").over(by_time).alias("valid_to")
+    )

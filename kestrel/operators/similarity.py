@@ -306,17 +306,32 @@ def similar_items_batch(
 ) -> DataFrame:
     """``query_item_id, rank, item_id, title, score, strength``: top-k similar items for many
     query items in one anchored join, sharing a single pass over the ratings."""
-    sims = similarity_to_items(ratings, item_ids).where(
-        (F.col("score") > F.lit(min_score)) & (F.col("strength") > F.lit(min_strength))
-    )
-    ranked = top_k_per_group(
-        sims.withColumnRenamed("anchor_id", "query_item_id"),
-        ["query_item_id"],
-        [F.col("score").desc(), F.col("strength").desc(), F.col("item_id").asc()],
-        k,
-    )
-    named = _with_titles(ranked, titles)
-    return named.select(
-        "query_item_id", F.col("rank").cast("int"), "item_id", "title", "score", "strength"
-    )
+    sims = similarity_to_items(ratings, item_ids).withColumnRenamed("anchor_id", "query_item_id")
+    return rank_for_each(sims, titles, min_score, min_strength, k)
+
+
+def rank_for_each(sims: DataFrame, titles: DataFrame | None, min_score: float, min_strength: int, k: int) -> DataFrame:
+    """The top k of ``query_item_id, item_id, score, strength`` for each query item, with titles."""
+    passing = sims.where((F.col("score") > F.lit(min_score)) & (F.col("strength") > F.lit(min_strength)))
+    order = [F.col("score").desc(), F.col("strength").desc(), F.col("item_id").asc()]
+    named = _with_titles(top_k_per_group(passing, ["query_item_id"], order, k), titles)
+    return named.select("query_item_id", F.col("rank").cast("int"), "item_id", "title", "score", "strength")
+
+
+def user_similarity(ratings: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``user_a, user_b, score, strength`` for every pair of users who rated a common item.
+
+    :func:`item_similarity` with users and items exchanged, so the raters of a popular item are
+    split into blocks.
+    """
+    exchanged = ratings.select(F.col("user_id").alias("item_id"), F.col("item_id").alias("user_id"), "rating")
+    return item_similarity(exchanged, block_rows).withColumnsRenamed({"item_a": "user_a", "item_b": "user_b"})
+
 
+def both_orientations(similarity: DataFrame) -> DataFrame:
+    """``query_item_id, item_id, score, strength``: each pair once from either side, for lookups."""
+    sides = [
+        similarity.select(F.col(a).alias("query_item_id"), F.col(b).alias("item_id"), "score", "strength")
+        for a, b in (("item_a", "item_b"), ("item_b", "item_a"))
+    ]
+    return sides[0].unionByName(sides[1])

@@ -11,7 +11,7 @@ reading.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import month_start, strip_whitespace, to_cents, yyyymmdd_to_date
@@ -237,3 +237,17 @@ def station_monthly_normals(observations: DataFrame) -> DataFrame:
         F.avg(tmax).alias("mean_tmax"),
     )
 
+
+def customer_retention(purchases: DataFrame) -> DataFrame:
+    """``cohort_month, months_since, customers, cohort_size, retention``.
+
+    A cohort is the customers whose first purchase fell in one UTC month; refunds and missing
+    amounts are no purchases. Each customer is reduced to the set of their months in one shuffle.
+    """
+    bought = purchases.where(F.col("amount") >= 0).select("customer_id", month_start(purchases, "purchased_at").alias("month"))
+    active = bought.groupBy("customer_id").agg(F.collect_set("month").alias("months"))
+    months = active.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    counts = months.groupBy("cohort_month", since).agg(F.count(F.lit(1)).alias("customers"))
+    first = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", first).withColumn("retention", F.col("customers") / F.col("cohort_size"))

@@ -128,3 +128,16 @@ def approx_top_words(lines: DataFrame, k: int = 30) -> DataFrame:
     counts = nonempty_words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n_estimate"))
     order = [F.col("n_estimate").desc(), F.col("word").asc()]
     return counts.orderBy(*order).limit(k).orderBy(*order)
+
+
+def search_index(lines: DataFrame) -> DataFrame:
+    """``word, book_id, n, line_nos``: where each non-empty word token stands, lines ascending.
+
+    Occurrences are counted by line first, so a list holds each line once and is never longer than
+    its book.
+    """
+    words = lines.select("book_id", "line_no", F.explode(word_tokens("line")).alias("word")).where(F.col("word") != "")
+    by_line = words.groupBy("word", "book_id", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    return by_line.groupBy("word", "book_id").agg(
+        F.sum("n").alias("n"), F.array_sort(F.collect_list("line_no")).alias("line_nos")
+    )

@@ -199,3 +199,13 @@ def graph_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     one-way entries, unnamed and multi-named vertices."""
     return ops.graph_quality_report(adjacency(spark, tables_dir), names(spark, tables_dir))
 
+
+def connection_chain_job(
+    spark: SparkSession,
+    tables_dir: str,
+    source: int = DEFAULT_SOURCE,
+    target: int = DEFAULT_TARGET,
+    max_depth: int = 10,
+) -> DataFrame:
+    """A shortest chain of co-appearances between two characters, with their names."""
+    return ops.connection_chain(edges(spark, tables_dir), names(spark, tables_dir), source, target, max_depth)

@@ -254,3 +254,32 @@ def top_items_by_genre_per_year(spark: SparkSession, tables_dir: str, k: int = 1
     """The k most-rated items of each genre in each year of rating, with titles."""
     return ops.top_items_by_genre_per_year(_ratings(spark, tables_dir), _titles(spark, tables_dir), k)
 
+
+RATING_HISTORY_SQL = """
+WITH c AS (SELECT * FROM ratings WHERE rating IS NOT NULL QUALIFY row_number() OVER (
+             PARTITION BY user_id, item_id, rated_at ORDER BY received_at DESC, rating DESC) = 1),
+p AS (SELECT * FROM c QUALIFY lag(rating) OVER (PARTITION BY user_id, item_id ORDER BY rated_at) IS DISTINCT FROM rating)
+SELECT user_id, item_id, rating, rated_at AS valid_from,
+       lead(rated_at) OVER (PARTITION BY user_id, item_id ORDER BY rated_at) AS valid_to FROM p
+"""
+
+
+def merge_rating_history(spark: SparkSession, deliveries: DataFrame, path: str, earlier_path: str | None = None) -> DataFrame:
+    """Write the rating history of ``deliveries`` and of the history at ``earlier_path`` to ``path``.
+
+    Beside the periods, the folder keeps the ratings behind them. A late rating can split a period
+    whose later confirmations are not visible in it, so periods are always drawn from these. The
+    earlier history stays as it is.
+    """
+    events = ops.rating_events(deliveries)
+    if earlier_path:
+        events = ops.rating_events(events.unionByName(spark.read.parquet(f"{earlier_path}/events")))
+    events.write.parquet(f"{path}/events")
+    ops.rating_periods(spark.read.parquet(f"{path}/events")).write.parquet(f"{path}/periods")
+    return spark.read.parquet(f"{path}/periods")
+
+
+def rating_history_job(spark: SparkSession, tables_dir: str, earlier_path: str | None = None) -> DataFrame:
+    """The full history of every user's rating of every item, late deliveries fitted in."""
+    target = result_path(spark, "rating_history", tables_dir)
+    return merge_rating_history(spark, _ratings(spark, tables_dir), target, earlier_path)

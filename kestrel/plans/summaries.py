@@ -217,3 +217,19 @@ def station_monthly_normals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean TMIN and TMAX per station and calendar month over all years."""
     return ops.station_monthly_normals(_observations(spark, tables_dir))
 
+
+CUSTOMER_RETENTION_SQL = """
+WITH b AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', purchased_at) AS DATE) AS month
+           FROM purchases WHERE amount >= 0),
+f AS (SELECT customer_id, min(month) AS cohort_month FROM b GROUP BY 1),
+c AS (SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, b.month) AS INTEGER) AS months_since,
+             count(*) AS customers FROM b JOIN f USING (customer_id) GROUP BY 1, 2),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY 1)
+SELECT cohort_month, months_since, customers, cohort_size, customers / cohort_size AS retention
+FROM c JOIN s USING (cohort_month)
+"""
+
+
+def customer_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For customers grouped by the month of their first purchase, how many buy again in each later month."""
+    return ops.customer_retention(_purchases(spark, tables_dir))

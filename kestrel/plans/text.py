@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import text as ops
+from kestrel.session import result_path
 from kestrel.sources import read_table
 
 # Word-token split in DuckDB: runs of characters other than letters, digits and underscore.
@@ -159,3 +160,27 @@ def split_lines(spark: SparkSession, tables_dir: str, sep: str = " ") -> DataFra
 
 READ_LINES_SQL = "SELECT line FROM book_lines"
 
+
+ASCII_WORDS_SQL = f"SELECT {_ASCII} AS word, n FROM ({WORD_FREQUENCIES_SQL}) WHERE {_ASCII} <> ''"
+
+
+def ascii_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole vocabulary with counts, each word shown in ASCII; words that look alike stay apart."""
+    return ops.ascii_words(ops.word_frequencies(_lines(spark, tables_dir)))
+
+
+BOOK_SEARCH_INDEX_SQL = f"""
+SELECT word, book_id, count(*) AS n, list_sort(list(DISTINCT line_no)) AS line_nos
+FROM (SELECT book_id, line_no, unnest({_WORDS}) AS word FROM book_lines) WHERE word <> '' GROUP BY word, book_id
+"""
+
+
+def book_search_index(spark: SparkSession, tables_dir: str, index_path: str | None = None) -> DataFrame:
+    """Write an index from each word to the books and lines that contain it, and return it.
+
+    Files hold ranges of words, so a lookup by word skips all others.
+    """
+    target = index_path or result_path(spark, "book_search_index", tables_dir)
+    index = ops.search_index(_lines(spark, tables_dir)).repartitionByRange("word", "book_id")
+    index.sortWithinPartitions("word", "book_id").write.parquet(target)
+    return spark.read.parquet(target)

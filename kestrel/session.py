@@ -101,3 +101,17 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def publish(df: DataFrame, path: str) -> None:
+    """Write ``df`` into a fresh folder and then rename it to ``path``, so readers see all or nothing.
+
+    When another run has published ``path`` in the meantime, that one stays.
+    """
+    spark = df.sparkSession
+    written = f"{path}-{uuid.uuid4().hex}"
+    df.write.parquet(written)
+    if not path_exists(spark, path):
+        jvm = spark.sparkContext._jvm
+        source, target = jvm.org.apache.hadoop.fs.Path(written), jvm.org.apache.hadoop.fs.Path(path)
+        source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target)
