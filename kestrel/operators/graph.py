@@ -134,6 +134,11 @@ def _search(
                 break
             found += newly_found
             visited = visited.unionByName(frontier)
+            if newly_found and found < wanted:
+                # Sources with all targets reached are done; only the others go on.
+                pairs = targets.select("source", F.col("target").alias("v"))
+                unfinished = pairs.join(visited.select("source", "v"), ["source", "v"], "left_anti").select("source")
+                frontier = frontier.join(unfinished, "source", "left_semi")
         return visited
     finally:
         prepared.unpersist()

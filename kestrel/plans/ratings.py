@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import approx, common
 from kestrel.operators import ratings as ops
-from kestrel.session import derived_path, path_exists, result_path, staged
+from kestrel.session import result_path
 from kestrel.sources import read_table
 
 log = logging.getLogger(__name__)
@@ -164,46 +164,23 @@ SELECT user_id, item_id, rating, rated_at, received_at FROM (
   FROM ratings WHERE rating IS NOT NULL) WHERE rn = 1
 """
 
-LATEST_BUCKETS = 64
-
-
-def merge_latest_ratings(
-    spark: SparkSession, updates: DataFrame, target_path: str, buckets: int = LATEST_BUCKETS
-) -> DataFrame:
+def merge_latest_ratings(spark: SparkSession, updates: DataFrame, target_path: str) -> DataFrame:
     """Merge delivered ratings into the keyed table at ``target_path`` and return the table.
 
-    The table holds each (user, item)'s current row and is partitioned by a hash bucket of the
-    user, so a merge rewrites only the buckets its updates touch (dynamic partition overwrite).
-    The merged buckets are written under the checkpoint folder first, so the job never reads and
-    overwrites the same files in one plan. Merging is idempotent: re-running it, or merging the
-    same rows split into ordered batches, gives the same table.
+    The current rows among the updates are added to the folder, and reading it takes the current row
+    of each user and item. Nothing written is replaced: a merge costs no more than its updates, one
+    that stopped halfway can be repeated, and the order of merges does not matter.
     """
-    fresh = ops.latest_ratings(updates).withColumn(
-        "bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
-    )
-    if path_exists(spark, target_path):
-        touched = fresh.select("bucket").distinct()
-        current = spark.read.parquet(target_path).join(F.broadcast(touched), "bucket", "left_semi")
-        combined = current.select(*fresh.columns).unionByName(fresh)
-        merged = ops.latest_ratings(combined).withColumn(
-            "bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
-        )
-    else:
-        merged = fresh
-    with staged(merged, "latest-merge") as ready:
-        (
-            ready.sortWithinPartitions("bucket", "user_id", "item_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(target_path)
-        )
-    return spark.read.parquet(target_path).select("user_id", "item_id", "rating", "rated_at", "received_at")
+    ops.latest_ratings(updates).write.mode("append").parquet(target_path)
+    return ops.latest_ratings(spark.read.parquet(target_path)).select(*ops.RATING_COLUMNS)
 
 
 def upsert_latest_ratings(spark: SparkSession, tables_dir: str, target_path: str | None = None) -> DataFrame:
-    """Merge the delivered ratings into the keyed table of each user's current rating per item."""
-    target = target_path or derived_path(spark, "latest_ratings", tables_dir)
+    """Merge the delivered ratings into the keyed table of each user's current rating per item.
+
+    Without ``target_path`` the run starts a table of its own.
+    """
+    target = target_path or result_path(spark, "latest_ratings", tables_dir)
     return merge_latest_ratings(spark, _ratings(spark, tables_dir), target)
 
 
