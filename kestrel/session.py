@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,21 +37,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-@contextmanager
-def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for data needed only inside the ``with`` block: the folder this
-    call created is removed when the block ends."""
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    try:
-        yield spark.read.parquet(path)
-    finally:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
-
-
 def output_root(spark: SparkSession) -> str:
     """Root folder for tables written by the jobs."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
