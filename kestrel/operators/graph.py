@@ -238,64 +238,54 @@ def connection_chain(edges: DataFrame, names: DataFrame, source: int, target: in
     return steps.join(named, "vertex_id", "left").select("step", "vertex_id", "name").orderBy("step")
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    e = edges.where(F.col("src") != F.col("dst"))
-    both = e.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
-        e.select(F.col("dst").alias("u"), F.col("src").alias("v"))
+def _star_centres(e: DataFrame) -> DataFrame:
+    """``w, m, within``: the smallest vertex of each closed neighbourhood, and whether ``w`` is
+    anything but the centre or a leaf of a star around the smallest vertex."""
+    ends = F.explode(F.array(F.struct(F.col("u").alias("w"), F.col("v").alias("x")), F.struct(F.col("v").alias("w"), F.col("u").alias("x"))))
+    smaller = F.count_if(F.col("x") < F.col("w"))
+    return (
+        e.select(ends.alias("end")).select("end.*").groupBy("w")
+        .agg(F.least(F.min("x"), F.col("w")).alias("m"), ((smaller > 1) | ((smaller > 0) & (F.max("x") > F.col("w")))).alias("within"))
     )
-    return both.distinct()
-
-
-def _large_star(e: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of u to the smallest vertex of u's closed neighbourhood."""
-    # Written first: only then can adaptive execution split the edges of a hub in the join.
-    m = materialize(e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "star-centres")
-    joined = e.join(m, "u").where(F.col("v") > F.col("u"))
-    out = joined.select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return out.unionByName(out.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
-    smaller = e.where(F.col("v") < F.col("u"))
-    m = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    joined = smaller.join(m, "u")
-    spokes = joined.where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    centre = m.select("u", F.col("m").alias("v"))
-    out = spokes.unionByName(centre)
-    return out.unionByName(out.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+    m = e.groupBy("u").agg(F.min("v").alias("m"))
+    spokes = e.join(m, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return spokes.unionByName(m.select("u", F.col("m").alias("v"))).distinct()
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None, max_rounds: int = 100) -> DataFrame:
     """``vertex_id, component_id``: the smallest vertex id of each vertex's undirected component.
 
-    Alternates the large-star and small-star operations (Kiveris et al., 2014) until the edge set
-    stops changing; each step is a group-by and a join, and every round is written under the
-    checkpoint folder, which cuts the lineage and gives the next round exact sizes. At the
-    fixed point every component is a star around its smallest vertex. Vertices without edges
-    (given in ``vertices``, column ``vertex_id``) are their own component.
+    Alternates the large-star and small-star operations (Kiveris et al., 2014) until every component
+    is a star around its smallest vertex. Each edge is kept once, from its larger end ``u`` to its
+    smaller end ``v``. Every round is written under the checkpoint folder, which cuts the lineage
+    and gives the next round exact sizes; the table of star centres that a round begins with also
+    tells whether the last one has finished. Vertices without edges (given in ``vertices``, column
+    ``vertex_id``) are their own component.
     """
-    e = materialize(_undirected(edges), "components")
-    size = e.count()
+    proper = edges.where(F.col("src") != F.col("dst"))
+    e = materialize(proper.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct(), "components")
     for _ in range(max_rounds):
         observed = Observation()
-        nxt = materialize(_small_star(_large_star(e)).observe(observed, F.count(F.lit(1)).alias("n")), "components")
-        nxt_size = int(observed.get["n"])
-        # Both edge sets are duplicate-free, so equal sizes and no new edge mean equal sets.
-        unchanged = nxt_size == size and nxt.join(e, ["u", "v"], "left_anti").isEmpty()
-        e, size = nxt, nxt_size
-        if unchanged:
+        # Written first: only then can adaptive execution split the edges of a hub in the join.
+        centres = materialize(_star_centres(e).observe(observed, F.count_if("within").alias("n")), "star-centres")
+        if not observed.get["n"]:
             break
+        # Large star: every larger neighbour of w joins the smallest vertex around w.
+        large = e.join(centres, F.col("v") == F.col("w")).select("u", F.col("m").alias("v")).distinct()
+        e = materialize(_small_star(large), "components")
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    labels = e.groupBy(F.col("u").alias("vertex_id")).agg(F.least(F.min("v"), F.col("u")).alias("component_id"))
-    all_vertices = edges.select(F.col("src").alias("vertex_id")).unionByName(edges.select(F.col("dst").alias("vertex_id")))
+    own = edges.select(F.explode(F.array("src", "dst")).alias("vertex_id"))
     if vertices is not None:
-        all_vertices = all_vertices.unionByName(vertices.select("vertex_id"))
-    all_vertices = all_vertices.distinct()
-    return all_vertices.join(labels, "vertex_id", "left").select(
-        "vertex_id", F.coalesce(F.col("component_id"), F.col("vertex_id")).alias("component_id")
-    )
+        own = own.unionByName(vertices.select("vertex_id"))
+    labels = centres.select(F.col("w").alias("vertex_id"), F.col("m").alias("component_id"))
+    # No vertex is smaller than its component's smallest one, so the label wins over the own id.
+    everything = labels.unionByName(own.withColumn("component_id", F.col("vertex_id")))
+    return everything.groupBy("vertex_id").agg(F.min("component_id").alias("component_id"))
 
 
 GRAPH_QUALITY_METRICS = [
