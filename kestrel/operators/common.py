@@ -75,3 +75,17 @@ def rank_bounded(df: DataFrame, order_cols: Sequence[Column], k: int, rank_col:
     """
     top = df.orderBy(*order_cols).limit(k)
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order_cols)))
+
+
+def number_rows(df: DataFrame, order_cols: Sequence[str | Column], column: str = "place") -> DataFrame:
+    """``df`` with its rows numbered from 1 without gaps by ``order_cols``, which must leave no ties.
+
+    The rows are range-partitioned and numbered inside each partition. Only the partition sizes are
+    summed in one place, so no task sees the whole table.
+    """
+    parts = materialize(df.repartitionByRange(*order_cols).withColumn("part", F.spark_partition_id()), "ranges")
+    sizes = parts.groupBy("part").agg(F.count(F.lit(1)).alias("size"))
+    before = sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"))
+    within = F.row_number().over(Window.partitionBy("part").orderBy(*order_cols))
+    numbered = parts.withColumn("within", within).join(F.broadcast(before), "part")
+    return materialize(numbered.withColumn(column, F.col("before") + F.col("within")).drop("part", "within", "before"), "numbered")

@@ -288,6 +288,49 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, ma
     return everything.groupBy("vertex_id").agg(F.min("component_id").alias("component_id"))
 
 
+def influence(adjacency: DataFrame, damping: float = 0.85, tolerance: float = 1e-5, max_rounds: int = 200) -> DataFrame:
+    """``vertex_id, influence``: the share of time that a random reader of the neighbour lists spends
+    at each vertex (PageRank).
+
+    From a vertex the reader follows one of its listed entries, repeats counted, and with
+    probability 1 - ``damping``, or where nothing is listed, goes to any vertex. All shares sum to 1.
+    Rounds are written under the checkpoint folder and end when no share changes by more than
+    ``tolerance`` of itself.
+    """
+    edges = adjacency_to_edges(adjacency)
+    entries = materialize(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")), "entries")
+    listed = adjacency.select(F.col("vertex_id").alias("v"), F.lit(0).cast("long").alias("out"))
+    listed = listed.unionByName(entries.select(F.col("dst").alias("v"), F.lit(0).cast("long").alias("out")))
+    out = listed.unionByName(entries.select(F.col("src").alias("v"), F.col("n").alias("out"))).groupBy("v").agg(F.sum("out").alias("out"))
+    vertices = materialize(out, "vertices")
+    total, idle = vertices.agg(F.count(F.lit(1)), F.count_if(F.col("out") == 0)).first()
+    if not total:
+        return vertices.select(F.col("v").alias("vertex_id"), F.lit(0.0).alias("influence"))
+    shares = materialize(
+        entries.join(vertices, F.col("src") == F.col("v")).select("src", "dst", (F.col("n") / F.col("out")).alias("share")), "shares"
+    )
+    ranks, idle = vertices.select("v", "out", F.lit(1 / total).alias("p")), idle / total
+    for _ in range(max_rounds):
+        flows = ranks.join(shares, F.col("v") == F.col("src")).select(
+            F.col("dst").alias("v"), F.lit(None).cast("long").alias("out"), F.lit(None).cast("double").alias("p"), (F.col("p") * F.col("share")).alias("flow")
+        )
+        arrived = flows.unionByName(ranks.withColumn("flow", F.lit(0.0))).groupBy("v").agg(
+            F.max("out").alias("out"), F.max("p").alias("old"), F.sum("flow").alias("flow")
+        )
+        p = F.lit((1 - damping) / total + damping * idle / total) + damping * F.col("flow")
+        observed = Observation()
+        stepped = arrived.select("v", "out", "old", p.alias("p")).observe(
+            observed,
+            F.max(F.abs(F.col("p") / F.col("old") - 1)).alias("change"),
+            F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("p"))), F.lit(0.0)).alias("idle"),
+        )
+        ranks = materialize(stepped.select("v", "out", "p"), "influence")
+        idle = observed.get["idle"]
+        if observed.get["change"] <= tolerance:
+            return ranks.select(F.col("v").alias("vertex_id"), F.col("p").alias("influence"))
+    raise RuntimeError(f"influence did not settle in {max_rounds} rounds")
+
+
 GRAPH_QUALITY_METRICS = [
     "lines", "vertices", "bare_lines", "self_loop_entries", "repeated_entries", "one_way_edges",
     "unnamed_vertices", "multi_named_vertices",

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions import utc_timestamp_literal
+from kestrel.operators.common import number_rows
 from kestrel.session import materialize
 
 log = logging.getLogger(__name__)
@@ -34,6 +35,8 @@ class RatingModel:
     item_bias: DataFrame  # item_id, b_i (for item_mean: item_id, item_mean)
     user_bias: DataFrame | None  # user_id, b_u
     factors: ALSModel | None
+    user_numbers: DataFrame | None = None  # user_id, user_no: the factors know users and items
+    item_numbers: DataFrame | None = None  # item_id, item_no  by dense numbers, whatever their ids
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """``user_id, item_id, predicted`` for the given pairs."""
@@ -51,9 +54,10 @@ class RatingModel:
                 )
             )
             if self.kind == "factors":
-                residual = self.factors.transform(scored.select("user_id", "item_id", "raw"))
+                numbered = scored.join(self.user_numbers, "user_id", "left").join(self.item_numbers, "item_id", "left")
+                residual = self.factors.transform(numbered.fillna(-1, ["user_no", "item_no"]))
                 scored = residual.withColumn(
-                    "raw", F.col("raw") + F.coalesce(F.col("prediction").cast("double"), F.lit(0.0))
+                    "raw", F.col("raw") + F.nanvl(F.col("prediction").cast("double"), F.lit(0.0))
                 )
         clipped = F.least(F.greatest(F.col("raw"), F.lit(MIN_RATING)), F.lit(MAX_RATING))
         return scored.select("user_id", "item_id", clipped.alias("predicted"))
@@ -70,6 +74,8 @@ class RatingModel:
             self.user_bias.write.parquet(f"{path}/user_bias")
         if self.factors is not None:
             self.factors.write().overwrite().save(f"{path}/factors")
+            self.user_numbers.write.parquet(f"{path}/user_numbers")
+            self.item_numbers.write.parquet(f"{path}/item_numbers")
         spark = self.item_bias.sparkSession
         spark.createDataFrame([(self.kind, self.mu)], "kind string, mu double").write.parquet(
             f"{path}/meta"
@@ -109,16 +115,20 @@ def fit(train: DataFrame, kind: str, rank: int = 8, reg: float = 0.15, max_iter:
     user_bias = user_bias.persist()
     if kind == "biases":
         return RatingModel(kind, mu, item_bias, user_bias, None)
+    users = number_rows(train.select("user_id").distinct(), ["user_id"], "user_no")
+    items = number_rows(train.select("item_id").distinct(), ["item_id"], "item_no")
     residuals = (
         train.join(item_bias, "item_id")
         .join(user_bias, "user_id")
-        .select("user_id", "item_id", (F.col("rating") - F.lit(mu) - F.col("b_i") - F.col("b_u")).alias("residual"))
+        .join(users, "user_id")
+        .join(items, "item_id")
+        .select("user_no", "item_no", (F.col("rating") - F.lit(mu) - F.col("b_i") - F.col("b_u")).alias("residual"))
     )
     als = ALS(
-        userCol="user_id", itemCol="item_id", ratingCol="residual", rank=rank, regParam=reg,
+        userCol="user_no", itemCol="item_no", ratingCol="residual", rank=rank, regParam=reg,
         maxIter=max_iter, seed=seed, coldStartStrategy="nan", nonnegative=False,
     )
-    return RatingModel(kind, mu, item_bias, user_bias, als.fit(residuals))
+    return RatingModel(kind, mu, item_bias, user_bias, als.fit(residuals), users, items)
 
 
 def rmse(predictions: DataFrame, truth: DataFrame) -> float:
@@ -139,14 +149,16 @@ def known_pairs(rows: DataFrame, train: DataFrame) -> DataFrame:
     )
 
 
-def fit_rating_model(train: DataFrame, validation_cutoff: str) -> RatingModel:
-    """Choose the model kind on rows before/after the UTC time ``validation_cutoff``, then refit
+def fit_rating_model(
+    train: DataFrame, validation_cutoff: str, kinds: tuple[str, ...] = ("item_mean", "biases", "factors")
+) -> RatingModel:
+    """Choose the model kind of ``kinds`` on rows before/after the UTC time ``validation_cutoff``, then refit
     on all of ``train``."""
     boundary = utc_timestamp_literal(train, "rated_at", validation_cutoff)
     early = train.where(F.col("rated_at") < boundary)
     held = known_pairs(train.where(F.col("rated_at") >= boundary), early)
     scores = {}
-    for kind in ("item_mean", "biases", "factors"):
+    for kind in kinds:
         model = fit(early, kind)
         scores[kind] = rmse(model.predict(held.select("user_id", "item_id")), held)
         model.release()

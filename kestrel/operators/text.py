@@ -118,16 +118,15 @@ def approx_vocabulary_size(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     return nonempty_words(lines).agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("words_estimate"))
 
 
-def approx_top_words(lines: DataFrame, k: int = 30) -> DataFrame:
-    """``word, n_estimate``: the k most frequent non-empty word tokens.
+def approx_top_words(lines: DataFrame, k: int = 30, tracked: int = 50_000) -> DataFrame:
+    """``word, n_estimate``: about the k most frequent non-empty word tokens.
 
-    Counting is a partial (map-side) aggregation whose per-task memory is bounded by Spark's
-    spilling hash aggregate, so the counts are exact and therefore within any error allowance;
-    ties at the cut are broken by the word.
+    Each task keeps a frequent-items sketch of at most ``tracked`` words, however large the
+    vocabulary is. Counts are exact while the vocabulary fits in it; beyond, they are off by a few
+    ``1 / tracked`` of all tokens at most.
     """
-    counts = nonempty_words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n_estimate"))
-    order = [F.col("n_estimate").desc(), F.col("word").asc()]
-    return counts.orderBy(*order).limit(k).orderBy(*order)
+    top = nonempty_words(lines).agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).toDF("word", "n_estimate").orderBy(F.col("n_estimate").desc(), "word")
 
 
 def search_index(lines: DataFrame) -> DataFrame:

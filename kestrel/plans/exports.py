@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kestrel.functions import is_decimal_text, is_integer_text
 from kestrel.operators import similarity as sim_ops
 from kestrel.operators.common import attach_names
+from kestrel.operators.recommendations import recommend_for_every_user
 from kestrel.session import result_path, materialize
 from kestrel.sources import drop_header, read_table
 from kestrel.sources.catalogue import catalogue_lines, parse_item_pipe_lines, parse_movies_csv_lines
@@ -390,3 +391,27 @@ def csv_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _files(spark, tables_dir).where(F.col("path").rlike(CSV_EXPORT_PATH)).select("path", "line")
     return drop_header(lines, RATING_CSV_HEADER)
 
+
+
+def user_recommendations_job(
+    spark: SparkSession, tables_dir: str, like: float = 4.0, min_score: float = 0.97, min_strength: int = 20, k: int = 10
+) -> DataFrame:
+    """``user_id, rank, item_id, title, score, strength, because_item_id``: top recommendations for
+    every user from the ratings of both export layouts, with titles from the movie file.
+
+    Rejected lines are written with their path and text to the job's ``rejects`` folder, and the
+    recommendations to its ``recommendations`` folder, sorted by user. Of several titles the
+    smallest one counts.
+    """
+    files = _files(spark, tables_dir)
+    parsed = materialize(_export_ratings(files, "csv").unionByName(_export_ratings(files, "data")), "export-ratings")
+    parsed.where("reason is not null").select("path", "line", "reason").write.parquet(
+        result_path(spark, "user_recommendations_job", tables_dir, "rejects")
+    )
+    found = recommend_for_every_user(parsed.where("reason is null"), like, min_score, min_strength, k)
+    titles = movie_titles(spark, tables_dir).groupBy("item_id").agg(F.min("title").alias("title"))
+    target = result_path(spark, "user_recommendations_job", tables_dir, "recommendations")
+    found.join(titles, "item_id", "left").select(
+        "user_id", "rank", "item_id", "title", "score", "strength", "because_item_id"
+    ).repartitionByRange("user_id").sortWithinPartitions("user_id", "rank").write.parquet(target)
+    return spark.read.parquet(target)

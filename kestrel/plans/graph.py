@@ -209,3 +209,8 @@ def connection_chain_job(
 ) -> DataFrame:
     """A shortest chain of co-appearances between two characters, with their names."""
     return ops.connection_chain(edges(spark, tables_dir), names(spark, tables_dir), source, target, max_depth)
+
+
+def character_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Influence of every character: high for those whom other influential characters list."""
+    return ops.influence(adjacency(spark, tables_dir))

@@ -25,7 +25,23 @@ def test_model_beats_item_mean_on_later_ratings(spark, tables_mid, scratch_dir):
 
 
 def test_recommendations_are_unrated_and_ranked(spark, tables_small):
-    recs = jobs.learned_top_recommendations(spark, tables_small, k=5)
+    recs = jobs.learned_top_recommendations(spark, tables_small, k=5).cache()
     ratings = read_table(spark, tables_small, "ratings").where("rating IS NOT NULL")
     assert recs.join(ratings, ["user_id", "item_id"], "left_semi").count() == 0
     assert recs.groupBy("user_id").agg(F.max("rank").alias("m")).where("m > 5").count() == 0
+    items = ratings.select("item_id").distinct().count()
+    rated = dict(ratings.groupBy("user_id").agg(F.count_distinct("item_id")).collect())
+    given = dict(recs.groupBy("user_id").count().collect())
+    assert given == {user: min(5, items - n) for user, n in rated.items() if n < items}
+    later = recs.select("user_id", (F.col("rank") - 1).alias("rank"), F.col("predicted").alias("next"))
+    assert recs.join(later, ["user_id", "rank"]).where("next > predicted + 1e-9").count() == 0
+
+
+def test_factors_accept_ids_beyond_32_bits(spark):
+    far = 1 << 40
+    rows = [(far + u, far + i, float(1 + (u * i) % 5)) for u in range(12) for i in range(9) if (u + i) % 3]
+    train = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    model = M.fit(train, "factors", rank=2, max_iter=2)
+    asked = spark.createDataFrame([(far, far), (far + 1, 7), (7, far + 1)], "user_id long, item_id long")
+    assert all(0.5 <= r.predicted <= 5.0 for r in model.predict(asked).collect())
+    assert M.rmse(model.predict(train.select("user_id", "item_id")), train) < M.rmse(M.fit(train, "item_mean").predict(train.select("user_id", "item_id")), train)
