@@ -106,7 +106,7 @@ def fit(
     m1, m2 = np.zeros(len(places) + 1), np.zeros(len(places) + 1)
     for step in range(1, steps + 1):
         margin = bias + np.bincount(row_of, value * w[column], len(features))
-        error = (1 / (1 + np.exp(-margin)) - toxic) * share
+        error = ((1 + np.tanh(margin / 2)) / 2 - toxic) * share
         slope = np.append(np.bincount(column, value * error[row_of], len(places)) + l2 * w, error.sum())
         m1, m2 = 0.9 * m1 + 0.1 * slope, 0.999 * m2 + 0.001 * slope**2
         move = 0.02 * (m1 / (1 - 0.9**step)) / (np.sqrt(m2 / (1 - 0.999**step)) + 1e-8)
