@@ -8,7 +8,8 @@ ever holds two whole long documents.
 The join keeps every group of similar documents together without listing all its pairs. Documents
 with equal sets are one class from the start. The classes that share a leading shingle are compared
 with one of them, the centre; classes that are not similar to the centre are compared with the rest,
-except where the triangle inequality of the Jaccard distance rules a link out.
+except where the links found so far already join the two or the triangle inequality of the Jaccard
+distance rules a link out.
 """
 
 from __future__ import annotations
@@ -289,10 +290,15 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) ->
     around = leading.withColumnRenamed("set_id", "b").join(centres, "shingle").where("a != b")
     first = materialize(_compare(around.select("a", "b").distinct(), classes, documents, width, percent), "compared")
 
-    larger = materialize(around.where("size > 2").join(first, ["a", "b"]).select("shingle", "b", "n", "distance", "linked"), "around-centres")
-    apart = larger.where(~F.col("linked")).select("shingle", *[F.col(c).alias(f"{c}_2") for c in ("b", "n", "distance")])
+    joined = materialize(connected_components(first.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))), "joined")
+    larger = materialize(
+        around.where("size > 2").join(first, ["a", "b"]).join(joined.withColumnRenamed("vertex_id", "b"), "b", "left")
+        .select("shingle", "b", "n", "distance", "linked", F.coalesce("component_id", "b").alias("group")),
+        "around-centres",
+    )
+    apart = larger.where(~F.col("linked")).select("shingle", *[F.col(c).alias(f"{c}_2") for c in ("b", "n", "distance", "group")])
     possible = (
-        (F.col("b") != F.col("b_2"))
+        (F.col("group") != F.col("group_2"))
         & (100 * F.least("n", "n_2") >= percent * F.greatest("n", "n_2"))
         & F.when(F.col("linked"), F.col("distance_2") - F.col("distance") <= 1 - percent / 100 + 1e-9).otherwise(F.col("b") < F.col("b_2"))
     )
@@ -300,8 +306,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) ->
     compared = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     second = _compare(rest.distinct().join(compared, ["a", "b"], "left_anti"), classes, documents, width, percent)
 
-    links = materialize(first.where("linked").select("a", "b").unionByName(second.where("linked").select("a", "b")), "links")
-    linked = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    links = joined.toDF("src", "dst").unionByName(second.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    linked = connected_components(materialize(links, "links"))
     grouped = classes.select("set_id", "doc_id").join(linked.withColumnRenamed("vertex_id", "set_id"), "set_id", "left").select(
         "set_id", "doc_id", F.coalesce("component_id", "set_id").alias("component")
     )
