@@ -1,8 +1,9 @@
 """Benchmark items that occur in training documents, whole, edited or paraphrased.
 
-Runs of words that an item shares with few documents are its seeds. Where a document contains one,
-the words around it are aligned with the item by the Smith-Waterman method, and the alignment's
-score over the best possible one says how much of the item is there.
+All runs of words of an item are its seeds. Where a document contains one, the words around it are
+aligned with the item by the Smith-Waterman method, and the alignment's score over the best possible
+one says how much of the item is there. Common phrases lead to many passages with few words of the
+item; a bound on the score tells these apart without an alignment.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.bytestrings import row_chunks, shingle_hashes, text_buffers, word_hashes
@@ -118,40 +119,37 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best / (MATCH * len(item)), end
 
 
+def highest_score(item: np.ndarray, passage: np.ndarray) -> float:
+    """A bound on the score of :func:`smith_waterman` that ignores the order of the passage's words.
+
+    Within an alignment, each word of the item that the passage lacks costs a mismatch or a gap.
+    """
+    sums = np.cumsum(np.concatenate([[0.0], np.where(np.isin(item, passage), MATCH, max(OTHER, GAP))]))
+    return float((sums - np.minimum.accumulate(sums)).max()) / (MATCH * len(item))
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, min_score: float = 0.5, width: int = 3) -> DataFrame:
     """``doc_id, item_id, score, end_word`` for each document and item it contains, with the best
     score and the word of the document at which that passage ends.
 
-    The seeds of an item are the half of its runs of ``width`` words that occur in the fewest
-    documents, so common phrases start no alignment and an item that leaked into many documents
-    keeps its seeds. Null and empty texts match nothing. Rows that share a ``doc_id`` count as
-    one document.
+    An edited item that scores ``min_score`` is found if any ``width`` of its words are left in a
+    row, however common they are. Null and empty texts match nothing. Rows that share a ``doc_id`` count as one document.
     """
     items = materialize(item_words(benchmark, width), "benchmark-items")
     longest = items.agg(F.max(F.size("words"))).first()[0] or 0
     passages = materialize(_passages(documents, _seed_filter(items), width, around=longest), "passages")
 
     hits = passages.select("doc_id", "at", F.explode("seeds").alias("seed"))
-    spread = hits.groupBy("seed").agg(F.count(F.lit(1)).alias("passages"))
-    by_rarity = Window.partitionBy("item_id").orderBy(F.coalesce("passages", F.lit(0)), "seed")
-    rare = (
-        items.select("item_id", F.size("seeds").alias("n"), F.explode("seeds").alias("seed"))
-        .join(spread, "seed", "left")
-        .withColumn("place", F.row_number().over(by_rarity))
-        .where("2 * place <= n + 1 and passages is not null")
-        .select("item_id", "seed")
-    )
-    pairs = hits.join(rare, "seed").select("doc_id", "at", "item_id").distinct()
+    pairs = hits.join(items.select("item_id", F.explode("seeds").alias("seed")), "seed").select("doc_id", "at", "item_id").distinct()
     texts = pairs.join(items.select("item_id", F.col("words").alias("item")), "item_id")
     here = passages.select(F.col("doc_id").alias("d"), F.col("at").alias("a"), "words")
     texts = texts.join(here, texts["doc_id"].eqNullSafe(here["d"]) & (texts["at"] == here["a"]))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [
-                smith_waterman(item.values.to_numpy(), words.values.to_numpy())
-                for item, words in zip(batch.column("item"), batch.column("words"), strict=True)
-            ]
+            both = [(item.values.to_numpy(), words.values.to_numpy()) for item, words in zip(batch.column("item"), batch.column("words"), strict=True)]
+            likely = [i for i, (item, words) in enumerate(both) if highest_score(item, words) >= min_score]
+            batch, found = batch.take(pa.array(likely, pa.int64())), [smith_waterman(*both[i]) for i in likely]
             ends = [at + end for at, (_, end) in zip(batch.column("at").to_pylist(), found, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("item_id"), pa.array([s for s, _ in found], pa.float64()), pa.array(ends, pa.int64())],

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from kestrel.llm.decontamination import GAP, MATCH, OTHER, drop_leaks, find_leaks, smith_waterman
+from kestrel.llm.decontamination import GAP, MATCH, OTHER, drop_leaks, find_leaks, highest_score, smith_waterman
 
 
 def plain_alignment(item, passage):
@@ -50,3 +50,28 @@ def test_clean_documents_stay(spark):
     assert {r.doc_id for r in kept.collect()} == {0, 1, *range(4, 31)}
     assert drop_leaks(documents, benchmark.limit(0)).count() == documents.count()
     assert find_leaks(documents.limit(0), benchmark).collect() == []
+
+
+@pytest.mark.parametrize("step", [4, 5])
+def test_heavily_edited_items_are_found(spark, step):
+    # Made-up benchmark items and documents.
+    rng = random.Random(step)
+    vocabulary = [f"w{i}" for i in range(900)]
+    items = [["which", "of", "the", *rng.choices(vocabulary, k=37)] for _ in range(3)]
+    rows = []
+    for i, (words, verbatim) in enumerate(zip(items, (0, 1, 20), strict=True)):
+        edited = [f"new{at}" if at % step == step - 1 else word for at, word in enumerate(words)]
+        for copy in [edited] + [words] * verbatim:
+            rows.append((100 * i + len(rows), " ".join([*rng.choices(vocabulary, k=80), *copy, *rng.choices(vocabulary, k=80)]), i))
+    phrases = [(1000 + i, " ".join([*rng.choices(vocabulary, k=50), "which of the", *rng.choices(vocabulary, k=50)])) for i in range(30)]
+    documents = spark.createDataFrame([row[:2] for row in rows] + phrases, "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(documents, benchmark).collect()} == {(doc, item) for doc, _, item in rows}
+
+
+def test_the_bound_is_never_below_the_score():
+    rng = np.random.default_rng(5)
+    for _ in range(200):
+        item, passage = rng.integers(0, 12, rng.integers(1, 15)), rng.integers(0, 12, rng.integers(1, 20))
+        assert highest_score(item, passage) >= smith_waterman(item, passage)[0]
+    assert highest_score(np.array([1, 2, 3, 4]), np.array([9, 2, 8])) == 0.25
