@@ -5,9 +5,10 @@ longest context in the trie; if it never followed there, the model escapes to th
 where the bytes already ruled out no longer count. A word-frequency score stands beside it as a
 baseline.
 
-Counts cover all training documents. A context enters the trie when it makes up at least one in
-2**20 of all positions, so every order has at most 2**20 contexts, whatever the corpus. The same
-share bounds the frequent words that every task holds; the others are looked up by a shuffle.
+The model has every context and word of the training documents, however rare. Every task holds the
+contexts that make up at least one in 2**20 of all positions, and the frequent words by the same
+share. What follows rarer contexts, and rarer words, are looked up by a shuffle in buckets. A bucket
+has all contexts that end in the same bytes, and so all the shorter ones to escape to.
 """
 
 from __future__ import annotations
@@ -27,7 +28,12 @@ START, END = 0xFF, 0xFE
 SYMBOLS = 257
 SHARE = 1 << 20
 WORDS_PER_BUCKET = 1 << 22
+#: Buckets on top of what the size asks for; a few would each meet, and answer, nearly every document.
+MORE_BUCKETS = 64
 WORD = np.dtype([("word", "<u8"), ("row", "<i8"), ("n", "<i4")])
+GRAM = np.dtype([("gram", "<u8"), ("row", "<i8")])
+#: Contexts with these last bytes in common share a bucket; every task holds all shorter contexts.
+ENDING = 3
 
 
 def context_grams(data: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,8 +115,11 @@ class ContextTrie:
             below = level | {"total": total, "kinds": kinds, "count": count}
             self.levels.append(level)
 
-    def log_probability(self, grams: np.ndarray) -> np.ndarray:
-        """Natural log of the probability of each gram's last symbol after the bytes before it."""
+    def log_probability(self, grams: np.ndarray, partial: bool = False) -> np.ndarray:
+        """Natural log of the probability of each gram's last symbol after the bytes before it.
+
+        With ``partial``, it is NaN where the trie lacks the gram's longest context.
+        """
         out = np.zeros(len(grams))
         open_, longer = np.arange(len(grams)), np.full(len(grams), -1)
         for order in range(len(self.levels) - 1, -1, -1):
@@ -128,6 +137,9 @@ class ContextTrie:
             out[open_[start]] += level["log_escape"][context[start]]
             out[open_[escaped]] += above["log_pass"][longer[escaped]]
             longer = np.where(known, context, -1)
+            if partial and order == len(self.levels) - 1:
+                out[open_[~known]] = np.nan
+                open_, longer = open_[known], longer[known]
         root = self.levels[0]["log_left"] if self.levels and len(self.levels[0]["log_left"]) else np.log([SYMBOLS])
         out[open_] -= root[0]
         return out
@@ -166,21 +178,38 @@ def _count(training: DataFrame, order: int) -> DataFrame:
     return training.select("text").mapInArrow(count, "kind int, key bigint, n bigint").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def _trie(grams: DataFrame, order: int, share: int) -> ContextTrie:
-    """The trie of all contexts that are frequent enough."""
+def _frequent(grams: DataFrame, order: int, share: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Grams and counts, for each order, of the contexts that every task holds."""
     total = grams.agg(F.sum("n")).first()[0] or 0
     orders = F.explode(F.array(*[F.struct(F.lit(k).alias("level"), F.col("key").bitwiseAND((1 << (8 * k + 8)) - 1).alias("gram")) for k in range(order + 1)]))
     entries = grams.select(orders.alias("o"), "n").groupBy("o.level", "o.gram").agg(F.sum("n").alias("n"))
     kept = (
         entries.groupBy("level", F.shiftrightunsigned("gram", 8).alias("context"))
         .agg(F.sum("n").alias("total"), F.collect_list(F.struct("gram", "n")).alias("followers"))
-        .where(F.col("total") * share >= total)
+        .where((F.col("total") * share >= total) | (F.col("level") < min(order, ENDING)))
         .select("level", F.explode("followers").alias("f"))
         .select("level", "f.gram", "f.n")
         .toArrow()
     )
     level, gram, n = (kept.column(c).to_numpy() for c in ("level", "gram", "n"))
-    return ContextTrie([gram[level == k].astype(np.uint64) for k in range(order + 1)], [n[level == k].astype(float) for k in range(order + 1)])
+    return [gram[level == k].astype(np.uint64) for k in range(order + 1)], [n[level == k].astype(float) for k in range(order + 1)]
+
+
+def _by_bucket(records: np.ndarray, bucket: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """The buckets that occur and the packed records of each."""
+    order = np.argsort(bucket, kind="stable")
+    values, starts = np.unique(bucket[order], return_index=True)
+    return values, [p.tobytes() for p in np.split(records[order], starts[1:])]
+
+
+def _received(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys and counts of a bucket, and the records that ask for them."""
+    keys, n, asked = [], [], [np.zeros(0, kind)]
+    for batch in batches:
+        keys.append(batch.column("key").drop_null().to_numpy())
+        n.append(batch.column("n").drop_null().to_numpy())
+        asked += [np.frombuffer(b, kind) for b in batch.column("packed").to_pylist() if b]
+    return np.concatenate(keys).view(np.uint64), np.concatenate(n), np.concatenate(asked)
 
 
 def score_corpus(documents: DataFrame, order: int = 5, share: int = SHARE) -> DataFrame:
@@ -203,13 +232,16 @@ def score_corpus(documents: DataFrame, order: int = 5, share: int = SHARE) -> Da
     texts = training.count()
     n_tokens, vocabulary = n_words + texts, kinds + (texts > 0)
     common = words.where(F.col("n") * share >= n_tokens).toArrow()
-    buckets = max(1, documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (8 * WORDS_PER_BUCKET) + 1
+    buckets = max(1, documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (8 * WORDS_PER_BUCKET) + MORE_BUCKETS
+    endings, ending = buckets | 1, min(order, ENDING)
+    grams, followed = _frequent(counts.where("kind = 0"), order, share)
+    short = documents.sparkSession.sparkContext.broadcast((grams[:ending], followed[:ending]))
     model = documents.sparkSession.sparkContext.broadcast(
-        (_trie(counts.where("kind = 0"), order, share), common.column("key").to_numpy().view(np.uint64), common.column("n").to_numpy())
+        (ContextTrie(grams, followed), common.column("key").to_numpy().view(np.uint64), common.column("n").to_numpy())
     )
     schema = pa.schema(
         [("doc_id", pa.int64()), ("training", pa.bool_()), ("row", pa.int64()), ("n_tokens", pa.int64()), ("known", pa.int64()),
-         ("logs", pa.float64()), ("score", pa.float64()), ("bucket", pa.int64()), ("packed", pa.binary())]
+         ("logs", pa.float64()), ("score", pa.float64()), ("kind", pa.int32()), ("bucket", pa.int64()), ("packed", pa.binary())]
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +254,16 @@ def score_corpus(documents: DataFrame, order: int = 5, share: int = SHARE) -> Da
                 part, borders = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
                 size = last - first
                 grams, ends = context_grams(part, borders, order)
-                probability = np.add.reduceat(trie.log_probability(grams), ends[:-1]) / np.log(10)
+                probability = trie.log_probability(grams, partial=texts > 0)
+                rare = np.flatnonzero(np.isnan(probability))
+                probability[rare] = 0
+                if len(rare):
+                    out = np.zeros(len(rare), GRAM)
+                    out["gram"], out["row"] = grams[rare], rows[first:last][np.searchsorted(ends, rare, "right") - 1]
+                    last_bytes = (out["gram"] >> np.uint64(8)) & np.uint64((1 << (8 * ending)) - 1)
+                    bucket, packed = _by_bucket(out, (last_bytes % np.uint64(endings)).astype(np.int64))
+                    yield _filled(schema, len(bucket), kind=np.zeros(len(bucket), np.int32), bucket=bucket, packed=packed)
+                probability = np.add.reduceat(probability, ends[:-1]) / np.log(10)
                 found, at = word_hashes(part, borders)
                 of = np.repeat(np.arange(size), np.diff(at))
                 place = frequent.find(found)
@@ -234,46 +275,54 @@ def score_corpus(documents: DataFrame, order: int = 5, share: int = SHARE) -> Da
                     continue
                 out = np.zeros(len(rare), WORD)
                 out["word"], out["row"], out["n"] = found[rare], rows[first:last][of[rare]], 1
-                bucket = (out["word"] % np.uint64(buckets)).astype(np.int64)
-                order_ = np.argsort(bucket, kind="stable")
-                values, starts = np.unique(bucket[order_], return_index=True)
-                yield _filled(schema, len(values), bucket=values, packed=[p.tobytes() for p in np.split(out[order_], starts[1:])])
+                bucket, packed = _by_bucket(out, (out["word"] % np.uint64(buckets)).astype(np.int64))
+                yield _filled(schema, len(bucket), kind=np.ones(len(bucket), np.int32), bucket=bucket, packed=packed)
 
-    ddl = "doc_id bigint, training boolean, row bigint, n_tokens bigint, known bigint, logs double, score double, bucket bigint, packed binary"
+    ddl = "doc_id bigint, training boolean, row bigint, n_tokens bigint, known bigint, logs double, score double, kind int, bucket bigint, packed binary"
     scored = materialize(docs.select(F.col("doc_id").cast("long"), "training", "text", "row").mapInArrow(score, ddl), "scored")
 
     def look_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, n, asked = [], [], []
-        for batch in batches:
-            keys.append(batch.column("key").drop_null().to_numpy())
-            n.append(batch.column("n").drop_null().to_numpy())
-            asked += [np.frombuffer(b, WORD) for b in batch.column("packed").to_pylist() if b]
-        if not asked:
+        keys, n, asked = _received(batches, WORD)
+        if not len(asked):
             return
-        asked, n = np.concatenate(asked), np.append(np.concatenate(n), 0)
-        place = HashIndex(np.concatenate(keys).view(np.uint64)).find(asked["word"])
+        n, place = np.append(n, 0), HashIndex(keys).find(asked["word"])
         row, of = np.unique(asked["row"], return_inverse=True)
         yield pa.RecordBatch.from_arrays(
             [pa.array(row), pa.array(np.bincount(of, place >= 0, len(row)).astype(np.int64)), pa.array(np.bincount(of, np.log10(n[place] + 1.0), len(row)))],
             names=["row", "more_known", "more_logs"],
         )
 
-    asked = scored.where("packed is not null").select("bucket", F.lit(None).cast("long").alias("key"), F.lit(None).cast("long").alias("n"), "packed")
+    def look_up_grams(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, n, asked = _received(batches, GRAM)
+        if not len(asked):
+            return
+        levels = [_merged([keys & np.uint64((1 << (8 * k + 8)) - 1)], [n]) for k in range(ending, order + 1)]
+        trie = ContextTrie([*short.value[0], *(g for g, _ in levels)], [*short.value[1], *(c for _, c in levels)])
+        logs = np.concatenate([trie.log_probability(asked["gram"][at : at + (1 << 20)]) for at in range(0, len(asked), 1 << 20)])
+        row, of = np.unique(asked["row"], return_inverse=True)
+        yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(np.bincount(of, logs, len(row)) / np.log(10))], names=["row", "more_score"])
+
+    asked = scored.where("packed is not null").select("kind", "bucket", F.lit(None).cast("long").alias("key"), F.lit(None).cast("long").alias("n"), "packed")
     unsigned = F.pmod(F.pmod("key", F.lit(buckets)) + F.when(F.col("key") < 0, F.lit((1 << 64) % buckets)).otherwise(0), F.lit(buckets))
     answers = words.where(F.col("n") * share < n_tokens).select(unsigned.alias("bucket"), "key", "n", F.lit(None).cast("binary").alias("packed"))
+    last_bytes = F.shiftrightunsigned("key", 8).bitwiseAND((1 << (8 * ending)) - 1)
+    followers = counts.where("kind = 0").select((last_bytes % endings).alias("bucket"), "key", "n", F.lit(None).cast("binary").alias("packed"))
+    of_words = asked.where("kind = 1").drop("kind").unionByName(answers).groupBy("bucket")
+    of_grams = asked.where("kind = 0").drop("kind").unionByName(followers).groupBy("bucket")
     rest = (
-        asked.unionByName(answers).groupBy("bucket").applyInArrow(look_up, "row bigint, more_known bigint, more_logs double")
-        .groupBy("row").agg(F.sum("more_known").alias("more_known"), F.sum("more_logs").alias("more_logs"))
+        of_words.applyInArrow(look_up, "row bigint, more_known bigint, more_logs double")
+        .unionByName(of_grams.applyInArrow(look_up_grams, "row bigint, more_score double"), allowMissingColumns=True)
+        .groupBy("row").agg(*[F.sum(c).alias(c) for c in ("more_known", "more_logs", "more_score")])
     )
     texts_of_row = scored.where("packed is null")
     copies = texts_of_row.groupBy("row").agg(F.count(F.lit(1)).alias("copies"))
-    whole = texts_of_row.drop("bucket", "packed").join(rest.join(copies, "row"), "row", "left")
+    whole = texts_of_row.drop("kind", "bucket", "packed").join(rest.join(copies, "row"), "row", "left")
     known = F.col("known") + F.coalesce(F.col("more_known") / F.col("copies"), F.lit(0)).cast("long")
     logs = F.col("logs") + F.coalesce(F.col("more_logs") / F.col("copies"), F.lit(0.0))
     return whole.select(
         "doc_id", "training", "n_tokens", (known + int(texts > 0)).alias("n_known"), F.lit(n_tokens).cast("long").alias("train_tokens"),
         (logs + float(np.log10(texts + 1.0)) - F.col("n_tokens") * float(np.log10(n_tokens + vocabulary + 1.0))).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce(F.col("more_score") / F.col("copies"), F.lit(0.0))).alias("score"),
     )
 
 

@@ -42,6 +42,23 @@ def test_word_scores_and_held_out_texts(spark, share):
     assert share == 2 or scores[6] > scores[3]
 
 
+@pytest.mark.parametrize("share", [2, 30, 1 << 20])
+def test_rare_contexts_count_like_frequent_ones(spark, share):
+    rows = [(i, "the same words again and again", True) for i in range(20)]
+    rows += [(20, "a quick zephyr", True), (21, "my quick zephyr blows", False), (22, "\u00e9t\u00e9 the same zeppelin", False), (23, "", False)]
+    learned = [text.encode() for _, text, training in rows if training]
+    offsets = np.cumsum([0, *map(len, learned)])
+    grams, _ = context_grams(np.frombuffer(b"".join(learned), np.uint8), offsets, 5)
+    levels = [np.unique(grams & np.uint64((1 << (8 * k + 8)) - 1), return_counts=True) for k in range(6)]
+    trie = ContextTrie([g for g, _ in levels], [c.astype(float) for _, c in levels])
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, training boolean")
+    got = {r.doc_id: r.score for r in score_corpus(documents, share=share).collect()}
+    for i, text, _ in rows:
+        data = np.frombuffer(text.encode(), np.uint8)
+        expected = trie.log_probability(context_grams(data, np.array([0, len(data)]), 5)[0]).sum() / np.log(10)
+        assert got[i] == pytest.approx(expected)
+
+
 def test_nothing_to_learn_from(spark):
     rows = score_corpus(spark.createDataFrame([(1, "ab", False)], "doc_id bigint, text string, training boolean")).collect()
     assert rows[0].score == pytest.approx(-3 * math.log10(257)) and rows[0].train_tokens == 0
