@@ -92,3 +92,10 @@ def shingle_hashes(words: np.ndarray, offsets: np.ndarray, width: int = 5) -> tu
         inside = at + j < ends
         out += np.where(inside, words[np.minimum(at + j, len(words) - 1)] * PLACE_CODES[j], np.uint64(0)) if len(at) else 0
     return mix(out), run_offsets
+
+
+def texts_of(column: pa.Array) -> Iterator[bytes]:
+    """The UTF-8 bytes of each row of a text column; a null is empty."""
+    data, offsets = text_buffers(column)
+    for first, last in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+        yield data[first:last].tobytes()

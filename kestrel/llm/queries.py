@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import bpe, chat, decontamination, exact_dedup, jaccard_join, packing, ppm, repeated_spans, sharding, toxicity
+from kestrel.llm import (
+    bpe, chat, decontamination, exact_dedup, jaccard_join, packing, ppm, quality, repeated_spans, resampling, sharding, toxicity,
+)
 from kestrel.sources import read_table
 
 
@@ -95,3 +97,19 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     scored = ppm.score_corpus(_documents(spark, tables_dir).withColumn("training", ~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark."""
+    return resampling.resample(_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+
+
+def quality_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document; a quarter of the ids is held out of training."""
+    documents = _documents(spark, tables_dir)
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    labels = read_table(spark, tables_dir, "labels").where(fold != 2)
+    scored = quality.score_quality(documents, quality.train(documents, labels))
+    return scored.select(
+        "doc_id", (fold == 2).alias("held_out"), F.col("quality").alias("score"), (F.col("quality") >= 0.7).cast("int").alias("predicted")
+    )
