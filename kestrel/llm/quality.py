@@ -137,10 +137,12 @@ def train(
 ) -> QualityModel:
     """Fit the trees on about ``max_rows`` labelled documents, or on all if there are fewer.
 
-    The sample is the same for the same ids. Rows with a null label or id are not used. With labels of
-    one class only, every text gets that class's smoothed share.
+    The sample is the same for the same ids, and small enough to be sent to every executor. Rows with a
+    null label or id are not used; of several labels of one id the smallest counts. With labels of one
+    class only, every text gets that class's smoothed share.
     """
-    known = labels.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").cast("int").alias("label")).where("label in (0, 1)")
+    known = labels.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").cast("int").alias("label"))
+    known = known.where("label in (0, 1) and id is not null").groupBy("id").agg(F.min("label").alias("label"))
     total = known.count()
     if total > max_rows:
         known = known.where(F.pmod(F.xxhash64(F.lit(11), "id"), F.lit(1_000_000)) < int(1_000_000 * max_rows / total))
@@ -152,7 +154,7 @@ def train(
             yield pa.RecordBatch.from_arrays([batch.column("label"), values], names=["label", "statistics"])
 
     measured = materialize(
-        texts.join(known, "id").select("label", "text").mapInArrow(measure, "label int, statistics array<double>"), "text-statistics"
+        texts.join(F.broadcast(known), "id").select("label", "text").mapInArrow(measure, "label int, statistics array<double>"), "text-statistics"
     )
     sizes = dict(measured.groupBy("label").count().collect())
     good, poor = sizes.get(1, 0), sizes.get(0, 0)
