@@ -3,7 +3,8 @@
     python -m kestrel JOB TABLES_DIR [--param NAME=VALUE ...] [--output PATH] [--show N]
 
 ``JOB`` is a job name such as ``similar_items`` or ``degrees_of_separation_job`` (``--list`` shows
-them all), ``TABLES_DIR`` the folder of Parquet tables. Parameters are passed by name; integers and
+them all), ``TABLES_DIR`` the folder of Parquet tables. The readers of raw files, such as
+``read_people``, take the file instead, so ``--output`` turns it into a table. Parameters are passed by name; integers and
 decimals are recognised, and comma-separated values become tuples (``--param pairs=1:70,1:2``
 gives ``((1, 70), (1, 2))``). The result is shown, or written as Parquet with ``--output``.
 """
@@ -16,6 +17,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from kestrel import sources
 from kestrel.plans import exports, graph, model, ratings, similarity, summaries, text
 from kestrel.streaming import jobs as streams
 
@@ -23,7 +25,8 @@ MODULES = [ratings, similarity, exports, summaries, text, graph, model, streams]
 
 
 def available_jobs() -> dict:
-    """Every public job function ``(spark, tables_dir, ...)`` of the plan and streaming modules."""
+    """Every public job function ``(spark, tables_dir, ...)`` of the plan and streaming modules, and
+    every reader ``(spark, path, ...)`` of raw files."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -32,6 +35,9 @@ def available_jobs() -> dict:
             params = list(inspect.signature(fn).parameters)
             if params[:2] == ["spark", "tables_dir"]:
                 found[name] = fn
+    for name in sources.__all__:
+        if name.startswith("read_") and list(inspect.signature(getattr(sources, name)).parameters)[:2] == ["spark", "path"]:
+            found[name] = getattr(sources, name)
     return dict(sorted(found.items()))
 
 

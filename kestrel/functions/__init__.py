@@ -11,6 +11,8 @@ from kestrel.functions.text import (
 )
 from kestrel.functions.values import (
     checked_bigint,
+    checked_int,
+    computed_once,
     epoch_seconds_to_utc,
     is_epoch_text,
     is_decimal_text,
@@ -27,6 +29,8 @@ __all__ = [
     "WHITESPACE_RUN",
     "ascii_only",
     "checked_bigint",
+    "checked_int",
+    "computed_once",
     "epoch_seconds_to_utc",
     "is_epoch_text",
     "is_decimal_text",

@@ -28,6 +28,23 @@ def is_decimal_text(text: Column | str) -> Column:
     return F.coalesce(_col(text).rlike(DECIMAL_TEXT), F.lit(False))
 
 
+def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with ``value`` in column ``name``, computed once for each row.
+
+    Spark copies an expression into every filter and column that uses it. It does not do so across an
+    ``explode``, so costly parsing goes through the explosion of an array that holds just its result.
+    """
+    return df.select("*", F.explode_outer(F.array(value)).alias(name))
+
+
+def checked_int(text: Column | str, what: str) -> Column:
+    """``text`` as INT; the job fails with a message naming ``what`` if it is no integer of 32 bits."""
+    t = _col(text)
+    return F.when(is_integer_text(t) & t.try_cast("int").isNotNull(), t.try_cast("int")).otherwise(
+        F.raise_error(F.concat(F.lit(f"not a 32-bit integer {what}: "), F.coalesce(t, F.lit("NULL"))))
+    )
+
+
 def checked_bigint(text: Column | str, what: str) -> Column:
     """``text`` as BIGINT; the job fails with a message naming ``what`` if it is not an integer."""
     t = _col(text)

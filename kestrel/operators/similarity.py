@@ -44,20 +44,21 @@ def _side_columns(rows: DataFrame, tag: str) -> list[Column]:
     return [F.col("item_id").alias(f"item_{tag}"), *[F.col(c).alias(f"{c}_{tag}") for c in payload]]
 
 
-def pairs_within_users(ratings: DataFrame, rows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def pairs_within_users(ratings: DataFrame, rows: DataFrame, block_rows: int = BLOCK_ROWS, spread_by: str = "item_id") -> DataFrame:
     """Self-join of ``rows`` (``user_id, item_id, *payload``) on the user, keeping item_a < item_b.
 
     Output: ``user_id, item_a, *payload_a, item_b, *payload_b``. A user's pairs are quadratic in
     their number of rows, so the items of each user are hashed into one block for every
     ``block_rows`` rated rows in ``ratings``. Every row is sent to the block pairs it can take part
     in and the join key is (user, block i, block j), so one task forms at most about ``block_rows``
-    squared pairs however heavy the user. Most users have a single block.
+    squared pairs however heavy the user. Most users have a single block. ``spread_by`` names another
+    column to hash, for rows that repeat an item; it must keep its values when rows are read again.
     """
     blocks = materialize(
         rated(ratings).groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("blocks")),
         "user-blocks",
     )
-    split = rows.join(blocks, "user_id").withColumn("block", F.pmod(F.xxhash64("item_id"), F.col("blocks")).cast("int"))
+    split = rows.join(blocks, "user_id").withColumn("block", F.pmod(F.xxhash64(spread_by), F.col("blocks")).cast("int"))
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     left = split.select("user_id", *_side_columns(split, "a"), F.col("block").alias("i"), every_block.alias("j"))
     right = split.select("user_id", *_side_columns(split, "b"), every_block.alias("i"), F.col("block").alias("j"))
@@ -68,9 +69,11 @@ def co_rating_pairs(ratings: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFra
     """``user_id, item_a, item_b, rating_a, rating_b`` for every co-rating with item_a < item_b.
 
     The join is always shuffled (never a broadcast of the fact table) on the user and blocks of
-    their items, see :func:`pairs_within_users`.
+    their rows, see :func:`pairs_within_users`. Rows are numbered and written first, so that many
+    copies of one rating spread over the blocks like any other rows.
     """
-    pairs = pairs_within_users(ratings, _slim(ratings), block_rows)
+    rows = materialize(_slim(ratings).withColumn("row", F.monotonically_increasing_id()), "numbered-ratings")
+    pairs = pairs_within_users(rows, rows, block_rows, spread_by="row")
     return pairs.select("user_id", "item_a", "item_b", "rating_a", "rating_b")
 
 

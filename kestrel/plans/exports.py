@@ -21,8 +21,8 @@ from kestrel.session import result_path, materialize
 from kestrel.sources import drop_header, read_table
 from kestrel.sources.catalogue import catalogue_lines, parse_item_pipe_lines, parse_movies_csv_lines
 from kestrel.sources.exports import (
-    CSV_EXPORT_PATH,
     RATING_CSV_HEADER,
+    export_path_filter,
     parse_rating_exports,
     rating_export_fields,
 )
@@ -206,27 +206,6 @@ def top_items_with_titles_job(spark: SparkSession, tables_dir: str, k: int = 50)
     return top.select("item_id", "title", "n").orderBy("n", "item_id")
 
 
-def _export_ratings(files: DataFrame, layout: str) -> DataFrame:
-    """``path, line, user_id, item_id, rating, reason`` under the similar-movies validity rule:
-    at least three fields, integer user and item, decimal rating; further fields ignored."""
-    tokens = rating_export_fields(files, layout)
-    f = F.col("fields")
-    reason = (
-        F.when(F.size(f) < 3, F.lit("fewer than three fields"))
-        .when(~is_integer_text(F.get(f, 0)), F.lit("user id is not an integer"))
-        .when(~is_integer_text(F.get(f, 1)), F.lit("item id is not an integer"))
-        .when(~is_decimal_text(F.get(f, 2)), F.lit("rating is not a decimal number"))
-    )
-    return tokens.select(
-        "path",
-        "line",
-        F.get(f, 0).try_cast("bigint").alias("user_id"),
-        F.get(f, 1).try_cast("bigint").alias("item_id"),
-        F.get(f, 2).try_cast("double").alias("rating"),
-        reason.alias("reason"),
-    )
-
-
 def _similar_movies(
     spark: SparkSession,
     tables_dir: str,
@@ -239,7 +218,7 @@ def _similar_movies(
     k: int,
     name: str,
 ) -> DataFrame:
-    parsed = _export_ratings(files, layout).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_rating_exports(files, (layout,), timed=False).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         parsed.where(F.col("reason").isNotNull()).select("path", "line", "reason").write.parquet(
             result_path(spark, name, tables_dir, "rejects")
@@ -328,7 +307,7 @@ def similar_items_udata_job(
 
 
 def _export_layout_ratings(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame:
-    parsed = parse_rating_exports(_files(spark, tables_dir), layouts=(layout,))
+    parsed = parse_rating_exports(_files(spark, tables_dir), layouts=(layout,), timed=False)
     return parsed.where(F.col("reason").isNull()).select("user_id", "item_id", "rating", "rated_at")
 
 
@@ -336,28 +315,30 @@ CSV_EXPORT_RATINGS_SQL = f"""
 WITH l AS (SELECT {_CSV_FIELDS} AS f FROM rating_files
            WHERE {_IS_CSV} AND {_CSV_TEXT} <> 'userId,movieId,rating,timestamp')
 SELECT CAST(f[1] AS BIGINT) AS user_id, CAST(f[2] AS BIGINT) AS item_id, CAST(f[3] AS DOUBLE) AS rating,
-       make_timestamp(CAST(f[4] AS BIGINT) * 1000000) AS rated_at
-FROM l WHERE len(f) >= 4 AND regexp_matches(f[1], {_INT}) AND regexp_matches(f[2], {_INT})
-  AND regexp_matches(f[3], {_DEC}) AND regexp_matches(f[4], {_INT})
+       CASE WHEN regexp_matches(f[4], {_INT}) THEN make_timestamp(CAST(f[4] AS BIGINT) * 1000000) END AS rated_at
+FROM l WHERE len(f) >= 3 AND regexp_matches(f[1], {_INT}) AND regexp_matches(f[2], {_INT})
+  AND regexp_matches(f[3], {_DEC})
 """
 
 
 def csv_export_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed ratings from the comma-separated exports: every header repeat dropped, bad lines skipped."""
+    """Typed ratings from the comma-separated exports: every header repeat dropped, bad lines
+    skipped. The time is NULL where a line has none."""
     return _export_layout_ratings(spark, tables_dir, "csv")
 
 
 DATA_EXPORT_RATINGS_SQL = f"""
 WITH l AS (SELECT {_DATA_FIELDS} AS f FROM rating_files WHERE {_IS_DATA})
 SELECT CAST(f[1] AS BIGINT) AS user_id, CAST(f[2] AS BIGINT) AS item_id, CAST(f[3] AS DOUBLE) AS rating,
-       make_timestamp(CAST(f[4] AS BIGINT) * 1000000) AS rated_at
-FROM l WHERE len(f) >= 4 AND regexp_matches(f[1], {_INT}) AND regexp_matches(f[2], {_INT})
-  AND regexp_matches(f[3], {_DEC}) AND regexp_matches(f[4], {_INT})
+       CASE WHEN regexp_matches(f[4], {_INT}) THEN make_timestamp(CAST(f[4] AS BIGINT) * 1000000) END AS rated_at
+FROM l WHERE len(f) >= 3 AND regexp_matches(f[1], {_INT}) AND regexp_matches(f[2], {_INT})
+  AND regexp_matches(f[3], {_DEC})
 """
 
 
 def data_export_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed ratings from the whitespace-separated exports, bad lines skipped."""
+    """Typed ratings from the whitespace-separated exports, bad lines skipped. The time is
+    NULL where a line has none."""
     return _export_layout_ratings(spark, tables_dir, "data")
 
 
@@ -388,11 +369,10 @@ SELECT path, line FROM rating_files WHERE {_IS_CSV} AND line <> 'userId,movieId,
 
 def csv_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of the comma-separated exports without the header line and all of its repeats."""
-    lines = _files(spark, tables_dir).where(F.col("path").rlike(CSV_EXPORT_PATH)).select("path", "line")
+    lines = _files(spark, tables_dir).where(export_path_filter("csv")).select("path", "line")
     return drop_header(lines, RATING_CSV_HEADER)
 
 
-
 def user_recommendations_job(
     spark: SparkSession, tables_dir: str, like: float = 4.0, min_score: float = 0.97, min_strength: int = 20, k: int = 10
 ) -> DataFrame:
@@ -404,7 +384,7 @@ def user_recommendations_job(
     smallest one counts.
     """
     files = _files(spark, tables_dir)
-    parsed = materialize(_export_ratings(files, "csv").unionByName(_export_ratings(files, "data")), "export-ratings")
+    parsed = materialize(parse_rating_exports(files, timed=False), "export-ratings")
     parsed.where("reason is not null").select("path", "line", "reason").write.parquet(
         result_path(spark, "user_recommendations_job", tables_dir, "rejects")
     )

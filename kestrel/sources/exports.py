@@ -3,8 +3,8 @@
 Both layouts carry user, item, rating and epoch seconds in their first four fields. The CSV layout
 has a header line that may recur anywhere in a file and lines that may end with a carriage return.
 Parsing is split in two steps so every job can apply its own validity rule to the same fields:
-:func:`rating_export_fields` tokenizes, and :func:`parse_rating_exports` applies the full rule
-(four fields, integer ids, decimal rating, integer epoch seconds) and labels each rejected line.
+:func:`rating_export_fields` tokenizes, and :func:`parse_rating_exports` checks user, item, rating and,
+where the job needs it, the time, and labels each rejected line.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions import (
+    computed_once,
     epoch_seconds_to_utc,
     is_decimal_text,
     is_epoch_text,
@@ -83,36 +84,46 @@ def rating_export_fields(
     else:
         is_header = F.lit(False)
         fields = whitespace_tokens("line")
-    out = lines.select("path", "line", is_header.alias("is_header"), fields.alias("fields"))
-    return out if keep_headers else out.where(~F.col("is_header")).drop("is_header")
+    kept = lines.select("path", "line", is_header.alias("is_header"))
+    if not keep_headers:
+        kept = kept.where(~F.col("is_header")).drop("is_header")
+    return computed_once(kept, "fields", fields)
 
 
-def reject_reason(fields: Column, line: Column) -> Column:
-    """Why an export line is rejected, or NULL when it is a valid rating line."""
-    return (
+def reject_reason(fields: Column, line: Column, timed: bool = True) -> Column:
+    """Why an export line is rejected, or NULL when it is a valid rating line.
+
+    Without ``timed``, the time of the rating may be missing or malformed.
+    """
+    reason = (
         F.when(strip_whitespace(F.regexp_replace(line, r"\r\z", "")) == F.lit(""), F.lit("empty line"))
-        .when(F.size(fields) < 4, F.lit("fewer than four fields"))
+        .when(F.size(fields) < (4 if timed else 3), F.lit(f"fewer than {'four' if timed else 'three'} fields"))
         .when(~is_integer_text(_field(fields, 0)), F.lit("user id is not an integer"))
         .when(~is_integer_text(_field(fields, 1)), F.lit("item id is not an integer"))
         .when(~is_decimal_text(_field(fields, 2)), F.lit("rating is not a decimal number"))
-        .when(~is_integer_text(_field(fields, 3)), F.lit("timestamp is not an integer"))
-        .when(~is_epoch_text(_field(fields, 3)), F.lit("timestamp is out of range"))
+    )
+    if not timed:
+        return reason
+    return reason.when(~is_integer_text(_field(fields, 3)), F.lit("timestamp is not an integer")).when(
+        ~is_epoch_text(_field(fields, 3)), F.lit("timestamp is out of range")
     )
 
 
 def parse_rating_exports(
-    lines: DataFrame, layouts: tuple[str, ...] = LAYOUTS, match_paths: bool = True
+    lines: DataFrame, layouts: tuple[str, ...] = LAYOUTS, match_paths: bool = True, timed: bool = True
 ) -> DataFrame:
     """Every non-header export line with its parsed values and a reject ``reason``.
 
     Columns: ``path, line, user_id, item_id, rating, rated_at, reason``. ``reason`` is NULL for a
-    valid line, whose typed values are then filled; for a rejected line they are NULL.
+    valid line, whose typed values are then filled; for a rejected line they are NULL. Without
+    ``timed``, three fields are enough, and ``rated_at`` is NULL where the fourth is no time.
     """
     parts = []
     for layout in layouts:
         tokens = rating_export_fields(lines, layout, match_paths=match_paths)
-        reason = reject_reason(F.col("fields"), F.col("line"))
-        valid = reason.isNull()
+        tokens = computed_once(tokens, "reason", reject_reason(F.col("fields"), F.col("line"), timed))
+        valid = F.col("reason").isNull()
+        seconds = _field(F.col("fields"), 3)
         parts.append(
             tokens.select(
                 "path",
@@ -120,10 +131,8 @@ def parse_rating_exports(
                 F.when(valid, _field(F.col("fields"), 0).try_cast("bigint")).alias("user_id"),
                 F.when(valid, _field(F.col("fields"), 1).try_cast("bigint")).alias("item_id"),
                 F.when(valid, _field(F.col("fields"), 2).try_cast("double")).alias("rating"),
-                F.when(valid, epoch_seconds_to_utc(_field(F.col("fields"), 3).try_cast("bigint"))).alias(
-                    "rated_at"
-                ),
-                reason.alias("reason"),
+                F.when(valid & is_epoch_text(seconds), epoch_seconds_to_utc(seconds.try_cast("bigint"))).alias("rated_at"),
+                "reason",
             )
         )
     out = parts[0]
@@ -137,7 +146,7 @@ def _lines_with_path(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_export(spark: SparkSession, path: str, layout: str, on_error: str) -> DataFrame:
-    parsed = parse_rating_exports(_lines_with_path(spark, path), layouts=(layout,), match_paths=False)
+    parsed = parse_rating_exports(_lines_with_path(spark, path), layouts=(layout,), match_paths=False, timed=False)
     columns = ["user_id", "item_id", "rating", "rated_at"]
     if on_error == "fail":
         # No filter here: a filter on the reason would be pushed below the check and skip it.
@@ -154,12 +163,13 @@ def _read_export(spark: SparkSession, path: str, layout: str, on_error: str) ->
 def read_ratings_csv(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
     """Typed ratings from comma-separated export files with (possibly repeated) header lines.
 
-    Takes fields 1-4 and ignores the rest. ``on_error='fail'`` raises on a malformed line;
-    ``'drop'`` skips it.
+    Takes user, item and rating from the first three fields; ``rated_at`` is the fourth, or NULL if
+    that is missing or no time. ``on_error='fail'`` raises on a malformed line; ``'drop'`` skips it.
     """
     return _read_export(spark, path, "csv", on_error)
 
 
 def read_ratings_text(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
-    """Typed ratings from whitespace-separated export files without a header."""
+    """Typed ratings from whitespace-separated export files without a header; fields and errors as in
+    :func:`read_ratings_csv`."""
     return _read_export(spark, path, "data", on_error)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions import checked_bigint, strip_whitespace, whitespace_tokens
+from kestrel.functions import checked_bigint, computed_once, strip_whitespace, whitespace_tokens
 from kestrel.sources.tables import read_lines
 
 
@@ -16,8 +16,7 @@ def parse_adjacency_lines(lines: DataFrame) -> DataFrame:
     neighbours in line order with repeats and self entries kept. A vertex spanning several lines
     gives several rows. A token that is not an integer fails the job.
     """
-    tokens = whitespace_tokens("line")
-    rows = lines.select(tokens.alias("t")).where(F.size("t") > 0)
+    rows = computed_once(lines.select("line"), "t", whitespace_tokens("line")).where(F.size("t") > 0)
     return rows.select(
         checked_bigint(F.get(F.col("t"), 0), "vertex id").alias("vertex_id"),
         F.transform(
@@ -34,10 +33,10 @@ def parse_name_lines(lines: DataFrame) -> DataFrame:
     from that quote to the next one, or to the end of the line, and is kept exactly. A line without
     any quote has a NULL name. A malformed id fails the job.
     """
-    parts = F.split(F.col("line"), '"', -1)
-    return lines.select(
-        checked_bigint(strip_whitespace(F.get(parts, 0)), "vertex id").alias("vertex_id"),
-        F.get(parts, 1).alias("name"),
+    parts = computed_once(lines.select("line"), "parts", F.split("line", '"', -1))
+    return parts.select(
+        checked_bigint(strip_whitespace(F.get("parts", F.lit(0))), "vertex id").alias("vertex_id"),
+        F.get("parts", F.lit(1)).alias("name"),
     )
 
 

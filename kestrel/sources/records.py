@@ -9,19 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions import checked_bigint, is_decimal_text, is_integer_text
+from kestrel.functions import checked_bigint, checked_int, is_decimal_text
 
 
 def _raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", "false").option("mode", "PERMISSIVE").csv(path)
 
 
-def _checked_int(c: Column, what: str) -> Column:
-    return F.when(is_integer_text(c), c.try_cast("int")).otherwise(
-        F.raise_error(F.concat(F.lit(f"not an integer {what}: "), F.coalesce(c, F.lit("NULL"))))
-    )
-
-
 def _checked_decimal(c: Column, what: str) -> Column:
     return F.when(is_decimal_text(c), F.round(c.cast("decimal(38,20)"), 2).cast("decimal(18,2)")).otherwise(
         F.raise_error(F.concat(F.lit(f"not a decimal {what}: "), F.coalesce(c, F.lit("NULL"))))
@@ -41,8 +35,8 @@ def read_people(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(
         checked_bigint(F.col("_c0"), "person id").alias("person_id"),
         F.col("_c1").alias("name"),
-        _checked_int(F.col("_c2"), "age").alias("age"),
-        _checked_int(F.regexp_replace("_c3", r"\r\z", ""), "friend count").alias("num_friends"),
+        checked_int(F.col("_c2"), "age").alias("age"),
+        checked_int(F.regexp_replace("_c3", r"\r\z", ""), "friend count").alias("num_friends"),
     )
 
 
@@ -61,5 +55,5 @@ def read_observations(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(
         F.col("_c0").alias("station_id"),
         F.col("_c2").alias("element"),
-        _checked_int(F.regexp_replace("_c3", r"\r\z", ""), "reading").alias("reading"),
+        checked_int(F.regexp_replace("_c3", r"\r\z", ""), "reading").alias("reading"),
     )

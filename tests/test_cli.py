@@ -22,3 +22,11 @@ def test_runs_a_job_into_parquet(spark, tables_small, scratch_dir):
                  "--output", out]) == 0
     row = spark.read.parquet(out).first()
     assert (row.source, row.target) == (1, 2)
+
+
+def test_reads_a_raw_file_into_a_table(spark, scratch_dir):
+    with open(f"{scratch_dir}/people.csv", "w") as f:
+        f.write("0,Ann,30,10\n1,Bo,31,15\n")
+    assert main(["read_people", f"{scratch_dir}/people.csv", "--output", f"{scratch_dir}/people.parquet"]) == 0
+    rows = spark.read.parquet(f"{scratch_dir}/people.parquet").collect()
+    assert sorted(map(tuple, rows)) == [(0, "Ann", 30, 10), (1, "Bo", 31, 15)]

@@ -10,7 +10,7 @@ from kestrel.operators import graph as G
 from kestrel.operators import ratings as R
 from kestrel.operators import similarity as S
 from kestrel.operators import text as T
-from kestrel.plans import graph, ratings, similarity, summaries, text
+from kestrel.plans import exports, graph, ratings, similarity, summaries, text
 from kestrel.sources import read_table
 
 LAZY_JOBS = [
@@ -107,3 +107,34 @@ def test_partition_of_a_dominant_user_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def _plan(df):
+    """The physical plan as planned, without the logical plans."""
+    return df._jdf.queryExecution().sparkPlan().toString()
+
+
+@pytest.mark.parametrize("job, splits", [
+    (exports.csv_export_ratings, 1), (exports.data_export_ratings, 1), (exports.rating_export_rejects, 2),
+    (graph.adjacency_edges, 1), (graph.names, 1),
+])
+def test_each_raw_line_is_split_once(spark, tables_small, job, splits):
+    assert _plan(job(spark, tables_small)).count("split(") == splits
+
+
+def test_file_names_are_filtered_in_the_scan(spark, tables_small):
+    assert "StringEndsWith(path,.csv)" in exports.csv_export_lines(spark, tables_small)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_copies_of_one_rating_spread_over_tasks(spark):
+    """The pairs of a rating delivered 10,000 times are made in several tasks."""
+    copies = spark.range(10_000).selectExpr("1L AS user_id", "10L AS item_id", "4.0D AS rating")
+    others = spark.createDataFrame([(1, 20, 3.0), (1, 5, 2.0), (2, 10, 1.0)], "user_id long, item_id long, rating double")
+    aqe = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        pairs = S.co_rating_pairs(copies.unionByName(others), block_rows=1000).withColumn("task", F.spark_partition_id())
+        sizes = [r["count"] for r in pairs.groupBy("task").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", aqe)
+    assert sum(sizes) == 20_001 and len(sizes) >= 4 and max(sizes) < 10_000

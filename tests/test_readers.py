@@ -104,3 +104,21 @@ def test_histogram_job_reports_skipped_lines(spark, tables_mid, scratch_dir):
     files = spark.read.parquet(f"{tables_mid}/rating_files.parquet")
     assert report.counted_lines + report.skipped_lines == files.where(files.path.rlike(r"u-[^/]*\.data$")).count()
 
+
+
+def test_rating_lines_need_three_fields_only(spark, scratch_dir):
+    csv = _write(scratch_dir, "three.csv", "userId,movieId,rating,timestamp\n1,10,4.0\n2,20,3.5,60\r\n3,30,1,later\n")
+    data = _write(scratch_dir, "three.data", "1\t10\t4\n 2 20 3.5 60\n3 30 1 later x\n")
+    for read, path in ((sources.read_ratings_csv, csv), (sources.read_ratings_text, data)):
+        rows = read(spark, path).selectExpr("user_id", "item_id", "rating", "cast(rated_at as string)").collect()
+        assert sorted(map(tuple, rows)) == [(1, 10, 4.0, None), (2, 20, 3.5, "1970-01-01 00:01:00"), (3, 30, 1.0, None)]
+
+
+# Made-up record lines whose number is too large for the column.
+@pytest.mark.parametrize("reader, line", [
+    (sources.read_people, "0,Ann,3000000000,10\n"), (sources.read_people, "0,Ann,30,3000000000\n"),
+    (sources.read_observations, "A,18000101,TMIN,-3000000000,,,E,\n"),
+])
+def test_numbers_beyond_32_bits_fail(spark, scratch_dir, reader, line):
+    with pytest.raises(Exception, match="32-bit"):
+        reader(spark, _write(scratch_dir, "big.csv", line)).collect()
