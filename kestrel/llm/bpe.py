@@ -22,8 +22,9 @@ from pyspark.sql import types as T
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NO_PAIR = np.iinfo(np.int64).max
-#: Pieces kept with their ids by one task; a full store is emptied.
-REMEMBERED = 500_000
+#: A task keeps the ids of pieces it has merged, up to about so many bytes of memory, then starts anew.
+REMEMBERED_BYTES = 32 << 20
+BYTES_PER_PIECE = 240
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -54,6 +55,10 @@ class Merges:
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[at] == key, self.values[at], NO_PAIR)
 
+    def decode(self, ids: bytes | None) -> bytes:
+        """The bytes that little-endian unsigned 32-bit ids stand for."""
+        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
 
 def merge_pieces(pieces: list[bytes], merges: Merges) -> list[np.ndarray]:
     """The token ids of each piece (at least one byte long), merged side by side."""
@@ -132,6 +137,7 @@ class Encoder:
     def __init__(self, merges: Merges, pattern: str = SPLIT_PATTERN):
         self.merges, self.split = merges, regex.compile(pattern).findall
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; new pieces of all texts
@@ -142,11 +148,13 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
 
     def forget_if_full(self) -> None:
-        if len(self.known) > REMEMBERED:
+        if self.known_bytes > REMEMBERED_BYTES:
             self.known.clear()
+            self.known_bytes = 0
 
     def _learn(self, pieces: list[str]) -> None:
         raw = [p.encode() for p in pieces]
+        self.known_bytes += BYTES_PER_PIECE * len(raw) + 4 * sum(map(len, raw))
         whole = [self.merges.ranks.get(b) for b in raw]
         self.known.update((p, w.to_bytes(4, "little")) for p, w in zip(pieces, whole, strict=True) if w is not None)
         open_ = [i for i, w in enumerate(whole) if w is None]
@@ -159,41 +167,48 @@ def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.Recor
     return pa.RecordBatch.from_arrays([c for _, c in kept] + [values], names=[f.name for f, _ in kept] + [name])
 
 
-def _schema_with(df: DataFrame, name: str) -> T.StructType:
-    return T.StructType([f for f in df.schema.fields if f.name != name] + [T.StructField(name, T.BinaryType())])
+def _schema_with(schema: T.StructType, name: str) -> T.StructType:
+    return T.StructType([f for f in schema.fields if f.name != name] + [T.StructField(name, T.BinaryType())])
 
 
 def encode_texts(
-    df: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "token_ids", pattern: str = SPLIT_PATTERN
+    df: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "token_ids", pattern: str = SPLIT_PATTERN,
+    decoded_col: str | None = None,
 ) -> DataFrame:
     """``df`` with the token ids of ``text_col`` in a binary column of little-endian unsigned
     32-bit integers.
 
-    A null or empty text has no ids. A column of ``df`` called ``ids_col`` is replaced.
+    A null or empty text has no ids. With ``decoded_col``, that column has the bytes decoded from the ids
+    again. Columns of ``df`` with these names are replaced, ``text_col`` too if it is named again.
     """
-    ranks = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    merges = df.sparkSession.sparkContext.broadcast(Merges(read_ranks(ranks_path)))
+    schema = _schema_with(df.schema, ids_col)
+    if decoded_col:
+        schema = _schema_with(schema, decoded_col)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(Merges(ranks.value), pattern)
+        encoder = Encoder(merges.value, pattern)
         for whole in batches:
             for first in range(0, whole.num_rows, 512):
                 batch = whole.slice(first, 512)
                 texts = batch.column(batch.schema.get_field_index(text_col)).to_pylist()
                 encoder.forget_if_full()
-                yield _with_column(batch, ids_col, pa.array(encoder.encode_all(texts), pa.binary()))
+                ids = encoder.encode_all(texts)
+                batch = _with_column(batch, ids_col, pa.array(ids, pa.binary()))
+                if decoded_col:
+                    batch = _with_column(batch, decoded_col, pa.array(map(merges.value.decode, ids), pa.binary()))
+                yield batch
 
-    return df.mapInArrow(encode, _schema_with(df, ids_col))
+    return df.mapInArrow(encode, schema)
 
 
 def decode_ids(df: DataFrame, ranks_path: str, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
     """``df`` with the bytes that the ids in ``ids_col`` stand for; a null has none."""
-    ranks = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    merges = df.sparkSession.sparkContext.broadcast(Merges(read_ranks(ranks_path)))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = {rank: token for token, rank in ranks.value.items()}.__getitem__
         for batch in batches:
             ids = batch.column(batch.schema.get_field_index(ids_col)).to_pylist()
-            decoded = [b"".join(map(token, np.frombuffer(i or b"", "<u4").tolist())) for i in ids]
-            yield _with_column(batch, bytes_col, pa.array(decoded, pa.binary()))
+            yield _with_column(batch, bytes_col, pa.array(map(merges.value.decode, ids), pa.binary()))
 
-    return df.mapInArrow(decode, _schema_with(df, bytes_col))
+    return df.mapInArrow(decode, _schema_with(df.schema, bytes_col))

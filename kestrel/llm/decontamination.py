@@ -166,6 +166,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_score: float = 0.
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """The documents that contain no benchmark item, all columns unchanged."""
-    leaked = materialize(find_leaks(documents, benchmark, min_score).select("doc_id").distinct(), "leaks")
-    return documents.join(leaked, documents["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
+    """The documents that contain no benchmark item, all columns unchanged.
+
+    A row goes for its own text: others with the same id stay. Rows with a null or empty text stay.
+    """
+    row = F.xxhash64(documents["doc_id"], documents["text"])
+    found = find_leaks(documents.select(row.alias("doc_id"), "text"), benchmark, min_score)
+    leaked = materialize(found.select(F.col("doc_id").alias("leaked_row")).distinct(), "leaks")
+    return documents.join(leaked, row == F.col("leaked_row"), "left_anti")

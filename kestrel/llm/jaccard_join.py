@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.bytestrings import mix, row_chunks, shingle_hashes, text_buffers, word_hashes
@@ -31,6 +31,8 @@ FILTER_BITS = 27
 MAX_FREQUENT = 1 << 20
 LEAST_FREQUENT = 8
 FRAGMENTS = 8
+#: Each leading shingle of a set keeps the names of so many before it.
+EARLIER = 8
 SHINGLES_PER_BUCKET = 1 << 20
 
 
@@ -79,7 +81,8 @@ def least_difference(a: bytes, b: bytes) -> int:
 
 
 def shingle_sets(documents: DataFrame, width: int = 5) -> DataFrame:
-    """``doc_id, n_shingles, set_id, sketch``; the last two are null for a text without words."""
+    """``doc_id, text_hash, n_shingles, set_id, sketch`` from ``doc_id, text_hash, text``; the last two are
+    null for a text without words."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,11 +90,12 @@ def shingle_sets(documents: DataFrame, width: int = 5) -> DataFrame:
             for row, shingles in _sets(batch, width):
                 sizes[row], keys[row], sketches[row] = len(shingles), _set_id(shingles), parity_sketch(shingles)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(sketches, pa.binary())],
-                names=["doc_id", "n_shingles", "set_id", "sketch"],
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                 pa.array(sketches, pa.binary())],
+                names=["doc_id", "text_hash", "n_shingles", "set_id", "sketch"],
             )
 
-    return documents.mapInArrow(describe, "doc_id bigint, n_shingles bigint, set_id bigint, sketch binary")
+    return documents.mapInArrow(describe, "doc_id bigint, text_hash bigint, n_shingles bigint, set_id bigint, sketch binary")
 
 
 def _document_counts(documents: DataFrame, width: int, buckets_log2: int) -> DataFrame:
@@ -136,7 +140,7 @@ def _document_counts(documents: DataFrame, width: int, buckets_log2: int) -> Dat
             names=["bucket", "shared", "shingles", "counts"],
         )
 
-    sent = documents.mapInArrow(collect, "bucket bigint, packed binary")
+    sent = documents.select("text").mapInArrow(collect, "bucket bigint, packed binary")
     return sent.groupBy("bucket").applyInArrow(count, "bucket bigint, shared binary, shingles array<bigint>, counts array<bigint>")
 
 
@@ -161,22 +165,27 @@ def _order(counted: DataFrame, buckets_log2: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _leading_shingles(documents: DataFrame, width: int, percent: int, order: tuple, buckets_log2: int) -> DataFrame:
-    """``shingle, set_id, n``: of each set the first shingles in the global order, so many that two
-    similar sets have one in common; those that no other set has are left out."""
+    """``shingle, set_id, n, place, known``: of each set the first shingles in the global order, so many
+    that two similar sets have one in common; those that no other set has are left out.
+
+    ``place`` is the shingle's place in the set's order, from 0, and ``known`` how many in 1000 of the
+    set's first shingles other sets have too.
+    """
     rest, place = np.uint64(64 - buckets_log2 - 32), np.uint64(64 - FILTER_BITS)
     order_everywhere = documents.sparkSession.sparkContext.broadcast(order)
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared, frequent, counts = order_everywhere.value
-        out: list[tuple[np.ndarray, int, int]] = []
+        out: list[tuple[np.ndarray, np.ndarray, int, int, int]] = []
 
         def rows() -> pa.RecordBatch:
-            sizes = [len(s) for s, _, _ in out]
+            shingles, places, *of_sets = zip(*out, strict=True)
+            sizes = [len(s) for s in shingles]
             return pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([s for s, _, _ in out]).view(np.int64)),
-                 pa.array(np.repeat(np.array([k for _, k, _ in out], np.int64), sizes)),
-                 pa.array(np.repeat(np.array([n for _, _, n in out], np.int64), sizes))],
-                names=["shingle", "set_id", "n"],
+                [pa.array(np.concatenate(shingles).view(np.int64)),
+                 *[pa.array(np.repeat(np.array(values, np.int64), sizes)) for values in of_sets[:2]],
+                 pa.array(np.concatenate(places).astype(np.int32)), pa.array(np.repeat(np.array(of_sets[2], np.int32), sizes))],
+                names=["shingle", "set_id", "n", "place", "known"],
             )
 
         for key, shingles in _distinct_sets(batches, width):
@@ -189,16 +198,16 @@ def _leading_shingles(documents: DataFrame, width: int, percent: int, order: tup
                 spread = np.where(frequent[at] == short, counts[at], 0)
             leading = shingles[np.argsort(spread, kind="stable")[:first]]
             bit = (leading >> place).astype(np.int64)
-            leading = leading[(shared[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1]
-            if len(leading):
-                out.append((leading, key, n))
+            places = np.flatnonzero((shared[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1)
+            if len(places):
+                out.append((leading[places], places, key, n, 1000 * len(places) // first))
             if len(out) >= 4096:
                 yield rows()
                 out = []
         if out:
             yield rows()
 
-    return documents.mapInArrow(lead, "shingle bigint, set_id bigint, n bigint").distinct()
+    return documents.select("text").mapInArrow(lead, "shingle bigint, set_id bigint, n bigint, place int, known int").distinct()
 
 
 def _compare(pairs: DataFrame, classes: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
@@ -223,7 +232,8 @@ def _compare(pairs: DataFrame, classes: DataFrame, documents: DataFrame, width:
     near = bounded.where((100 - percent) * both >= (100 + percent) * F.col("differ"))
 
     ids = near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = materialize(classes.join(ids, "set_id").select("doc_id", "set_id"), "wanted-documents")
+    wanted = materialize(classes.join(ids, "set_id").select("doc_id", "text_hash", "set_id"), "wanted-documents")
+    same = documents["doc_id"].eqNullSafe(wanted["doc_id"]) & (documents["text_hash"] == wanted["text_hash"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -240,7 +250,7 @@ def _compare(pairs: DataFrame, classes: DataFrame, documents: DataFrame, width:
                 )
 
     fragments = materialize(
-        documents.join(wanted, "doc_id").select("set_id", "text")
+        documents.join(wanted, same).select("set_id", "text")
         .mapInArrow(cut, "set_id bigint, fragment bigint, shingles array<bigint>").dropDuplicates(["set_id", "fragment"]),
         "fragments",
     )
@@ -260,46 +270,48 @@ def _compare(pairs: DataFrame, classes: DataFrame, documents: DataFrame, width:
     )
 
 
-def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
-    """``doc_id, n_shingles, component_id``: one row per row of ``documents``.
-
-    Two documents are linked when their sets of ``width``-word shingles have a Jaccard similarity of
-    at least ``percent`` / 100; ``component_id`` is the smallest ``doc_id`` that links lead to, the
-    own one included. A text of fewer words is one shingle. A null, empty or blank text has none and
-    is linked with nothing. A null ``doc_id`` counts as above every other one. Other columns do not
-    matter. Shingles and sets are compared by 64-bit hashes.
-    """
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
+def _groups(documents: DataFrame, percent: int, width: int) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, component_id, kept`` for each row of ``documents``; the kept row of
+    a group is that with the smallest ``doc_id`` and, for rows that share it, the smallest hash."""
+    documents = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     sets = materialize(shingle_sets(documents, width), "shingle-sets")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("smallest")
     classes = materialize(
-        sets.where("set_id is not null").groupBy("set_id").agg(
-            F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.first("sketch").alias("sketch")
-        ),
+        sets.where("set_id is not null").groupBy("set_id")
+        .agg(smallest, F.max("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
+        .select("set_id", "smallest.doc_id", "smallest.text_hash", "n", "sketch"),
         "classes",
     )
     total = classes.agg(F.sum("n")).first()[0] or 0
     if not total:
-        return sets.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+        return sets.select("doc_id", "text_hash", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept"))
     buckets_log2 = min(FILTER_BITS - 3, max(0, (total // SHINGLES_PER_BUCKET).bit_length()))
     order = _order(materialize(_document_counts(documents, width, buckets_log2), "shingle-counts"), buckets_log2)
     leading = materialize(_leading_shingles(documents, width, percent, order, buckets_log2), "leading-shingles")
 
-    centres = materialize(
-        leading.groupBy("shingle").agg(F.min("set_id").alias("a"), F.count(F.lit(1)).alias("size")).where("size > 1"), "centres"
-    )
+    # Of several edited copies, that with the fewest shingles of its own is the nearest to all others.
+    centre = F.max(F.struct("known", "set_id"))["set_id"].alias("a")
+    centres = materialize(leading.groupBy("shingle").agg(centre, F.count(F.lit(1)).alias("size")).where("size > 1"), "centres")
     around = leading.withColumnRenamed("set_id", "b").join(centres, "shingle").where("a != b")
     first = materialize(_compare(around.select("a", "b").distinct(), classes, documents, width, percent), "compared")
 
     joined = materialize(connected_components(first.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))), "joined")
+    # A pair is wanted once, not for each shingle that both have, so each row knows the ones before it.
+    before = Window.partitionBy("b").orderBy("place").rowsBetween(-EARLIER, -1)
     larger = materialize(
         around.where("size > 2").join(first, ["a", "b"]).join(joined.withColumnRenamed("vertex_id", "b"), "b", "left")
-        .select("shingle", "b", "n", "distance", "linked", F.coalesce("component_id", "b").alias("group")),
+        .select("shingle", "b", "n", "place", "distance", "linked", F.coalesce("component_id", "b").alias("group"))
+        .withColumn("earlier", F.collect_list("shingle").over(before)),
         "around-centres",
     )
-    apart = larger.where(~F.col("linked")).select("shingle", *[F.col(c).alias(f"{c}_2") for c in ("b", "n", "distance", "group")])
+    columns = ("b", "n", "place", "distance", "group", "earlier")
+    apart = larger.where(~F.col("linked")).select("shingle", *[F.col(c).alias(f"{c}_2") for c in columns])
+    # What can still overlap if this is the first shingle that both have.
+    ahead = F.least(F.col("n") - F.col("place"), F.col("n_2") - F.col("place_2"))
     possible = (
         (F.col("group") != F.col("group_2"))
-        & (100 * F.least("n", "n_2") >= percent * F.greatest("n", "n_2"))
+        & ((100 + percent) * ahead >= percent * (F.col("n") + F.col("n_2")))
+        & ~F.arrays_overlap("earlier", "earlier_2")
         & F.when(F.col("linked"), F.col("distance_2") - F.col("distance") <= 1 - percent / 100 + 1e-9).otherwise(F.col("b") < F.col("b_2"))
     )
     rest = larger.join(apart, "shingle").where(possible).select(F.least("b", "b_2").alias("a"), F.greatest("b", "b_2").alias("b"))
@@ -308,17 +320,41 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) ->
 
     links = joined.toDF("src", "dst").unionByName(second.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst")))
     linked = connected_components(materialize(links, "links"))
-    grouped = classes.select("set_id", "doc_id").join(linked.withColumnRenamed("vertex_id", "set_id"), "set_id", "left").select(
-        "set_id", "doc_id", F.coalesce("component_id", "set_id").alias("component")
+    grouped = classes.join(linked.withColumnRenamed("vertex_id", "set_id"), "set_id", "left").select(
+        "set_id", "doc_id", "text_hash", F.coalesce("component_id", "set_id").alias("component")
+    )
+    named = materialize(
+        grouped.join(grouped.groupBy("component").agg(smallest), "component")
+        .select("set_id", F.col("smallest.doc_id").alias("component_id"), F.col("smallest.text_hash").alias("kept_hash")),
+        "class-components",
+    )
+    kept = F.col("set_id").isNull() | (F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("kept_hash")))
+    return sets.join(named, "set_id", "left").select(
+        "doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), kept.alias("kept")
     )
-    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = materialize(grouped.join(smallest, "component").select("set_id", "component_id"), "class-components")
-    return sets.join(named, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
+    """``doc_id, n_shingles, component_id``: one row per row of ``documents``.
+
+    Two documents are linked when their sets of ``width``-word shingles have a Jaccard similarity of
+    at least ``percent`` / 100; ``component_id`` is the smallest ``doc_id`` that links lead to, the
+    own one included. A text of fewer words is one shingle. A null, empty or blank text has none and
+    is linked with nothing. A null ``doc_id`` counts as above every other one, and rows that share an id
+    but not a text as different documents. Other columns do not matter. Shingles and sets are compared by
+    64-bit hashes.
+    """
+    return _groups(documents, percent, width).select("doc_id", "n_shingles", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """One document of each group of linked ones, that with the smallest ``doc_id``; all columns
-    unchanged. See :func:`near_duplicates`."""
-    found = near_duplicates(documents, percent, width)
-    dropped = materialize(found.where("doc_id != component_id").select("doc_id"), "near-copies")
-    return documents.join(dropped, "doc_id", "left_anti")
+    unchanged. See :func:`near_duplicates`.
+
+    Rows are dropped by id and text, so a different text under the same id stays. Rows equal in both are
+    one document delivered several times, and stay or go together.
+    """
+    found = _groups(documents, percent, width)
+    dropped = materialize(found.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash")), "near-copies")
+    same = documents["doc_id"].cast("long").eqNullSafe(F.col("dropped_id")) & (F.xxhash64(documents["text"]) == F.col("dropped_hash"))
+    return documents.join(dropped, same, "left_anti")

@@ -67,12 +67,11 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str, ranks_path: str | None
     ``ranks_path`` defaults to the multilingual rank file in the folder that TOKENIZER_DIR names.
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = bpe.encode_texts(_documents(spark, tables_dir), path).drop("text")
-    return bpe.decode_ids(encoded, path).select(
+    return bpe.encode_texts(_documents(spark, tables_dir), path, decoded_col="text").select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 

@@ -47,7 +47,10 @@ def test_clean_documents_stay(spark):
     documents, benchmark = made_up_tables(spark)
     kept = drop_leaks(documents, benchmark)
     assert kept.columns == documents.columns
-    assert {r.doc_id for r in kept.collect()} == {0, 1, *range(4, 31)}
+    rows = kept.collect()
+    assert {r.doc_id for r in rows} == {0, 1, *range(4, 31), 100}
+    # Of the rows with this id only the clean one stays.
+    assert [r.text for r in rows if r.doc_id == 100] == ["again"]
     assert drop_leaks(documents, benchmark.limit(0)).count() == documents.count()
     assert find_leaks(documents.limit(0), benchmark).collect() == []
 

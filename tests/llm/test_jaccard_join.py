@@ -62,3 +62,28 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
+
+
+def test_rows_that_share_an_id_or_have_none(spark):
+    a, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    rows = [(1, a), (5, a + " more"), (5, other), (None, a + " again"), (None, other + " x"), (None, "alone here"), (1, a)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = sorted((r.component_id or 0, r.doc_id or 0) for r in near_duplicates(df).collect())
+    assert found == [(0, 0), (1, 0), (1, 1), (1, 1), (1, 5), (5, 0), (5, 5)]
+    kept = sorted((r.doc_id or 0, r.text) for r in drop_near_duplicates(df).collect())
+    assert kept == [(0, "alone here"), (1, a), (1, a), (5, other)]
+
+
+def test_many_edited_copies_of_one_text(spark):
+    """Copies that are each near the original but often not near each other, and a very long text."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for _ in range(150):
+        words = list(base)
+        for _ in range(rng.randint(0, 5)):
+            words[rng.randrange(120)] = f"e{rng.random()}"
+        rows.append(" ".join(words))
+    rows += [" ".join(f"v{i % 5000}" for i in range(60_000)), " ".join(f"v{i % 5000}" for i in range(50_000))]
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string").repartition(3)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(df).collect()} == expected(list(enumerate(rows)))
