@@ -211,14 +211,13 @@ def _leading_shingles(documents: DataFrame, width: int, percent: int, order: tup
 
 
 def _compare(pairs: DataFrame, classes: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """``a, b, distance, linked`` for each pair of classes.
+    """``a, b, distance, linked`` for each pair of classes in ``a, b, n_a, n_b``.
 
     ``distance`` is the Jaccard distance of pairs that may be similar and a lower bound of it for
-    those whose sketches already differ too much.
+    those whose sizes or sketches already differ too much.
     """
-    sides = [
-        classes.select(F.col("set_id").alias(s), F.col("n").alias(f"n_{s}"), F.col("sketch").alias(f"sketch_{s}")) for s in "ab"
-    ]
+    sides = [classes.select(F.col("set_id").alias(s), F.col("sketch").alias(f"sketch_{s}")) for s in "ab"]
+    sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,8 +225,12 @@ def _compare(pairs: DataFrame, classes: DataFrame, documents: DataFrame, width:
             least = pa.array([least_difference(x, y) for x, y in sketches], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], least], names=["a", "b", "n_a", "n_b", "differ"])
 
-    sketched = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b")
-    bounded = materialize(sketched.mapInArrow(bound, "a bigint, b bigint, n_a bigint, n_b bigint, differ bigint"), "bounded-pairs")
+    pairs = materialize(pairs, "pairs")
+    sketched = pairs.where(sizes).join(sides[0], "a").join(sides[1], "b").select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b")
+    apart = pairs.where(~sizes).select("a", "b", "n_a", "n_b", F.abs(F.col("n_a") - F.col("n_b")).alias("differ"))
+    bounded = materialize(
+        sketched.mapInArrow(bound, "a bigint, b bigint, n_a bigint, n_b bigint, differ bigint").unionByName(apart), "bounded-pairs"
+    )
     both = F.col("n_a") + F.col("n_b")
     near = bounded.where((100 - percent) * both >= (100 + percent) * F.col("differ"))
 
@@ -290,10 +293,10 @@ def _groups(documents: DataFrame, percent: int, width: int) -> DataFrame:
     leading = materialize(_leading_shingles(documents, width, percent, order, buckets_log2), "leading-shingles")
 
     # Of several edited copies, that with the fewest shingles of its own is the nearest to all others.
-    centre = F.max(F.struct("known", "set_id"))["set_id"].alias("a")
-    centres = materialize(leading.groupBy("shingle").agg(centre, F.count(F.lit(1)).alias("size")).where("size > 1"), "centres")
+    centre = leading.groupBy("shingle").agg(F.max(F.struct("known", "set_id", "n")).alias("c"), F.count(F.lit(1)).alias("size"))
+    centres = materialize(centre.where("size > 1").select("shingle", F.col("c.set_id").alias("a"), F.col("c.n").alias("n_a"), "size"), "centres")
     around = leading.withColumnRenamed("set_id", "b").join(centres, "shingle").where("a != b")
-    first = materialize(_compare(around.select("a", "b").distinct(), classes, documents, width, percent), "compared")
+    first = materialize(_compare(around.select("a", "b", "n_a", F.col("n").alias("n_b")).distinct(), classes, documents, width, percent), "compared")
 
     joined = materialize(connected_components(first.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))), "joined")
     # A pair is wanted once, not for each shingle that both have, so each row knows the ones before it.
@@ -314,9 +317,11 @@ def _groups(documents: DataFrame, percent: int, width: int) -> DataFrame:
         & ~F.arrays_overlap("earlier", "earlier_2")
         & F.when(F.col("linked"), F.col("distance_2") - F.col("distance") <= 1 - percent / 100 + 1e-9).otherwise(F.col("b") < F.col("b_2"))
     )
-    rest = larger.join(apart, "shingle").where(possible).select(F.least("b", "b_2").alias("a"), F.greatest("b", "b_2").alias("b"))
+    rest = larger.join(apart, "shingle").where(possible).select(
+        F.least("b", "b_2").alias("a"), F.greatest("b", "b_2").alias("b"), F.col("n").alias("n_a"), F.col("n_2").alias("n_b")
+    )
     compared = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    second = _compare(rest.distinct().join(compared, ["a", "b"], "left_anti"), classes, documents, width, percent)
+    second = _compare(rest.dropDuplicates(["a", "b"]).join(compared, ["a", "b"], "left_anti"), classes, documents, width, percent)
 
     links = joined.toDF("src", "dst").unionByName(second.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst")))
     linked = connected_components(materialize(links, "links"))
