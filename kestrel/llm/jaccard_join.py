@@ -210,6 +210,25 @@ def _leading_shingles(documents: DataFrame, width: int, percent: int, order: tup
     return documents.select("text").mapInArrow(lead, "shingle bigint, set_id bigint, n bigint, place int, known int").distinct()
 
 
+def _maybe_wanted(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose ``text_hash`` may be in ``wanted``, found before any text is shuffled.
+
+    Each wanted hash sets one of 2**27 bits, so what is broadcast is 16 MB at most. The more hashes are
+    wanted, the more other rows pass too.
+    """
+    place = F.pmod("text_hash", F.lit(1 << FILTER_BITS))
+    bits = wanted.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    return (
+        documents.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("bucket"))
+        .where(F.getbit(byte, (bit % 8).cast("int")) == 1)
+        .select(documents.columns)
+    )
+
+
 def _compare(pairs: DataFrame, classes: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """``a, b, distance, linked`` for each pair of classes in ``a, b, n_a, n_b``.
 
@@ -236,7 +255,8 @@ def _compare(pairs: DataFrame, classes: DataFrame, documents: DataFrame, width:
 
     ids = near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     wanted = materialize(classes.join(ids, "set_id").select("doc_id", "text_hash", "set_id"), "wanted-documents")
-    same = documents["doc_id"].eqNullSafe(wanted["doc_id"]) & (documents["text_hash"] == wanted["text_hash"])
+    texts = _maybe_wanted(documents, wanted)
+    same = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_hash"] == wanted["text_hash"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -253,7 +273,7 @@ def _compare(pairs: DataFrame, classes: DataFrame, documents: DataFrame, width:
                 )
 
     fragments = materialize(
-        documents.join(wanted, same).select("set_id", "text")
+        texts.join(wanted, same).select("set_id", "text")
         .mapInArrow(cut, "set_id bigint, fragment bigint, shingles array<bigint>").dropDuplicates(["set_id", "fragment"]),
         "fragments",
     )
