@@ -14,7 +14,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions import utc_timestamp_literal
@@ -59,8 +59,22 @@ class RatingModel:
                 scored = residual.withColumn(
                     "raw", F.col("raw") + F.nanvl(F.col("prediction").cast("double"), F.lit(0.0))
                 )
-        clipped = F.least(F.greatest(F.col("raw"), F.lit(MIN_RATING)), F.lit(MAX_RATING))
-        return scored.select("user_id", "item_id", clipped.alias("predicted"))
+        return scored.select("user_id", "item_id", self.clipped(F.col("raw")).alias("predicted"))
+
+    def vectors(self) -> tuple[DataFrame, DataFrame]:
+        """``user_id, factors`` and ``item_id, factors``; their inner products order items for a user as the
+        predictions do, and lack only the user's own bias and the global mean."""
+        of_users = self.factors.userFactors.join(self.user_numbers, F.col("id") == F.col("user_no"))
+        of_items = self.factors.itemFactors.join(self.item_numbers, F.col("id") == F.col("item_no")).join(self.item_bias, "item_id")
+        wide = F.col("features").cast("array<double>")
+        return (
+            of_users.select("user_id", F.array_append(wide, F.lit(1.0)).alias("factors")),
+            of_items.select("item_id", F.array_append(wide, F.col("b_i")).alias("factors")),
+        )
+
+    def clipped(self, raw: Column) -> Column:
+        """A prediction within the rating scale."""
+        return F.least(F.greatest(raw, F.lit(MIN_RATING)), F.lit(MAX_RATING))
 
     def release(self) -> None:
         """Drop the cached bias tables of a model that is no longer needed."""
@@ -153,9 +167,11 @@ def fit_rating_model(
     train: DataFrame, validation_cutoff: str, kinds: tuple[str, ...] = ("item_mean", "biases", "factors")
 ) -> RatingModel:
     """Choose the model kind of ``kinds`` on rows before/after the UTC time ``validation_cutoff``, then refit
-    on all of ``train``."""
+    on all of ``train``. Without any earlier row it is the item mean."""
     boundary = utc_timestamp_literal(train, "rated_at", validation_cutoff)
     early = train.where(F.col("rated_at") < boundary)
+    if early.isEmpty():
+        return fit(train, "item_mean")
     held = known_pairs(train.where(F.col("rated_at") >= boundary), early)
     scores = {}
     for kind in kinds:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +16,8 @@ from kestrel.functions import is_decimal_text, is_integer_text
 from kestrel.operators import similarity as sim_ops
 from kestrel.operators.common import attach_names
 from kestrel.operators.recommendations import recommend_for_every_user
-from kestrel.session import result_path, materialize
+from kestrel.plans.similarity import publish_pairs
+from kestrel.session import derived_path, materialize, path_exists, publish, result_path
 from kestrel.sources import drop_header, read_table
 from kestrel.sources.catalogue import catalogue_lines, parse_item_pipe_lines, parse_movies_csv_lines
 from kestrel.sources.exports import (
@@ -26,6 +26,7 @@ from kestrel.sources.exports import (
     parse_rating_exports,
     rating_export_fields,
 )
+from kestrel.sources.tables import table_state
 
 log = logging.getLogger(__name__)
 
@@ -218,21 +219,19 @@ def _similar_movies(
     k: int,
     name: str,
 ) -> DataFrame:
-    parsed = parse_rating_exports(files, (layout,), timed=False).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parsed.where(F.col("reason").isNotNull()).select("path", "line", "reason").write.parquet(
-            result_path(spark, name, tables_dir, "rejects")
-        )
-        ratings = parsed.where(F.col("reason").isNull()).select("user_id", "item_id", "rating")
-        similarity_path = result_path(spark, name, tables_dir, "similarity")
-        sim_ops.item_similarity(ratings).sortWithinPartitions("item_a", "item_b").write.parquet(
-            similarity_path
-        )
-    finally:
-        parsed.unpersist()
-    similarity = spark.read.parquet(similarity_path)
-    passing = sim_ops.filter_similar_pairs(similarity, item_id, min_score, min_strength)
-    return sim_ops.rank_and_name(passing, titles, k)
+    """Look ``item_id`` up in the stored pair table of one export layout.
+
+    The table and the rejected lines are written by the first lookup after a change of the raw files,
+    and only read by later ones.
+    """
+    base = derived_path(spark, name, tables_dir, table_state(files))
+    if not path_exists(spark, f"{base}/similarity"):
+        parsed = materialize(parse_rating_exports(files, (layout,), timed=False), "export-ratings")
+        publish(parsed.where("reason is not null").select("path", "line", "reason"), f"{base}/rejects")
+        publish_pairs(parsed.where("reason is null").select("user_id", "item_id", "rating"), f"{base}/similarity")
+    pairs = spark.read.parquet(f"{base}/similarity").where(F.col("query_item_id") == item_id)
+    passing = pairs.where((F.col("score") > min_score) & (F.col("strength") > min_strength))
+    return sim_ops.rank_and_name(passing.select("item_id", "score", "strength"), titles, k)
 
 
 def _export_similar_sql(fields: str, where: str, titles: str, item: int, score: float, strength: int, k: int) -> str:
@@ -272,8 +271,8 @@ def similar_items_export_job(
 ) -> DataFrame:
     """The large similar-movies job over comma-separated exports and the movie file.
 
-    Quarantines malformed export lines, writes the item-pair similarity table for later lookups,
-    then lists the top k titles most similar to ``item_id``.
+    The first run sets malformed export lines aside and stores the similarity of all item pairs; every
+    run lists the top k titles most similar to ``item_id`` from that table.
     """
     files = _files(spark, tables_dir)
     movies = movie_titles(spark, tables_dir).distinct()

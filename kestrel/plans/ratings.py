@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import approx, common
 from kestrel.operators import ratings as ops
-from kestrel.session import result_path
+from kestrel.session import derived_path, materialize, next_version, path_exists, publish, result_path
 from kestrel.sources import read_table
 
 log = logging.getLogger(__name__)
@@ -167,11 +167,21 @@ SELECT user_id, item_id, rating, rated_at, received_at FROM (
 def merge_latest_ratings(spark: SparkSession, updates: DataFrame, target_path: str) -> DataFrame:
     """Merge delivered ratings into the keyed table at ``target_path`` and return the table.
 
-    The current rows among the updates are added to the folder, and reading it takes the current row
-    of each user and item. Nothing written is replaced: a merge costs no more than its updates, one
-    that stopped halfway can be repeated, and the order of merges does not matter.
+    The updates that are newer than the table's row of the same user and item are added to the folder,
+    and reading it takes the current row of each. Nothing written is replaced, so a merge that stopped
+    halfway can be repeated, and one without any news writes nothing.
     """
-    ops.latest_ratings(updates).write.mode("append").parquet(target_path)
+    newest = ops.latest_ratings(updates)
+    if path_exists(spark, target_path):
+        order = F.struct("rated_at", "received_at", "rating")
+        current = ops.latest_ratings(spark.read.parquet(target_path)).select(
+            F.col("user_id").alias("user"), F.col("item_id").alias("item"), order.alias("current")
+        )
+        known = F.col("user_id").eqNullSafe(F.col("user")) & F.col("item_id").eqNullSafe(F.col("item")) & (order <= F.col("current"))
+        newest = materialize(newest.join(current, known, "left_anti"), "newer-ratings")
+        if newest.isEmpty():
+            return ops.latest_ratings(spark.read.parquet(target_path)).select(*ops.RATING_COLUMNS)
+    newest.write.mode("append").parquet(target_path)
     return ops.latest_ratings(spark.read.parquet(target_path)).select(*ops.RATING_COLUMNS)
 
 
@@ -192,14 +202,15 @@ SELECT CAST(date_trunc('month', rated_at) AS DATE) AS month, count(*) AS n FROM
 def archive_ratings_by_month(spark: SparkSession, tables_dir: str, archive_path: str | None = None) -> DataFrame:
     """Write every delivered row under the UTC month of its rating; report rows per month.
 
-    Every run writes an archive of its own, which holds the given rows and no others. Rows are
-    gathered by month before writing, in parts of even size, so a month has few files and a large
-    month several.
+    A run replaces the archive: it writes the next version, which holds the given rows and no others.
+    :func:`kestrel.session.current_version` names the one to read. Rows are gathered by month before
+    writing, in parts of even size, so a month has few files and a large month several.
     """
-    target = archive_path or result_path(spark, "ratings_by_month", tables_dir)
+    archive = archive_path or derived_path(spark, "ratings_by_month", tables_dir)
     months = ops.ratings_by_month(_ratings(spark, tables_dir))
-    months.hint("rebalance", "month").write.partitionBy("month").parquet(target)
-    written = spark.read.parquet(target)
+    target = next_version(spark, archive)
+    publish(months.hint("rebalance", "month"), target, "month")
+    written = spark.read.schema(months.schema).parquet(target)
     return written.groupBy(F.col("month").cast("date").alias("month")).agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -10,6 +10,7 @@ are expected to be shared storage on a cluster.
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,14 +87,34 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
 
 
-def publish(df: DataFrame, path: str) -> None:
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The newest of the folders ``version=1``, ``version=2``, ... in ``root``, or None without any.
+
+    A table that is replaced as a whole gets a new version each time. Earlier ones stay, so whoever
+    reads them is not disturbed.
+    """
+    if not path_exists(spark, root):
+        return None
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    listed = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hadoop_path)
+    numbers = [int(m[1]) for f in listed if (m := re.fullmatch(r"version=(\d+)", f.getPath().getName()))]
+    return f"{root}/version={max(numbers)}" if numbers else None
+
+
+def next_version(spark: SparkSession, root: str) -> str:
+    """The folder that follows :func:`current_version`."""
+    current = current_version(spark, root)
+    return f"{root}/version={int(current.rpartition('=')[2]) + 1 if current else 1}"
+
+
+def publish(df: DataFrame, path: str, *partition_by: str) -> None:
     """Write ``df`` into a fresh folder and then rename it to ``path``, so readers see all or nothing.
 
     When another run has published ``path`` in the meantime, that one stays.
     """
     spark = df.sparkSession
     written = f"{path}-{uuid.uuid4().hex}"
-    df.write.parquet(written)
+    df.write.partitionBy(*partition_by).parquet(written)
     if not path_exists(spark, path):
         jvm = spark.sparkContext._jvm
         source, target = jvm.org.apache.hadoop.fs.Path(written), jvm.org.apache.hadoop.fs.Path(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.session import is_directory
 
@@ -16,6 +17,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def table_state(table: DataFrame) -> str:
+    """A name for the present files of a table that :func:`read_table` gave, another one after any change."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return f"{table.select(file.alias('file')).distinct().agg(F.sum(F.pmod('file', F.lit(1 << 40)))).first()[0] or 0:x}"
+
+
 def stream_table(
     spark: SparkSession,
     tables_dir: str,

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from kestrel.operators import model as M
+from kestrel.operators import recommendations as R
 from kestrel.plans import model as jobs
+from kestrel.plans.ratings import archive_ratings_by_month
 from kestrel.sources import read_table
+from kestrel.streaming.jobs import RATING_SCHEMA, ratings_stream_ingest
 
 
 def test_model_beats_item_mean_on_later_ratings(spark, tables_mid, scratch_dir):
@@ -45,3 +51,38 @@ def test_factors_accept_ids_beyond_32_bits(spark):
     asked = spark.createDataFrame([(far, far), (far + 1, 7), (7, far + 1)], "user_id long, item_id long")
     assert all(0.5 <= r.predicted <= 5.0 for r in model.predict(asked).collect())
     assert M.rmse(model.predict(train.select("user_id", "item_id")), train) < M.rmse(M.fit(train, "item_mean").predict(train.select("user_id", "item_id")), train)
+
+
+def test_opposite_tastes_get_different_recommendations(spark, scratch_dir):
+    """Made-up ratings: even users love even items and hate odd ones, odd users the other way round."""
+    start = dt.datetime(2018, 1, 1)
+    rows = [(u, i, 5.0 if (u + i) % 2 == 0 else 1.0, start, start) for u in range(20) for i in range(30) if (u * 7 + i * 3) % 5]
+    spark.createDataFrame(rows, RATING_SCHEMA).write.parquet(f"{scratch_dir}/ratings.parquet")
+    spark.createDataFrame([(i, f"item {i}", None) for i in range(30)], "item_id long, title string, genres string").write.parquet(f"{scratch_dir}/titles.parquet")
+    first = {r.user_id: r for r in jobs.learned_top_recommendations(spark, scratch_dir, k=3).where("rank = 1").collect()}
+    assert len(first) == 20 and all((r.user_id + r.item_id) % 2 == 0 and r.predicted > 3 for r in first.values())
+
+
+def test_search_in_blocks_equals_trying_every_item(spark):
+    rng = np.random.default_rng(5)
+    users, items = rng.integers(-3, 4, (40, 3)), rng.integers(-3, 4, (90, 3)) * rng.integers(1, 5, (90, 1))
+    rated = {(u, int(i)) for u in range(40) for i in rng.choice(90, u * 2 + 8, replace=False)}
+    found = R.best_by_factors(
+        spark.createDataFrame([(u, v) for u, v in enumerate(users.astype(float).tolist())], "user_id long, factors array<double>"),
+        spark.createDataFrame([(i, v) for i, v in enumerate(items.astype(float).tolist())], "item_id long, factors array<double>"),
+        spark.createDataFrame(sorted(rated), "user_id long, item_id long"), k=6, items_at_once=20,
+    )
+    expected = []
+    for u in range(40):
+        left = sorted((-int(users[u] @ items[i]), i) for i in range(90) if (u, i) not in rated)[:6]
+        expected += [(u, rank, i, float(-score)) for rank, (score, i) in enumerate(left, 1)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_jobs_on_empty_ratings(spark, scratch_dir):
+    spark.createDataFrame([], RATING_SCHEMA).write.parquet(f"{scratch_dir}/ratings.parquet")
+    spark.createDataFrame([], "item_id long, title string, genres string").write.parquet(f"{scratch_dir}/titles.parquet")
+    assert jobs.rating_prediction_model(spark, scratch_dir).collect() == []
+    assert jobs.learned_top_recommendations(spark, scratch_dir).collect() == []
+    assert archive_ratings_by_month(spark, scratch_dir).collect() == []
+    assert ratings_stream_ingest(spark, scratch_dir).collect() == []
