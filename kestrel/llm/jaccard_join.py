@@ -119,7 +119,7 @@ def _document_counts(documents: DataFrame, width: int, buckets_log2: int) -> Dat
         for _, shingles in _distinct_sets(batches, width):
             parts.append(shingles)
             held += len(shingles)
-            if held > 1 << 22:
+            if held > 1 << 20:
                 yield packed(parts)
                 parts, held = [], 0
         if parts:
