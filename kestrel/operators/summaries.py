@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kestrel.functions import month_start, strip_whitespace, to_cents, yyyymmdd_to_date
 
 MISSING_READING = -9999
+DAYS_PER_DECADE = 3652.5
 OBSERVATION_COLUMNS = [
     "station_id", "obs_date", "element", "reading", "m_flag", "q_flag", "s_flag", "obs_time",
 ]
@@ -251,3 +252,36 @@ def customer_retention(purchases: DataFrame) -> DataFrame:
     counts = months.groupBy("cohort_month", since).agg(F.count(F.lit(1)).alias("customers"))
     first = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
     return counts.withColumn("cohort_size", first).withColumn("retention", F.col("customers") / F.col("cohort_size"))
+
+
+def station_trend(observations: DataFrame, element: str = "TMIN") -> DataFrame:
+    """``station_id, n, trend, trend_error``: change of ``element`` per decade at each station.
+
+    Readings and their dates are compared with their means over the same calendar month of all years,
+    so seasons and months that are missing in some years don't count as a trend. ``trend`` is the
+    slope of the least-squares line and ``trend_error`` its standard error, both in the unit of the
+    readings for each 3652.5 days. Both are NULL where a station's dates show no spread within any
+    month; the error is also NULL where too few readings are left to estimate it.
+
+    One sum for each station and month holds all that the line needs. The sums are exact integers,
+    so adding a constant to all readings of a month changes nothing.
+    """
+    kept = clean_observations(observations).where(F.col("element") == F.lit(element))
+    t, y = F.unix_date("obs_date").cast("decimal(10,0)"), F.col("reading").cast("decimal(10,0)")
+    months = kept.groupBy("station_id", F.month("obs_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(v).alias(name) for name, v in {"t": t, "y": y, "tt": t * t, "ty": t * y, "yy": y * y}.items()],
+    )
+
+    def spread(products: str, a: str, b: str):
+        n = F.col("n").cast("decimal(18,0)")
+        return F.sum((n * F.col(products) - F.col(a) * F.col(b)).cast("double") / F.col("n")).alias(products)
+
+    fit = months.groupBy("station_id").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("k"), spread("tt", "t", "t"), spread("ty", "t", "y"), spread("yy", "y", "y")
+    )
+    xx, free = F.col("tt"), F.col("n") - F.col("k") - 1
+    slope = F.when(xx > 0, F.col("ty") / xx)
+    left = F.greatest(F.col("yy") - slope * F.col("ty"), F.lit(0.0))
+    error = F.when((xx > 0) & (free > 0), F.sqrt(left / (free * xx)))
+    return fit.select("station_id", "n", (DAYS_PER_DECADE * slope).alias("trend"), (DAYS_PER_DECADE * error).alias("trend_error"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import approx, common
 from kestrel.operators import ratings as ops
+from kestrel.operators.item_quality import item_quality
 from kestrel.session import derived_path, materialize, next_version, path_exists, publish, result_path
 from kestrel.sources import read_table
 
@@ -271,3 +272,12 @@ def rating_history_job(spark: SparkSession, tables_dir: str, earlier_path: str |
     """The full history of every user's rating of every item, late deliveries fitted in."""
     target = result_path(spark, "rating_history", tables_dir)
     return merge_rating_history(spark, _ratings(spark, tables_dir), target, earlier_path)
+
+
+def fair_item_ranking_job(spark: SparkSession, tables_dir: str, weight: float = 10.0) -> DataFrame:
+    """``rank, item_id, title, quality, n``: all items by how well they are liked, corrected for generous
+    and harsh raters and for items with few ratings. Equal qualities go by item id."""
+    found = item_quality(ops.latest_ratings(_ratings(spark, tables_dir)), weight)
+    ranked = common.number_rows(found, [F.col("quality").desc(), F.col("item_id")], "rank")
+    named = common.attach_names(ranked, _titles(spark, tables_dir), "item_id", ["title"])
+    return named.select(F.col("rank").cast("int"), "item_id", "title", "quality", "n")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import summaries as ops
+from kestrel.operators.baskets import bought_together
 from kestrel.session import result_path
 from kestrel.sources import read_table
 
@@ -233,3 +234,29 @@ FROM c JOIN s USING (cohort_month)
 def customer_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For customers grouped by the month of their first purchase, how many buy again in each later month."""
     return ops.customer_retention(_purchases(spark, tables_dir))
+
+
+STATION_TREND_SQL = f"""
+WITH r AS (SELECT station_id, month(obs_date) AS month, reading AS y, obs_date - DATE '1970-01-01' AS t
+           FROM ({CLEAN_OBSERVATIONS_SQL}) WHERE element = 'TMIN'),
+d AS (SELECT station_id, month, y - avg(y) OVER m AS v, t - avg(t) OVER m AS s
+      FROM r WINDOW m AS (PARTITION BY station_id, month)),
+f AS (SELECT station_id, count(*) AS n, count(DISTINCT month) AS k, sum(s * s) AS x,
+             CASE WHEN sum(s * s) > 1e-6 THEN sum(s * v) / sum(s * s) END AS b FROM d GROUP BY station_id),
+e AS (SELECT station_id, sum((v - b * s) ** 2) AS rest FROM d JOIN f USING (station_id) GROUP BY station_id)
+SELECT station_id, n, 3652.5 * b AS trend,
+       CASE WHEN b IS NOT NULL AND n > k + 1 THEN 3652.5 * sqrt(rest / ((n - k - 1) * x)) END AS trend_error
+FROM f JOIN e USING (station_id)
+"""
+
+
+def station_trend_job(spark: SparkSession, tables_dir: str, element: str = "TMIN") -> DataFrame:
+    """Whether each station grew warmer or colder over the years, seasons taken out, and how certain that is."""
+    return ops.station_trend(_observations(spark, tables_dir), element)
+
+
+def bought_together_job(
+    spark: SparkSession, tables_dir: str, min_support_pct: int = 10, min_confidence_pct: int = 50
+) -> DataFrame:
+    """Rules for offers: products that the buyers of certain other products buy more often than chance."""
+    return bought_together(_purchases(spark, tables_dir), min_support_pct, min_confidence_pct)

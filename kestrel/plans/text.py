@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators import passages
 from kestrel.operators import text as ops
-from kestrel.session import result_path
+from kestrel.session import derived_path, path_exists, publish, result_path
 from kestrel.sources import read_table
+from kestrel.sources.tables import table_state
 
 # Word-token split in DuckDB: runs of characters other than letters, digits and underscore.
 _WORDS = r"regexp_split_to_array(line, '[^\p{L}\p{N}_]+')"
 # Whitespace-token split in DuckDB, empty pieces removed.
 _WS_TOKENS = r"list_filter(regexp_split_to_array(line, '[\t-\r\x1c-\x1f\x85\p{Z}]+'), lambda x: x <> '')"
 
+#: Questions that the passage search answers when it is given none.
+DEFAULT_QUESTIONS = ("Chapter IV", "Who was he?", "to the lo and of the rave")
+
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "book_lines")
@@ -184,3 +191,61 @@ def book_search_index(spark: SparkSession, tables_dir: str, index_path: str | No
     index = ops.search_index(_lines(spark, tables_dir)).repartitionByRange("word", "book_id")
     index.sortWithinPartitions("word", "book_id").write.parquet(target)
     return spark.read.parquet(target)
+
+
+BOOK_PHRASES_SQL = f"""
+WITH w AS (SELECT book_id, line_no, pos, word FROM ({TOKENIZE_WORDS_SQL}) WHERE word <> ''),
+p AS (SELECT word AS word_1, lead(word) OVER (PARTITION BY book_id ORDER BY line_no, pos) AS word_2 FROM w),
+c AS (SELECT word_1, word_2, count(*) AS n FROM p WHERE word_2 IS NOT NULL GROUP BY ALL),
+m AS (SELECT *, CAST(sum(n) OVER (PARTITION BY word_1) AS DOUBLE) AS a,
+             CAST(sum(n) OVER (PARTITION BY word_2) AS DOUBLE) AS b, CAST(sum(n) OVER () AS DOUBLE) AS t FROM c),
+s AS (SELECT word_1, word_2, n, a * b / t AS expected, 2 * (
+        n * ln(n / (a * b / t))
+        + CASE WHEN a > n THEN (a - n) * ln((a - n) / (a * (t - b) / t)) ELSE 0 END
+        + CASE WHEN b > n THEN (b - n) * ln((b - n) / ((t - a) * b / t)) ELSE 0 END
+        + CASE WHEN t - a - b + n > 0 THEN (t - a - b + n) * ln((t - a - b + n) / ((t - a) * (t - b) / t)) ELSE 0 END
+      ) AS score FROM m)
+SELECT * FROM s WHERE n >= 5 AND n > expected AND score >= 10.83
+"""
+
+
+def book_phrases_job(spark: SparkSession, tables_dir: str, min_n: int = 5, min_score: float = 10.83) -> DataFrame:
+    """The set phrases of the books: neighbouring words that occur together far more often than by chance."""
+    return passages.set_phrases(_lines(spark, tables_dir), min_n, min_score)
+
+
+_QUESTIONS = ", ".join(f"('{q}')" for q in DEFAULT_QUESTIONS)
+
+PASSAGE_SEARCH_SQL = rf"""
+WITH t AS (SELECT book_id, line_no, list_filter({_WORDS}, lambda x: x <> '') AS words FROM book_lines),
+l AS (SELECT *, line_no - row_number() OVER (PARTITION BY book_id ORDER BY line_no) AS run FROM t WHERE len(words) > 0),
+s AS (SELECT book_id, run, min(line_no) AS first_line, max(line_no) AS last_line, sum(len(words)) AS size
+      FROM l GROUP BY ALL),
+m AS (SELECT count(*) AS passages, avg(size) AS mean FROM s),
+c AS (SELECT book_id, run, lower(word) AS word, count(*) AS n FROM (SELECT book_id, run, unnest(words) AS word FROM l)
+      GROUP BY ALL),
+d AS (SELECT word, count(*) AS p FROM c GROUP BY word),
+q AS (SELECT DISTINCT question, lower(word) AS word FROM (
+        SELECT line AS question, unnest({_WORDS}) AS word FROM (VALUES {_QUESTIONS}) v(line)) WHERE word <> ''),
+r AS (SELECT question, book_id, first_line, last_line,
+             round(sum(ln(1 + (passages - p + 0.5) / (p + 0.5)) * 2.2 * n / (n + 0.3 + 0.9 * size / mean)), 6) AS score
+      FROM q JOIN c USING (word) JOIN d USING (word) JOIN s USING (book_id, run) CROSS JOIN m GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY question ORDER BY score DESC, book_id, first_line) AS rank FROM r)
+SELECT question, CAST(rank AS INTEGER) AS rank, book_id, first_line, last_line, score FROM k WHERE rank <= 10
+"""
+
+
+def passage_search_job(
+    spark: SparkSession, tables_dir: str, questions: Iterable[str] = DEFAULT_QUESTIONS, k: int = 10
+) -> DataFrame:
+    """The k passages of the books that best answer each question, best first.
+
+    The search index is written once for the present files of the books; later searches only read it.
+    Its files hold ranges of words, so a search skips those without a word of its questions.
+    """
+    lines = _lines(spark, tables_dir)
+    path = derived_path(spark, "passage_index", tables_dir, table_state(lines))
+    if not path_exists(spark, path):
+        index = passages.passage_index(lines).repartitionByRange("word", "book_id", "first_line")
+        publish(index.sortWithinPartitions("word", "book_id", "first_line"), path)
+    return passages.search_passages(spark.read.parquet(path), questions, k)
