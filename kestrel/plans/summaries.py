@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import summaries as ops
 from kestrel.operators.baskets import bought_together
-from kestrel.session import result_path
+from kestrel.operators.forecast import examples, fit_spend_model, forecast_errors, yearly_spend
+from kestrel.session import materialize, result_path
 from kestrel.sources import read_table
 
+log = logging.getLogger(__name__)
+
 # Amount rounded to cents, half away from zero, from its shortest decimal text (DuckDB form).
 _CENTS = "round(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,20)), 2)"
 # Element code with surrounding whitespace removed (DuckDB form).
@@ -260,3 +265,24 @@ def bought_together_job(
 ) -> DataFrame:
     """Rules for offers: products that the buyers of certain other products buy more often than chance."""
     return bought_together(_purchases(spark, tables_dir), min_support_pct, min_confidence_pct)
+
+
+def customer_spend_forecast_job(
+    spark: SparkSession, tables_dir: str, cutoff: str = "2019-01-01", model_path: str | None = None
+) -> DataFrame:
+    """``customer_id, predicted, actual``: each customer's spend in the year from ``cutoff`` (UTC) on, as
+    forecast from earlier purchases and as it turned out.
+
+    Saves the model with its predictions (``predictions``) and errors (``report``) beside it.
+    """
+    target = model_path or result_path(spark, "spend_forecast", tables_dir)
+    spend = materialize(yearly_spend(_purchases(spark, tables_dir), cutoff), "yearly-spend")
+    if spend.isEmpty():
+        return spark.createDataFrame([], "customer_id bigint, predicted double, actual decimal(18,2)")
+    model = fit_spend_model(spend)
+    model.save(f"{target}/model")
+    model.transform(examples(spend, 0)).select("customer_id", "predicted", "actual", "spent_1").write.parquet(f"{target}/predictions")
+    predictions = spark.read.parquet(f"{target}/predictions")
+    forecast_errors(predictions).write.parquet(f"{target}/report")
+    log.info("spend forecast errors: %s", spark.read.parquet(f"{target}/report").first().asDict())
+    return predictions.select("customer_id", "predicted", "actual")
