@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.operators import graph as ops
+from kestrel.operators.communities import communities
 from kestrel.operators.common import lookup_names
 from kestrel.session import result_path
 from kestrel.sources import parse_adjacency_lines, parse_name_lines, read_table
@@ -214,3 +216,12 @@ def connection_chain_job(
 def character_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Influence of every character: high for those whom other influential characters list."""
     return ops.influence(adjacency(spark, tables_dir))
+
+
+def character_communities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``vertex_id, name, community_id, size``: circles of characters that appear with each other far more
+    than with the rest. Of several names of a character the first in code-point order is given."""
+    adj = adjacency(spark, tables_dir)
+    found = communities(ops.adjacency_to_edges(adj), adj.select("vertex_id"))
+    first_names = names(spark, tables_dir).groupBy("vertex_id").agg(F.min("name").alias("name"))
+    return found.join(first_names, "vertex_id", "left").select("vertex_id", "name", "community_id", "size")
