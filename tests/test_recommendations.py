@@ -8,10 +8,11 @@ from math import sqrt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.operators.common import number_rows
 from kestrel.operators.graph import influence
-from kestrel.operators.recommendations import backtest, recommend_for_every_user
+from kestrel.operators.recommendations import backtest, neighbours_in_reach, recommend_for_every_user
 
 RATINGS = "user_id long, item_id long, rating double"
 
@@ -21,7 +22,7 @@ def _ratings(seed: int, n: int = 260) -> list[tuple[int, int, float | None]]:
     return [(rng.randrange(25), int(18 * rng.random() ** 2), rng.choice([None, 1.0, 3.0, 4.0, 4.5, 5.0, 5.0])) for _ in range(n)]
 
 
-def _expected(rows, like, min_score, min_strength, k):
+def _expected(rows, like, min_score, min_strength, k, digits=9):
     by_user = defaultdict(list)
     for user, item, rating in rows:
         if rating is not None:
@@ -36,7 +37,7 @@ def _expected(rows, like, min_score, min_strength, k):
                     s[1] += x * x
                     s[2] += y * y
                     s[3] += 1
-    score = {pair: (round(xy / (sqrt(xx) * sqrt(yy)), 9), n) for pair, (xy, xx, yy, n) in sums.items()}
+    score = {pair: (round(xy / (sqrt(xx) * sqrt(yy)), digits), n) for pair, (xy, xx, yy, n) in sums.items()}
     found = {}
     for user, mine in by_user.items():
         best = {}
@@ -59,6 +60,23 @@ def test_recommendations_match_plain_loops(spark):
     assert got and got == _expected(rows, 4.0, 0.9, 3, 4)
 
 
+def test_recommendations_from_many_neighbours_match_plain_loops(spark):
+    """Users with few ratings among many neighbours, a lot of them with equal scores."""
+    rng = random.Random(5)
+    rows = [(rng.randrange(150), int(40 * rng.random() ** 2), rng.choice([1.0, 2.0, 4.0, 5.0])) for _ in range(600)]
+    got = defaultdict(list)
+    for r in recommend_for_every_user(spark.createDataFrame(rows, RATINGS), 4.0, 0.5, 0, 2).orderBy("user_id", "rank").collect():
+        got[r.user_id].append((r.item_id, r.score, r.strength, r.because_item_id))
+    assert got and got == _expected(rows, 4.0, 0.5, 0, 2, digits=17)
+
+
+def test_raters_of_a_popular_item_do_not_meet_all_its_neighbours(spark):
+    mine = spark.range(50).selectExpr("id as user_id", "0L as item_id", "true as liked")
+    strong = spark.range(1, 301).selectExpr("0L as query_item_id", "id as item_id", "1 - id / 1000 as score", "30L as strength")
+    met = neighbours_in_reach(mine, strong, 4).groupBy("user_id").agg(F.sort_array(F.collect_list("item_id"))).collect()
+    assert len(met) == 50 and all(items == [1, 2, 3, 4, 5] for _, items in met)
+
+
 def test_backtest_counts_hits_of_both_methods(spark):
     past, future = _ratings(2), _ratings(3, 120)
     seen = {(u, i) for u, i, r in past if r is not None}
