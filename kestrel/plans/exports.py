@@ -387,7 +387,7 @@ def user_recommendations_job(
     parsed.where("reason is not null").select("path", "line", "reason").write.parquet(
         result_path(spark, "user_recommendations_job", tables_dir, "rejects")
     )
-    found = recommend_for_every_user(parsed.where("reason is null"), like, min_score, min_strength, k)
+    found = materialize(recommend_for_every_user(parsed.where("reason is null"), like, min_score, min_strength, k), "recommendations")
     titles = movie_titles(spark, tables_dir).groupBy("item_id").agg(F.min("title").alias("title"))
     target = result_path(spark, "user_recommendations_job", tables_dir, "recommendations")
     found.join(titles, "item_id", "left").select(
