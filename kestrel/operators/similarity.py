@@ -18,6 +18,8 @@ Two plans exist:
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +39,8 @@ def _slim(ratings: DataFrame) -> DataFrame:
 
 # Items of a user are split into blocks of about so many rated rows for the self-join.
 BLOCK_ROWS = 2000
+# A task of the self-join forms about so many pairs.
+PAIRS_AT_ONCE = 1 << 22
 
 
 def _side_columns(rows: DataFrame, tag: str) -> list[Column]:
@@ -44,24 +48,31 @@ def _side_columns(rows: DataFrame, tag: str) -> list[Column]:
     return [F.col("item_id").alias(f"item_{tag}"), *[F.col(c).alias(f"{c}_{tag}") for c in payload]]
 
 
-def pairs_within_users(ratings: DataFrame, rows: DataFrame, block_rows: int = BLOCK_ROWS, spread_by: str = "item_id") -> DataFrame:
+def pairs_within_users(rows: DataFrame, block_rows: int = BLOCK_ROWS, spread_by: str = "item_id") -> DataFrame:
     """Self-join of ``rows`` (``user_id, item_id, *payload``) on the user, keeping item_a < item_b.
 
     Output: ``user_id, item_a, *payload_a, item_b, *payload_b``. A user's pairs are quadratic in
     their number of rows, so the items of each user are hashed into one block for every
-    ``block_rows`` rated rows in ``ratings``. Every row is sent to the block pairs it can take part
+    ``block_rows`` of their rows. Every row is sent to the block pairs it can take part
     in and the join key is (user, block i, block j), so one task forms at most about ``block_rows``
     squared pairs however heavy the user. Most users have a single block. ``spread_by`` names another
     column to hash, for rows that repeat an item; it must keep its values when rows are read again.
+
+    The rows are small next to their pairs, so tasks sized by the rows would hold more and more pairs as
+    the table grows. A join of more than ``PAIRS_AT_ONCE`` pairs is therefore dealt out by their number.
     """
+    n = F.count(F.lit(1))
     blocks = materialize(
-        rated(ratings).groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("blocks")),
+        rows.groupBy("user_id").agg(F.ceil(n / F.lit(block_rows)).cast("int").alias("blocks"), (n.cast("double") * n / 2).alias("pairs")),
         "user-blocks",
     )
-    split = rows.join(blocks, "user_id").withColumn("block", F.pmod(F.xxhash64(spread_by), F.col("blocks")).cast("int"))
+    tasks = ceil((blocks.agg(F.sum("pairs")).first()[0] or 0) / PAIRS_AT_ONCE)
+    split = rows.join(blocks.drop("pairs"), "user_id").withColumn("block", F.pmod(F.xxhash64(spread_by), F.col("blocks")).cast("int"))
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     left = split.select("user_id", *_side_columns(split, "a"), F.col("block").alias("i"), every_block.alias("j"))
     right = split.select("user_id", *_side_columns(split, "b"), every_block.alias("i"), F.col("block").alias("j"))
+    if tasks > 1:
+        left, right = (side.repartition(tasks, "user_id", "i", "j") for side in (left, right))
     return left.join(right.hint("merge"), ["user_id", "i", "j"]).where(F.col("item_a") < F.col("item_b")).drop("i", "j")
 
 
@@ -73,7 +84,7 @@ def co_rating_pairs(ratings: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFra
     copies of one rating spread over the blocks like any other rows.
     """
     rows = materialize(_slim(ratings).withColumn("row", F.monotonically_increasing_id()), "numbered-ratings")
-    pairs = pairs_within_users(rows, rows, block_rows, spread_by="row")
+    pairs = pairs_within_users(rows, block_rows, spread_by="row")
     return pairs.select("user_id", "item_a", "item_b", "rating_a", "rating_b")
 
 
@@ -118,8 +129,8 @@ def item_similarity(ratings: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFra
     Joins per-(user, item) moments (:func:`rating_moments`) with :func:`pairs_within_users`: a
     shuffled self-join on the user, with heavy users split into item blocks.
     """
-    moments = rating_moments(ratings)
-    pairs = pairs_within_users(ratings, moments, block_rows)
+    moments = materialize(rating_moments(ratings), "rating-moments")
+    pairs = pairs_within_users(moments, block_rows)
     return _pair_sums(pairs, ["item_a", "item_b"])
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.operators import ratings as R
 from kestrel.operators import similarity as S
@@ -137,3 +138,11 @@ def test_blocked_pairs_match_on_repeated_rows(ratings):
     rows = {(r.item_a, r.item_b): (r.score, r.strength) for r in S.item_similarity(ratings, block_rows=1).collect()}
     assert rows[(10, 20)][1] == 3 and math.isclose(rows[(10, 20)][0], 0.872461, abs_tol=1e-6)
     assert S.co_rating_pairs(ratings, block_rows=1).count() == 8
+
+
+def test_tasks_of_the_self_join_are_sized_by_their_pairs(spark, monkeypatch):
+    monkeypatch.setattr(S, "PAIRS_AT_ONCE", 1000, raising=False)
+    rows = spark.range(1200).selectExpr("id % 40 as user_id", "id div 40 as item_id", "4.0D as rating")
+    pairs = S.co_rating_pairs(rows).withColumn("task", F.spark_partition_id())
+    sizes = [r["count"] for r in pairs.groupBy("task").count().collect()]
+    assert sum(sizes) == 40 * 30 * 29 // 2 and len(sizes) > 8
