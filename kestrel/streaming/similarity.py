@@ -78,7 +78,8 @@ def update_pairs(batch: DataFrame, batch_id: int, ratings_path: str, pairs_path:
 
 def pair_sums(spark: SparkSession, pairs_path: str) -> DataFrame:
     """``item_a, item_b, xy, xx, yy, strength`` over all batches, repeated writes of a batch counted once."""
-    changes = spark.read.parquet(current_version(spark, pairs_path))
+    # Dealt out by the pair once, which serves both groupings.
+    changes = spark.read.parquet(current_version(spark, pairs_path)).repartition("item_a", "item_b")
     once = changes.groupBy("item_a", "item_b", "batch").agg(F.max(F.struct(*SUMS)).alias("s")).select("item_a", "item_b", "s.*")
     return once.groupBy("item_a", "item_b").agg(*[F.sum(c).alias(c) for c in SUMS])
 

@@ -46,3 +46,13 @@ def test_blocks_lose_no_pair(spark):
     whole, split = changed_pairs(changed), changed_pairs(changed, block_rows=7)
     assert whole.count() == 40 * 39 // 2
     assert_same_rows(split.collect(), whole.collect())
+
+
+def test_changes_are_dealt_out_by_pair_once(spark, scratch_dir):
+    changes = [(1, 2, 0, 4.0, 4.0, 4.0, 1), (1, 2, 0, 4.0, 4.0, 4.0, 1), (1, 2, 1, 6.0, 4.0, 9.0, 1), (1, 3, 1, 2.0, 1.0, 4.0, 1)]
+    schema = "item_a long, item_b long, batch long, xy double, xx double, yy double, strength long"
+    spark.createDataFrame(changes, schema).write.parquet(f"{scratch_dir}/version=1")
+    sums = pair_sums(spark, scratch_dir)
+    assert sorted(map(tuple, sums.collect())) == [(1, 2, 10.0, 8.0, 13.0, 2), (1, 3, 2.0, 1.0, 4.0, 1)]
+    planned = pair_sums(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    assert planned.count("Exchange hashpartitioning") == 1
