@@ -23,18 +23,20 @@ def _moved(links: DataFrame, vertices: DataFrame, weight: float, turn: int) -> t
     """``v, k, c`` after half of the vertices have moved to the neighbouring community that suits them best.
 
     Also returns the modularity of ``vertices`` as given and how many of them want to move. Only half may
-    move at once, another half each turn, or neighbours would keep swapping places.
+    move at once, another half each turn, or neighbours would keep swapping places. No table of vertices is
+    broadcast, or every turn would send it through the Spark driver.
     """
-    own = vertices.select(F.col("v").alias("src"), F.col("c").alias("near"), F.lit(0.0).alias("w"), F.lit(0.0).alias("loop"))
+    totals = vertices.groupBy("c").agg(F.sum("k").alias("total"))
+    known = vertices.join(totals.hint("merge"), "c")
+    own = known.select(F.col("v").alias("src"), F.col("c").alias("near"), "total", F.lit(0.0).alias("w"), F.lit(0.0).alias("loop"))
     loop = F.col("src") == F.col("dst")
-    reached = links.join(vertices.select(F.col("v").alias("dst"), F.col("c").alias("near")), "dst").select(
-        "src", "near", F.when(loop, 0.0).otherwise(F.col("w")).alias("w"), F.when(loop, F.col("w")).otherwise(0.0).alias("loop")
+    reached = links.join(known.select(F.col("v").alias("dst"), F.col("c").alias("near"), "total").hint("merge"), "dst").select(
+        "src", "near", "total", F.when(loop, 0.0).otherwise(F.col("w")).alias("w"), F.when(loop, F.col("w")).otherwise(0.0).alias("loop")
     )
-    near = reached.unionByName(own).groupBy("src", "near").agg(F.sum("w").alias("w"), F.sum("loop").alias("loop"))
-    totals = vertices.groupBy(F.col("c").alias("near")).agg(F.sum("k").alias("total"))
+    near = reached.unionByName(own).groupBy("src", "near").agg(F.max("total").alias("total"), F.sum("w").alias("w"), F.sum("loop").alias("loop"))
     here = F.col("near") == F.col("c")
     gain = F.col("w") - F.col("k") * (F.col("total") - F.when(here, F.col("k")).otherwise(0.0)) / weight
-    options = near.join(vertices.withColumnRenamed("v", "src"), "src").join(totals, "near").withColumn("gain", gain)
+    options = near.join(vertices.withColumnRenamed("v", "src").hint("merge"), "src").withColumn("gain", gain)
     best = options.groupBy(F.col("src").alias("v"), "k", "c").agg(
         F.max(F.struct("gain", (-F.col("near")).alias("minus"))).alias("best"),
         *[F.max(F.when(here, F.col(name))).alias(name) for name in ("gain", "total")],

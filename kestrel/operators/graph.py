@@ -252,7 +252,7 @@ def _star_centres(e: DataFrame) -> DataFrame:
 def _small_star(e: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
     m = e.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = e.join(m, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    spokes = e.join(m.hint("merge"), "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     return spokes.unionByName(m.select("u", F.col("m").alias("v"))).distinct()
 
 
@@ -263,8 +263,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, ma
     is a star around its smallest vertex. Each edge is kept once, from its larger end ``u`` to its
     smaller end ``v``. Every round is written under the checkpoint folder, which cuts the lineage
     and gives the next round exact sizes; the table of star centres that a round begins with also
-    tells whether the last one has finished. Vertices without edges (given in ``vertices``, column
-    ``vertex_id``) are their own component.
+    tells whether the last one has finished. Rounds broadcast nothing. Vertices
+    without edges (given in ``vertices``, column ``vertex_id``) are their own component.
     """
     proper = edges.where(F.col("src") != F.col("dst"))
     e = materialize(proper.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct(), "components")
@@ -275,7 +275,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, ma
         if not observed.get["n"]:
             break
         # Large star: every larger neighbour of w joins the smallest vertex around w.
-        large = e.join(centres, F.col("v") == F.col("w")).select("u", F.col("m").alias("v")).distinct()
+        large = e.join(centres.hint("merge"), F.col("v") == F.col("w")).select("u", F.col("m").alias("v")).distinct()
         e = materialize(_small_star(large), "components")
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

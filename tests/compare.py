@@ -63,3 +63,15 @@ def assert_same_rows(actual: list, expected: list, ordered: bool = False, tol: f
     for i, (x, y) in enumerate(zip(a, e)):
         assert len(x) == len(y), f"row {i}: width {len(x)} != {len(y)}"
         assert all(_equal(p, q, tol) for p, q in zip(x, y)), f"row {i}: {x!r} != expected {y!r}"
+
+
+def watch_plans(monkeypatch, *modules) -> list[tuple[str, str]]:
+    """Name and plan of every table that ``modules`` write from now on."""
+    plans = []
+    for module in modules:
+        def watched(df, name, write=module.materialize):
+            plans.append((name, df._jdf.queryExecution().executedPlan().toString()))
+            return write(df, name)
+
+        monkeypatch.setattr(module, "materialize", watched)
+    return plans

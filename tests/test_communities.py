@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from kestrel.operators import communities as module
+from kestrel.operators import graph
 from kestrel.operators.communities import communities
 
+from .compare import watch_plans
+
 
 def divisions(items: list[int]):
     """Every division of ``items`` as a dictionary from item to group."""
@@ -46,3 +50,12 @@ def test_no_links(spark):
     edges = spark.createDataFrame([], "src long, dst long")
     found = communities(edges, spark.createDataFrame([(4,), (4,)], "vertex_id long")).collect()
     assert [tuple(r) for r in found] == [(4, 4, 1)]
+
+
+def test_no_turn_sends_the_vertices_through_the_driver(spark, monkeypatch):
+    plans = watch_plans(monkeypatch, module, graph)
+    links = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (3, 4), (4, 5), (4, 6), (5, 6)], "src long, dst long")
+    assert communities(links, links.selectExpr("src as vertex_id")).count() == 6
+    turns = [plan for name, plan in plans if name == "communities"]
+    rounds = [plan for name, plan in plans if name == "components"][1:]
+    assert len(turns) > 3 and rounds and not any("Broadcast" in plan for plan in turns + rounds)
