@@ -295,7 +295,8 @@ def influence(adjacency: DataFrame, damping: float = 0.85, tolerance: float = 1e
     From a vertex the reader follows one of its listed entries, repeats counted, and with
     probability 1 - ``damping``, or where nothing is listed, goes to any vertex. All shares sum to 1.
     Rounds are written under the checkpoint folder and end when no share changes by more than
-    ``tolerance`` of itself.
+    ``tolerance`` of itself. The shares are never broadcast: each round would send them through the
+    Spark driver again.
     """
     edges = adjacency_to_edges(adjacency)
     entries = materialize(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")), "entries")
@@ -306,12 +307,24 @@ def influence(adjacency: DataFrame, damping: float = 0.85, tolerance: float = 1e
     total, idle = vertices.agg(F.count(F.lit(1)), F.count_if(F.col("out") == 0)).first()
     if not total:
         return vertices.select(F.col("v").alias("vertex_id"), F.lit(0.0).alias("influence"))
-    shares = materialize(
-        entries.join(vertices, F.col("src") == F.col("v")).select("src", "dst", (F.col("n") / F.col("out")).alias("share")), "shares"
+    # Dealt out and sorted once for all rounds.
+    tasks = int(adjacency.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = (
+        entries.repartition(tasks, "src").join(vertices.hint("merge"), F.col("src") == F.col("v"))
+        .select("src", "dst", (F.col("n") / F.col("out")).alias("share"))
+        .sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
     )
-    ranks, idle = vertices.select("v", "out", F.lit(1 / total).alias("p")), idle / total
+    try:
+        return _settled_ranks(vertices.select("v", "out", F.lit(1 / total).alias("p")), shares, total, idle / total, damping, tolerance, max_rounds)
+    finally:
+        shares.unpersist()
+
+
+def _settled_ranks(ranks: DataFrame, shares: DataFrame, total: int, idle: float, damping: float, tolerance: float, max_rounds: int) -> DataFrame:
+    """``vertex_id, influence`` once ``ranks`` (``v, out, p``) no longer change; ``idle`` is the share of
+    vertices that list nobody."""
     for _ in range(max_rounds):
-        flows = ranks.join(shares, F.col("v") == F.col("src")).select(
+        flows = ranks.hint("merge").join(shares, F.col("v") == F.col("src")).select(
             F.col("dst").alias("v"), F.lit(None).cast("long").alias("out"), F.lit(None).cast("double").alias("p"), (F.col("p") * F.col("share")).alias("flow")
         )
         arrived = flows.unionByName(ranks.withColumn("flow", F.lit(0.0))).groupBy("v").agg(

@@ -10,10 +10,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kestrel.operators import graph
 from kestrel.operators.common import number_rows
 from kestrel.operators.graph import influence
 from kestrel.operators.recommendations import backtest, neighbours_in_reach, recommend_for_every_user
 
+from .compare import watch_plans
+
 RATINGS = "user_id long, item_id long, rating double"
 
 
@@ -113,6 +116,13 @@ def test_influence_solves_its_equation(spark):
     assert sum(got.values()) == pytest.approx(1)
 
 
+def test_no_round_of_influence_sends_the_vertices_through_the_driver(spark, monkeypatch):
+    plans = watch_plans(monkeypatch, graph)
+    influence(spark.createDataFrame([(1, [2, 2, 3]), (2, [3]), (3, [1])], "vertex_id long, neighbors array<long>"))
+    rounds = [plan for name, plan in plans if name == "influence"]
+    assert len(rounds) > 3 and not any("Broadcast" in plan for plan in rounds)
+
+
 def test_rows_are_numbered_without_gaps(spark):
     df = spark.range(1000).repartition(7).selectExpr("id * 3 as id")
     assert sorted(map(tuple, number_rows(df, ["id"]).collect())) == [(3 * i, i + 1) for i in range(1000)]
