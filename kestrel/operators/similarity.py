@@ -39,8 +39,8 @@ def _slim(ratings: DataFrame) -> DataFrame:
 
 # Items of a user are split into blocks of about so many rated rows for the self-join.
 BLOCK_ROWS = 2000
-# A task of the self-join forms about so many pairs.
-PAIRS_AT_ONCE = 1 << 22
+# A task forms, sums up or stores about so many pairs.
+PAIRS_AT_ONCE = 1 << 21
 
 
 def _side_columns(rows: DataFrame, tag: str) -> list[Column]:
@@ -61,6 +61,11 @@ def pairs_within_users(rows: DataFrame, block_rows: int = BLOCK_ROWS, spread_by:
     The rows are small next to their pairs, so tasks sized by the rows would hold more and more pairs as
     the table grows. A join of more than ``PAIRS_AT_ONCE`` pairs is therefore dealt out by their number.
     """
+    return _pairs_and_tasks(rows, block_rows, spread_by)[0]
+
+
+def _pairs_and_tasks(rows: DataFrame, block_rows: int, spread_by: str = "item_id") -> tuple[DataFrame, int]:
+    """:func:`pairs_within_users` and the number of tasks that suits so many pairs."""
     n = F.count(F.lit(1))
     blocks = materialize(
         rows.groupBy("user_id").agg(F.ceil(n / F.lit(block_rows)).cast("int").alias("blocks"), (n.cast("double") * n / 2).alias("pairs")),
@@ -73,7 +78,8 @@ def pairs_within_users(rows: DataFrame, block_rows: int = BLOCK_ROWS, spread_by:
     right = split.select("user_id", *_side_columns(split, "b"), every_block.alias("i"), F.col("block").alias("j"))
     if tasks > 1:
         left, right = (side.repartition(tasks, "user_id", "i", "j") for side in (left, right))
-    return left.join(right.hint("merge"), ["user_id", "i", "j"]).where(F.col("item_a") < F.col("item_b")).drop("i", "j")
+    pairs = left.join(right.hint("merge"), ["user_id", "i", "j"]).where(F.col("item_a") < F.col("item_b")).drop("i", "j")
+    return pairs, tasks
 
 
 def co_rating_pairs(ratings: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -103,13 +109,21 @@ def rating_moments(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _pair_sums(pairs: DataFrame, keys: list[str]) -> DataFrame:
-    sums = pairs.groupBy(*keys).agg(
-        F.sum(F.col("s_a") * F.col("s_b")).alias("xy"),
-        F.sum(F.col("q_a") * F.col("c_b")).alias("xx"),
-        F.sum(F.col("q_b") * F.col("c_a")).alias("yy"),
-        F.sum(F.col("c_a") * F.col("c_b")).alias("strength"),
+def _pair_sums(pairs: DataFrame, keys: list[str], tasks: int = 1) -> DataFrame:
+    """``*keys, score, strength``, summed up in ``tasks`` tasks if these are several.
+
+    Few users share a pair of items, so in a large table summing before the shuffle hardly saves rows.
+    """
+    products = pairs.select(
+        *keys,
+        (F.col("s_a") * F.col("s_b")).alias("xy"),
+        (F.col("q_a") * F.col("c_b")).alias("xx"),
+        (F.col("q_b") * F.col("c_a")).alias("yy"),
+        (F.col("c_a") * F.col("c_b")).alias("strength"),
     )
+    if tasks > 1:
+        products = products.repartition(tasks, *keys)
+    sums = products.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("xy", "xx", "yy", "strength")])
     return sums.select(*keys, _cosine(F.col("xy"), F.col("xx"), F.col("yy")).alias("score"), "strength")
 
 
@@ -127,11 +141,12 @@ def item_similarity(ratings: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFra
     """``item_a, item_b, score, strength`` for every pair of items with a common rater.
 
     Joins per-(user, item) moments (:func:`rating_moments`) with :func:`pairs_within_users`: a
-    shuffled self-join on the user, with heavy users split into item blocks.
+    shuffled self-join on the user, with heavy users split into item blocks. Both the join and the
+    sums take more tasks as the pairs grow, so that the memory of one task does not.
     """
     moments = materialize(rating_moments(ratings), "rating-moments")
-    pairs = pairs_within_users(moments, block_rows)
-    return _pair_sums(pairs, ["item_a", "item_b"])
+    pairs, tasks = _pairs_and_tasks(moments, block_rows)
+    return _pair_sums(pairs, ["item_a", "item_b"], tasks)
 
 
 def persist_similarity(similarity: DataFrame) -> DataFrame:

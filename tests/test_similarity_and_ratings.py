@@ -146,3 +146,10 @@ def test_tasks_of_the_self_join_are_sized_by_their_pairs(spark, monkeypatch):
     pairs = S.co_rating_pairs(rows).withColumn("task", F.spark_partition_id())
     sizes = [r["count"] for r in pairs.groupBy("task").count().collect()]
     assert sum(sizes) == 40 * 30 * 29 // 2 and len(sizes) > 8
+
+
+def test_pairs_are_summed_up_in_tasks_sized_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(S, "PAIRS_AT_ONCE", 1000)
+    rows = spark.range(1200).selectExpr("id % 40 as user_id", "id div 40 + 30 * (id % 40) as item_id", "4.0D as rating")
+    sizes = [r["count"] for r in S.item_similarity(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40 * 30 * 29 // 2 and len(sizes) > 8
