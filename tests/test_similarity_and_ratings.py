@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import ratings as R
 from kestrel.operators import similarity as S
+from kestrel.plans.similarity import publish_pairs
 
 RATING_ROWS = [
     (1, 10, 5.0), (1, 20, 4.0), (1, 30, 1.0), (2, 10, 3.0), (2, 20, 3.0),
@@ -153,3 +154,11 @@ def test_pairs_are_summed_up_in_tasks_sized_by_their_number(spark, monkeypatch):
     rows = spark.range(1200).selectExpr("id % 40 as user_id", "id div 40 + 30 * (id % 40) as item_id", "4.0D as rating")
     sizes = [r["count"] for r in S.item_similarity(rows).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 40 * 30 * 29 // 2 and len(sizes) > 8
+
+
+def test_stored_pairs_are_sorted_in_ranges_sized_by_their_number(spark, monkeypatch, scratch_dir):
+    monkeypatch.setattr(S, "PAIRS_AT_ONCE", 1000)
+    rows = spark.range(1200).selectExpr("id % 40 as user_id", "id div 40 + 30 * (id % 40) as item_id", "4.0D as rating")
+    publish_pairs(rows, f"{scratch_dir}/pairs")
+    stored = spark.read.parquet(f"{scratch_dir}/pairs")
+    assert stored.count() == 40 * 30 * 29 and len(stored.inputFiles()) > 8
