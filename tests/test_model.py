@@ -79,6 +79,27 @@ def test_search_in_blocks_equals_trying_every_item(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_similar_users_score_a_small_part_of_the_catalogue():
+    class Counted(np.ndarray):
+        scored = 0
+
+        def __getitem__(self, items):
+            Counted.scored += len(items) if self.ndim == 2 else 0
+            return super().__getitem__(items)
+
+    rng = np.random.default_rng(3)
+    users, items, ids = rng.normal(1, 0.05, (50, 4)), rng.normal(0, 1, (20_000, 4)), np.arange(20_000) * 3
+    taken = np.repeat(np.arange(50), 40), np.tile(ids[np.argsort(-items.sum(axis=1))[:40]], 50)
+    nothing = np.empty(0, int), np.empty(0, int), np.empty(0)
+    row, item, score = R.best_for_alike(users, ids, items.view(Counted), np.linalg.norm(items, axis=1), taken, nothing, k=5)
+    scores = users @ items.T
+    scores[taken[0], taken[1] // 3] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :5]
+    assert row.tolist() == np.repeat(np.arange(50), 5).tolist() and item.tolist() == (best * 3).ravel().tolist()
+    assert np.allclose(score, np.take_along_axis(scores, best, axis=1).ravel())
+    assert Counted.scored < 4000
+
+
 def test_jobs_on_empty_ratings(spark, scratch_dir):
     spark.createDataFrame([], RATING_SCHEMA).write.parquet(f"{scratch_dir}/ratings.parquet")
     spark.createDataFrame([], "item_id long, title string, genres string").write.parquet(f"{scratch_dir}/titles.parquet")
