@@ -133,9 +133,9 @@ def fit(train: DataFrame, kind: str, rank: int = 8, reg: float = 0.15, max_iter:
     items = number_rows(train.select("item_id").distinct(), ["item_id"], "item_no")
     residuals = (
         train.join(item_bias, "item_id")
+        .join(items, "item_id")
         .join(user_bias, "user_id")
         .join(users, "user_id")
-        .join(items, "item_id")
         .select("user_no", "item_no", (F.col("rating") - F.lit(mu) - F.col("b_i") - F.col("b_u")).alias("residual"))
     )
     als = ALS(
@@ -172,7 +172,7 @@ def fit_rating_model(
     early = train.where(F.col("rated_at") < boundary)
     if early.isEmpty():
         return fit(train, "item_mean")
-    held = known_pairs(train.where(F.col("rated_at") >= boundary), early)
+    held = materialize(known_pairs(train.where(F.col("rated_at") >= boundary), early), "held-out-ratings")
     scores = {}
     for kind in kinds:
         model = fit(early, kind)

@@ -30,6 +30,12 @@ def test_model_beats_item_mean_on_later_ratings(spark, tables_mid, scratch_dir):
     assert report.test_rmse <= report.baseline_rmse
 
 
+def test_training_and_test_rows_are_read_back_without_new_shuffles(spark, tables_small):
+    for rows in jobs.split_by_time(read_table(spark, tables_small, "ratings")):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "Aggregate" not in plan
+
+
 def test_recommendations_are_unrated_and_ranked(spark, tables_small):
     recs = jobs.learned_top_recommendations(spark, tables_small, k=5).cache()
     ratings = read_table(spark, tables_small, "ratings").where("rating IS NOT NULL")
