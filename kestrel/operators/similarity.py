@@ -243,10 +243,11 @@ def similar_items_for_every_item(
 ) -> DataFrame:
     """``item_id, rank, similar_item_id, score, strength``: each item's top-k neighbours.
 
-    Both orientations of every passing pair are ranked, so a pair can appear once from each side.
+    Both orientations of every passing pair are ranked, so a pair can appear once from each side. The
+    passing pairs are written first: the pairs are summed up once, and not in the tasks that rank them.
     """
-    passing = similarity.where(
-        (F.col("score") > F.lit(min_score)) & (F.col("strength") > F.lit(min_strength))
+    passing = materialize(
+        similarity.where((F.col("score") > F.lit(min_score)) & (F.col("strength") > F.lit(min_strength))), "passing-pairs"
     )
     both = passing.select(
         F.col("item_a").alias("item_id"), F.col("item_b").alias("similar_item_id"), "score", "strength"

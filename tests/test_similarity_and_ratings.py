@@ -162,3 +162,13 @@ def test_stored_pairs_are_sorted_in_ranges_sized_by_their_number(spark, monkeypa
     publish_pairs(rows, f"{scratch_dir}/pairs")
     stored = spark.read.parquet(f"{scratch_dir}/pairs")
     assert stored.count() == 40 * 30 * 29 and len(stored.inputFiles()) > 8
+
+
+def test_neighbour_lists_sum_up_the_pairs_once(spark):
+    rows = [(user, item, 4.0) for user in range(25) for item in range(4)]
+    pairs = S.item_similarity(spark.createDataFrame(rows, "user_id long, item_id long, rating double"))
+    lists = S.similar_items_for_every_item(pairs, k=2)
+    assert "Aggregate" not in lists._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r)[:3] for r in lists.orderBy("item_id", "rank").collect()] == [
+        (0, 1, 1), (0, 2, 2), (1, 1, 0), (1, 2, 2), (2, 1, 0), (2, 2, 1), (3, 1, 0), (3, 2, 1)
+    ]
