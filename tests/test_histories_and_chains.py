@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from kestrel.operators import user_pairs
 from kestrel.operators.graph import connection_chain
+from kestrel.operators.similarity import user_similarity
 from kestrel.plans import ratings, similarity
 
 from .compare import assert_same_rows, duck_rows
@@ -42,6 +47,30 @@ def test_user_similarity_matches_sql(spark, tables_small):
     assert_same_rows(similarity.user_similarity(spark, tables_small).collect(), duck_rows(tables_small, similarity.USER_SIMILARITY_SQL))
 
 
+def test_user_similarity_sends_ratings_but_no_pairs(spark, scratch_dir):
+    # Everyone rated item 0; some ratings are repeated, zero or missing.
+    rows = [(user, item, None if (user + item) % 11 == 5 else float((user * item) % 6)) for user in range(90) for item in {0, user % 7, user % 13}]
+    rows += rows[::4]
+    pq.write_table(pa.table(dict(zip(("user_id", "item_id", "rating"), zip(*rows)))), f"{scratch_dir}/ratings.parquet")
+    for block_rows in (1 << 20, 50):
+        scored = user_similarity(spark.read.parquet(f"{scratch_dir}/ratings.parquet"), block_rows)
+        plan = scored._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and "Join" not in plan
+        assert_same_rows(scored.collect(), duck_rows(scratch_dir, similarity.USER_SIMILARITY_SQL))
+
+
+def test_pairs_of_users_do_not_depend_on_how_many_are_held_at_once(monkeypatch):
+    columns = ["side", "user_id", "item_id", "c", "s", "q"]
+    ratings = [(user, item, 1 + user % 2, 3.0 * (item % 4), 5.0 * (item % 4)) for user in range(40) for item in range(9) if (user * item) % 7 < 3]
+    for sides in ([0] * 40, [-1] * 15 + [1] * 25):
+        batch = pa.RecordBatch.from_pylist([dict(zip(columns, (sides[r[0]], *r))) for r in ratings])
+        found = []
+        for at_once in (1, 50, 1 << 18):
+            monkeypatch.setattr(user_pairs, "PAIRS_AT_ONCE", at_once)
+            found.append(sorted(tuple(r.values()) for b in user_pairs.score_blocks(iter([batch])) for r in b.to_pylist()))
+        assert found[0] == found[1] == found[2] and len({r[:2] for r in found[0]}) == len(found[0]) > 300
+
+
 def test_stored_lookup_reads_only_its_items(spark, tables_small):
     similarity.stored_pairs(spark, tables_small)
     plan = similarity.stored_pairs_of_item(spark, tables_small)._jdf.queryExecution().toString()
