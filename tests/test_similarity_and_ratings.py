@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import ratings as R
 from kestrel.operators import similarity as S
+from kestrel.plans import similarity as plans
 from kestrel.plans.similarity import publish_pairs
 
 RATING_ROWS = [
@@ -164,6 +165,15 @@ def test_stored_pairs_are_sorted_in_ranges_sized_by_their_number(spark, monkeypa
     assert stored.count() == 40 * 30 * 29 and len(stored.inputFiles()) > 8
 
 
+def test_stored_pairs_are_sorted_by_the_query_item_alone(ratings, monkeypatch):
+    written = []
+    monkeypatch.setattr(plans, "publish", lambda table, path: written.append(table))
+    publish_pairs(ratings, "pairs")
+    order = written[0]._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
+    assert order.startswith("Sort [query_item_id#") and order.count(" ASC ") == 1
+    assert written[0].count() == 2 * S.item_similarity(ratings).count()
+
+
 def test_neighbour_lists_sum_up_the_pairs_once(spark):
     rows = [(user, item, 4.0) for user in range(25) for item in range(4)]
     pairs = S.item_similarity(spark.createDataFrame(rows, "user_id long, item_id long, rating double"))
