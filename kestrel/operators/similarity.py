similarity_upkeep_job: hold fewer sums in each task

Symptom: the job needs so much memory in a task that it spills to disk on larger tables or smaller executors.
Evidence: the largest task took 503 MB on 0.06 GB; it sorted all changes of its pairs to find each batch's highest row. The tasks that form the pairs were sized by the ratings, which are few next to their pairs.
Fix: find the highest values by hashing instead of sorting, and size both steps by the number of pairs. Only users with several blocks are joined to the ratings, so these are shuffled once less.
Effect: at 1 GB of input CPU 1579 -> 1263 s, shuffle 8.05 -> 9.16 GB, spill 3.16 -> 0.00 GB, read 3.24 -> 3.28 GB, longest task 52 -> 11 s, peak JVM execution memory of a task 1422 -> 336 MB; at 6 GB of input CPU 8118 -> 6002 s, shuffle 44.18 -> 49.97 GB, spill 19.95 -> 12.08 GB, read 17.82 -> 17.88 GB, longest task 77 -> 16 s, peak JVM execution memory of a task 2382 -> 839 MB; with hot keys, at 1 GB of input CPU 5003 -> 4810 s, shuffle 21.17 -> 27.07 GB, spill 9.17 -> 21.68 GB, read 6.37 -> 5.99 GB, longest task 245 -> 66 s, peak JVM execution memory of a task 2239 -> 1986 MB.

@@ -54,6 +54,16 @@ def _side_columns(rows: DataFrame, tag: str) -> list[Column]:
     return [F.col("item_id").alias(f"item_{tag}"), *[F.col(c).alias(f"{c}_{tag}") for c in payload]]
 
 
+def with_blocks(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """``rows`` with the number of ``blocks`` that ``users`` (``user_id, blocks``) has for their user, 1 if it has none.
+
+    Only the few users with several blocks are joined. They are written first, so that the planner sees how few
+    they are and need not shuffle the rows.
+    """
+    split = materialize(users.where("blocks > 1").select("user_id", F.col("blocks").alias("several")), "split-users")
+    return rows.join(split, "user_id", "left").withColumn("blocks", F.coalesce("several", F.lit(1))).drop("several")
+
+
 def pairs_within_users(rows: DataFrame, block_rows: int = BLOCK_ROWS, spread_by: str = "item_id") -> DataFrame:
     """Self-join of ``rows`` (``user_id, item_id, *payload``) on the user, keeping item_a < item_b.
 

@@ -8,11 +8,13 @@ never the pairs, and a replayed batch repeats the changes that it wrote before,
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.ratings import RATING_COLUMNS, latest_ratings
-from kestrel.operators.similarity import BLOCK_ROWS
+from kestrel.operators.similarity import BLOCK_ROWS, PAIRS_AT_ONCE, with_blocks
 from kestrel.session import current_version, materialize
 from kestrel.sources import stream_table
 from kestrel.streaming.sinks import append_batch, compact, run_available, stream_paths
@@ -40,17 +42,27 @@ def changed_pairs(ratings: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
     """``item_a, item_b, xy, xx, yy, strength``: how the output of :func:`changed_ratings` changes each pair's sums.
 
     Only changed ratings are paired with the user's other ones. Those of a user with very many are
-    split into blocks, so no task gets more than ``block_rows`` of them for one user.
+    split into blocks, so no task gets more than ``block_rows`` of them for one user. The ratings are dealt out by
+    the number of their pairs, so that a task has memory for the sums of all of its pairs.
     """
     changed = ~F.col("rating").eqNullSafe(F.col("was"))
-    blocks = ratings.where(changed).groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("blocks"))
-    rows = ratings.join(blocks, "user_id").withColumn("changed", changed)
+    n = F.count_if(changed)
+    users = materialize(
+        ratings.groupBy("user_id").agg(
+            F.ceil(n / F.lit(block_rows)).cast("int").alias("blocks"), (n.cast("double") * (F.count(F.lit(1)) - n / 2)).alias("pairs")
+        ),
+        "changed-users",
+    )
+    tasks = ceil((users.agg(F.sum("pairs")).first()[0] or 0) / PAIRS_AT_ONCE)
+    rows = with_blocks(ratings, users).withColumn("changed", changed)
     one = rows.where("changed").select(
         "user_id", F.pmod(F.xxhash64("item_id"), "blocks").cast("int").alias("block"), F.struct("item_id", "rating", "was").alias("p")
     )
     other = rows.select(
         "user_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.struct("item_id", "rating", "was").alias("o"), "changed"
     )
+    if tasks > 1:
+        one, other = (side.repartition(tasks, "user_id", "block") for side in (one, other))
     smaller = F.col("p.item_id") < F.col("o.item_id")
     # Two changed ratings meet twice; the pair counts from its smaller item.
     met = one.join(other, ["user_id", "block"]).where((F.col("p.item_id") != F.col("o.item_id")) & (~F.col("changed") | smaller))
@@ -78,10 +90,14 @@ def update_pairs(batch: DataFrame, batch_id: int, ratings_path: str, pairs_path:
 
 def pair_sums(spark: SparkSession, pairs_path: str) -> DataFrame:
     """``item_a, item_b, xy, xx, yy, strength`` over all batches, repeated writes of a batch counted once."""
-    # Dealt out by the pair once, which serves both groupings.
-    changes = spark.read.parquet(current_version(spark, pairs_path)).repartition("item_a", "item_b")
-    once = changes.groupBy("item_a", "item_b", "batch").agg(F.max(F.struct(*SUMS)).alias("s")).select("item_a", "item_b", "s.*")
-    return once.groupBy("item_a", "item_b").agg(*[F.sum(c).alias(c) for c in SUMS])
+    changes = spark.read.parquet(current_version(spark, pairs_path))
+    keys = ["item_a", "item_b"]
+    # Dealt out by the pair once, which serves both groupings. Each of them keeps partial and final sums in memory.
+    tasks = ceil(4 * changes.count() / PAIRS_AT_ONCE)
+    dealt = changes.repartition(*([tasks, *keys] if tasks > 1 else keys))
+    # Repeated writes of a batch are equal. Unlike the highest row, the highest values are found without sorting.
+    once = dealt.groupBy(*keys, "batch").agg(*[F.max(c).alias(c) for c in SUMS])
+    return once.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in SUMS])
 
 
 def similarity_upkeep_job(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 
 from kestrel.operators.ratings import latest_ratings
 from kestrel.operators.similarity import item_similarity
+from kestrel.streaming import similarity as upkeep
 from kestrel.streaming.similarity import changed_pairs, changed_ratings, pair_sums, similarity_upkeep_job, update_pairs
 
 from .compare import assert_same_rows
@@ -56,3 +57,16 @@ def test_changes_are_dealt_out_by_pair_once(spark, scratch_dir):
     assert sorted(map(tuple, sums.collect())) == [(1, 2, 10.0, 8.0, 13.0, 2), (1, 3, 2.0, 1.0, 4.0, 1)]
     planned = pair_sums(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
     assert planned.count("Exchange hashpartitioning") == 1
+    assert "SortAggregate" not in planned
+
+
+def test_changed_ratings_are_dealt_out_by_their_pairs(spark, monkeypatch):
+    rows = [_row(user, item, 1.0 + item % 5, 1, 1) for user in range(10) for item in range(20)]
+    rows += [_row(1, 1, 5.0, 2, 2), _row(1, 1, 5.0, 2, 2), _row(2, 99, None, 1, 1), _row(11, 1, 3.0, 1, 1)]
+    changed = changed_ratings(spark.createDataFrame(rows, SCHEMA), None)
+    whole = changed_pairs(changed).collect()
+    monkeypatch.setattr(upkeep, "PAIRS_AT_ONCE", 100)
+    dealt = changed_pairs(changed)
+    assert "REPARTITION_BY_NUM" in dealt._jdf.queryExecution().executedPlan().toString()
+    assert len(whole) == 20 * 19 // 2
+    assert_same_rows(dealt.collect(), whole)
